@@ -53,6 +53,7 @@ class Star:
     dim_product: DataFrame
     dim_location: DataFrame
     fact_sales: DataFrame
+    fact_with_order: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -106,8 +107,17 @@ def dim_date(clean: DataFrame) -> DataFrame:
     return observed_dates(clean).select(*calendar_columns(F.col("full_date")))
 
 
-def fact_sales(clean: DataFrame, customers: DataFrame, products: DataFrame, locations: DataFrame) -> DataFrame:
-    """Each clean line with its five dimension keys; a NULL location part matches its NULL-equal row."""
+def fact_sales(
+    clean: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    locations: DataFrame,
+    keep_order: bool = False,
+) -> DataFrame:
+    """Each clean line with its five dimension keys; a NULL location part matches its NULL-equal row.
+
+    With ``keep_order`` the source-order columns are kept too (for numbering facts).
+    """
     with_customer = clean.join(customers.select("customer_id", "customer_key"), "customer_id", "left")
     with_product = with_customer.join(products.select("product_id", "product_key"), "product_id", "left")
     loc = locations.select("location_key", *[F.col(c).alias(f"loc_{c}") for c in LOCATION_COLS])
@@ -126,6 +136,7 @@ def fact_sales(clean: DataFrame, customers: DataFrame, products: DataFrame, loca
         "location_key",
         "ship_mode",
         "sales",
+        *(SOURCE_ORDER if keep_order else []),
     )
 
 
@@ -134,12 +145,14 @@ def build_star(clean: DataFrame) -> Star:
     customers = dim_customer(clean)
     products = dim_product(clean)
     locations = dim_location(clean)
+    ordered = fact_sales(clean, customers, products, locations, keep_order=True)
     return Star(
         dim_date=dim_date(clean),
         dim_customer=customers,
         dim_product=products,
         dim_location=locations,
-        fact_sales=fact_sales(clean, customers, products, locations),
+        fact_sales=ordered.select(*FACT_COLS),
+        fact_with_order=ordered,
     )
 
 
