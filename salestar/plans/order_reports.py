@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from salestar.operators import cleaning, forecasting, measures, modeling, reports
 from salestar.operators.modeling import STAR_SQL
 from salestar.plans.star import load_star
+from salestar.session import scratch_path
 from salestar.sources.tables import read_order_lines_raw
 
 
@@ -209,6 +210,35 @@ def forecast_holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecasting.chronological_split(features).select("order_date", "sales", "is_test")
 
 
+
+def run_forecast_backtest(fact: DataFrame, out_dir: str | None = None, **params) -> dict[str, DataFrame]:
+    """Backtest the boosted-tree forecaster of total daily sales.
+
+    Writes ``sales_forecast`` and ``forecast_metrics`` under ``out_dir`` when
+    given. The split rows are checkpointed so the 400 training rounds read
+    materialised rows; fewer than 36 series days raise ``ValueError``.
+    """
+    split = forecasting.chronological_split(forecasting.forecast_features(fact)).checkpoint(eager=True)
+    forecast = forecasting.backtest(split, label="sales", **params).checkpoint(eager=True)
+    metrics = forecasting.forecast_metrics(forecast, "sales")
+    if out_dir is not None:
+        forecast.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/sales_forecast")
+        metrics.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/forecast_metrics")
+    return {"forecast": forecast, "metrics": metrics}
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-day-ahead backtest rows: order_date, sales, predicted_sales, absolute_error."""
+    fact = load_star(spark, tables_dir).star.fact_sales
+    return run_forecast_backtest(fact, scratch_path(spark, "forecast"))["forecast"]
+
+
+def forecast_overview(spark: SparkSession, tables_dir: str, start_date=None, end_date=None) -> DataFrame:
+    """Forecast page: test rows, actual and forecast sales, MAE and RMSE over a period."""
+    fact = load_star(spark, tables_dir).star.fact_sales
+    forecast = run_forecast_backtest(fact)["forecast"]
+    return forecasting.forecast_overview(forecast, start_date, end_date)
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), used by the tests as an oracle.
 # ---------------------------------------------------------------------------
