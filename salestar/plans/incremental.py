@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from salestar.functions.calendar import calendar_columns
 from salestar.operators.cleaning import clean_lines_with_order, first_lines, parse_order_lines
 from salestar.operators.keys import assign_dense_keys
-from salestar.operators.modeling import FACT_COLS, LOCATION_COLS, fact_sales, observed_dates
+from salestar.operators.modeling import FACT_COLS, FACT_SALES_SQL, LOCATION_COLS, fact_sales, observed_dates
 from salestar.session import checkpoint_dir, scratch_path
 from salestar.sources.star_io import STAR_SCHEMAS
 from salestar.sources.tables import SOURCE_ORDER, read_order_lines_raw
@@ -183,3 +183,7 @@ def incremental_star_load(spark: SparkSession, tables_dir: str, runs: int = 4) -
     state_dir = scratch_path(spark, "incremental")
     run_incremental_load(raw, state_dir, files_per_run=max(1, -(-n_files // runs)))
     return current_star(spark, state_dir)["fact_sales"]
+
+
+# Reference SQL (DuckDB): the final fact equals the one-shot build's fact.
+INCREMENTAL_STAR_LOAD_SQL = FACT_SALES_SQL

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from salestar.operators import quality, reports
 from salestar.operators.keys import assign_dense_keys
-from salestar.operators.modeling import Star
+from salestar.operators.modeling import STAR_SQL, Star
 from salestar.plans.order_reports import quality_report_of
 from salestar.plans.star import StarBuild, load_star
 from salestar.session import scratch_path
@@ -327,7 +327,76 @@ def export_jdbc(
     return reduce(DataFrame.unionByName, counts)
 
 
+def jdbc_export(
+    spark: SparkSession,
+    tables_dir: str,
+    url: str | None = None,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Export the star of ``tables_dir`` over JDBC.
+
+    Connection settings come from the arguments, else from the session
+    settings ``salestar.jdbc.url``, ``salestar.jdbc.user``,
+    ``salestar.jdbc.password`` and ``salestar.jdbc.driver``; without a URL the
+    job fails before building or writing anything.
+    """
+    url = url or spark.conf.get("salestar.jdbc.url", None)
+    if not url:
+        raise ValueError("JDBC export needs a connection URL (argument or salestar.jdbc.url)")
+    props = dict(properties or {})
+    for key in ("user", "password", "driver"):
+        value = spark.conf.get(f"salestar.jdbc.{key}", None)
+        if value and key not in props:
+            props[key] = value
+    return export_jdbc(load_star(spark, tables_dir).star, url, props)
+
+
 def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[str, str] | None = None,
                     schema: str = "retail") -> DataFrame:
     """Read one exported table back with its declared types."""
     return conform(spark.read.jdbc(url, f"{schema}.{name}", properties=dict(properties or {})), STAR_SCHEMAS[name])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by the tests as an oracle.
+# ---------------------------------------------------------------------------
+
+_STAR_COUNTS = (
+    "SELECT 'dim_date' AS table_name, count(*) AS rows FROM dd UNION ALL SELECT 'dim_customer', count(*) FROM cust "
+    "UNION ALL SELECT 'dim_product', count(*) FROM prod UNION ALL SELECT 'dim_location', count(*) FROM loc "
+    "UNION ALL SELECT 'fact_sales', count(*) FROM fact"
+)
+
+STAR_ETL_SQL = "WITH " + STAR_SQL + " " + _STAR_COUNTS + " UNION ALL SELECT 'data_quality_report', 1"
+
+JDBC_EXPORT_SQL = "WITH " + STAR_SQL + " " + _STAR_COUNTS
+
+REPORT_VIEWS_SQL = (
+    "WITH "
+    + STAR_SQL
+    + " SELECT 'dim_date' AS view_name, count(*) AS rows FROM dd UNION ALL SELECT 'dim_customer', count(*) FROM cust "
+    "UNION ALL SELECT 'dim_product', count(*) FROM prod UNION ALL SELECT 'dim_location', count(*) FROM loc "
+    "UNION ALL SELECT 'fact_sales', count(*) FROM fact "
+    "UNION ALL SELECT 'v_sales_daily', count(DISTINCT order_date_key) FROM fact "
+    "UNION ALL SELECT 'v_product_performance', count(DISTINCT product_key) FROM fact "
+    "UNION ALL SELECT 'v_customer_performance', count(DISTINCT customer_key) FROM fact "
+    "UNION ALL SELECT 'v_region_performance', count(*) FROM (SELECT DISTINCT l.region, l.state FROM fact f "
+    "JOIN loc l USING (location_key))"
+)
+
+BI_EXTRACTS_SQL = (
+    "WITH "
+    + STAR_SQL
+    + ", tot AS (SELECT CAST(sum(sales) AS DECIMAL(38,2)) AS t FROM fact) "
+    "SELECT 'bi_monthly_sales' AS extract, (SELECT count(DISTINCT order_date_key // 100) FROM fact) AS rows, t AS total_sales FROM tot "
+    "UNION ALL SELECT 'bi_product_performance', (SELECT count(DISTINCT product_key) FROM fact), t FROM tot "
+    "UNION ALL SELECT 'bi_customer_performance', (SELECT count(DISTINCT customer_key) FROM fact), t FROM tot "
+    "UNION ALL SELECT 'bi_region_performance', (SELECT count(*) FROM (SELECT DISTINCT l.region, l.state FROM fact f "
+    "JOIN loc l USING (location_key))), t FROM tot"
+)
+
+CLUSTERED_FACT_LAYOUT_SQL = (
+    "WITH "
+    + STAR_SQL
+    + " SELECT printf('%04d-%02d', order_date_key // 10000, order_date_key // 100 % 100) AS order_month, * FROM fact"
+)
