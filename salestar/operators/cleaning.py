@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from salestar.functions.cleaning import (
     NULL_TOKENS,
     WHITESPACE_CHARS,
-    clean_text,
+    null_tokens,
     parse_date,
     parse_row_id,
     parse_sales,
     round_cents,
+    strip_ws,
 )
 from salestar.sources.tables import ORDER_LINE_FIELDS, SOURCE_ORDER
 
@@ -51,20 +52,25 @@ def parse_order_lines(raw: DataFrame) -> DataFrame:
 
     Output: src_file, src_line, ingested_at, raw_row_id, then the 18 fields with
     row_id bigint, dates as date and sales as an unrounded decimal(38,18).
+
+    Stripping, the missing-value rule and typing are three projections, so each
+    cleaned value is computed once and then referenced by the typed parsers.
     """
-    cleaned = {name: clean_text(F.col(name)) for name in ORDER_LINE_FIELDS}
-    cols: list[Column] = [F.col(c) for c in SOURCE_ORDER]
-    cols.append(F.col("row_id").alias("raw_row_id"))
+    landing = [F.col(c) for c in SOURCE_ORDER] + [F.col("row_id").alias("raw_row_id")]
+    stripped = raw.select(*landing, *[strip_ws(F.col(c)).alias(c) for c in ORDER_LINE_FIELDS])
+    kept = SOURCE_ORDER + ["raw_row_id"]
+    cleaned = stripped.select(*kept, *[null_tokens(F.col(c)).alias(c) for c in ORDER_LINE_FIELDS])
+    typed: list[Column] = [F.col(c) for c in kept]
     for name in ORDER_LINE_FIELDS:
-        value = cleaned[name]
+        value = F.col(name)
         if name == "row_id":
             value = parse_row_id(value)
         elif name == "sales":
             value = parse_sales(value)
         elif name in DATE_FIELDS:
             value = parse_date(value)
-        cols.append(value.alias(name))
-    return raw.select(*cols)
+        typed.append(value.alias(name))
+    return cleaned.select(*typed)
 
 
 def missing_required() -> Column:

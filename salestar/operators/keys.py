@@ -11,6 +11,11 @@ one task, and ``monotonically_increasing_id`` leaves gaps. Instead:
 4. add the cumulative row count of all earlier partitions, taken from a
    one-row-per-partition table whose size is bounded by the partition count
    and is therefore safe to broadcast.
+
+Tables whose counted size is at most ``single_task_limit`` rows (dimensions
+usually are) skip all that: one task numbers them with ``row_number`` over
+the ordering columns. Because those columns are unique the numbering is
+deterministic, so it needs no checkpoint either.
 """
 
 from __future__ import annotations
@@ -23,9 +28,21 @@ from salestar.session import checkpoint_dir
 _POSITION_BITS = 33
 
 
-def assign_dense_keys(df: DataFrame, order_cols: list[str], key_col: str, start: int = 1) -> DataFrame:
+SINGLE_TASK_LIMIT = 1_000_000
+
+
+def assign_dense_keys(
+    df: DataFrame,
+    order_cols: list[str],
+    key_col: str,
+    start: int = 1,
+    single_task_limit: int = SINGLE_TASK_LIMIT,
+) -> DataFrame:
     """Add ``key_col`` numbering rows ``start, start+1, ...`` by ``order_cols`` (which must be unique)."""
     spark = df.sparkSession
+    if df.count() <= single_task_limit:
+        number = F.row_number().over(Window.orderBy(*order_cols)) + F.lit(start - 1)
+        return df.select(number.cast("bigint").alias(key_col), *[F.col(c) for c in df.columns])
     checkpoint_dir(spark)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (

@@ -32,10 +32,9 @@ from salestar.functions.calendar import calendar_columns
 from salestar.operators.cleaning import clean_lines_with_order, first_lines, parse_order_lines
 from salestar.operators.keys import assign_dense_keys
 from salestar.operators.modeling import FACT_COLS, FACT_SALES_SQL, LOCATION_COLS, fact_sales, observed_dates
-from salestar.session import checkpoint_dir, scratch_path
+from salestar.session import checkpoint_dir, path_exists, scratch_path
 from salestar.sources.star_io import STAR_SCHEMAS
 from salestar.sources.tables import SOURCE_ORDER, read_order_lines_raw
-from salestar.streaming.order_stream import _exists
 
 _ORDER_FIELDS = [
     T.StructField("ingested_at", T.TimestampNTZType()),
@@ -61,7 +60,7 @@ def _run_path(state_dir: str, name: str, run: int | None = None) -> str:
 
 def finished_runs(spark: SparkSession, state_dir: str) -> list[int]:
     path = _run_path(state_dir, "_runs")
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return []
     runs = spark.read.schema("marker int, run int").option("basePath", path).parquet(path)
     return sorted(r["run"] for r in runs.select("run").distinct().collect())
@@ -71,7 +70,7 @@ def read_state(spark: SparkSession, state_dir: str, name: str, runs: list[int])
     """Rows of a state table from finished runs."""
     schema = T.StructType(STATE_SCHEMAS[name].fields + [T.StructField("run", T.IntegerType())])
     path = _run_path(state_dir, name)
-    if not runs or not _exists(spark, path):
+    if not runs or not path_exists(spark, path):
         return spark.createDataFrame([], schema).drop("run")
     rows = spark.read.schema(schema).option("basePath", path).parquet(path)
     return rows.where(F.col("run").isin(runs)).drop("run")

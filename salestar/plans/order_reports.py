@@ -13,7 +13,7 @@ from salestar.operators import cleaning, forecasting, measures, modeling, report
 from salestar.operators.modeling import STAR_SQL
 from salestar.plans.star import load_star
 from salestar.session import scratch_path
-from salestar.sources.tables import read_order_lines_raw
+from salestar.sources.tables import ORDER_LINE_FIELDS, read_order_lines_raw
 
 
 # -- cleaning -----------------------------------------------------------------
@@ -21,7 +21,7 @@ from salestar.sources.tables import read_order_lines_raw
 
 def clean_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid order lines that become the sales fact."""
-    return cleaning.clean_order_lines(read_order_lines_raw(spark, tables_dir))
+    return load_star(spark, tables_dir).clean.select(*ORDER_LINE_FIELDS)
 
 
 def quarantine_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,15 @@
 """Build the star from the raw order-line table of a tables folder.
 
-The clean lines feed four dimensions and the fact, so they are checkpointed
-once (to the shared checkpoint folder): the dimension and fact jobs read the
-materialised lines instead of re-running parsing and deduplication, and an
-executor lost later does not force the raw scan to be recomputed.
+The first line of each row_id group feeds the quality counters, the four
+dimensions and the fact, so it is written once as a Parquet table in the
+shared checkpoint folder; so are the finished dimensions and fact. Reports
+then read typed Parquet tables (with pruning and pushdown) instead of
+re-running parsing and deduplication, and a lost executor re-reads a table
+instead of recomputing the raw scan.
+
+Within one Spark application the star of an unchanged input is built once
+and shared by every report that asks for it, as a warehouse run would share
+its curated tables.
 """
 
 from __future__ import annotations
@@ -12,10 +18,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salestar.operators.cleaning import first_lines, clean_lines_with_order, parse_order_lines
-from salestar.operators.modeling import Star, build_star
-from salestar.session import checkpoint_dir
-from salestar.sources.tables import read_order_lines_raw
+from salestar.operators.cleaning import clean_lines_with_order, first_lines, parse_order_lines
+from salestar.operators import modeling
+from salestar.operators.modeling import FACT_COLS, Star
+from salestar.session import checkpoint_dir, input_fingerprint, materialize
+from salestar.sources.tables import read_order_lines_raw, table_path
 
 
 @dataclass
@@ -30,14 +37,35 @@ class StarBuild:
 
 
 def build_star_from_raw(raw: DataFrame) -> StarBuild:
-    """Parse, deduplicate, filter and model raw order lines; clean lines are checkpointed."""
+    """Parse, deduplicate, filter and model raw order lines; intermediate tables are materialised."""
     checkpoint_dir(raw.sparkSession)
     parsed = parse_order_lines(raw)
-    firsts = first_lines(parsed).checkpoint(eager=True)
+    firsts = materialize(first_lines(parsed), "first-lines")
     clean = clean_lines_with_order(firsts)
-    return StarBuild(raw=raw, parsed=parsed, firsts=firsts, clean=clean, star=build_star(clean))
+    customers = materialize(modeling.dim_customer(clean), "dim-customer")
+    products = materialize(modeling.dim_product(clean), "dim-product")
+    locations = materialize(modeling.dim_location(clean), "dim-location")
+    fact_with_order = materialize(
+        modeling.fact_sales(clean, customers, products, locations, keep_order=True), "fact-sales"
+    )
+    star = Star(
+        dim_date=materialize(modeling.dim_date(clean), "dim-date"),
+        dim_customer=customers,
+        dim_product=products,
+        dim_location=locations,
+        fact_sales=fact_with_order.select(*FACT_COLS),
+        fact_with_order=fact_with_order,
+    )
+    return StarBuild(raw=raw, parsed=parsed, firsts=firsts, clean=clean, star=star)
+
+
+_BUILDS: dict[tuple, StarBuild] = {}
 
 
 def load_star(spark: SparkSession, tables_dir: str) -> StarBuild:
-    """The star of the order_lines_raw table in ``tables_dir``."""
-    return build_star_from_raw(read_order_lines_raw(spark, tables_dir))
+    """The star of the order_lines_raw table in ``tables_dir`` (built once per application and input)."""
+    path = table_path(tables_dir, "order_lines_raw")
+    key = (spark.sparkContext.applicationId, path, input_fingerprint(spark, path))
+    if key not in _BUILDS:
+        _BUILDS[key] = build_star_from_raw(read_order_lines_raw(spark, tables_dir))
+    return _BUILDS[key]

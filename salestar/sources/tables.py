@@ -101,6 +101,18 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer partitions than the cluster has.
+
+    A large input has many files and row groups, so this is a no-op there; a
+    small single-file table would otherwise be parsed by one or two tasks.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table of ``tables_dir`` with its declared schema.
 
@@ -110,7 +122,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_order_lines_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "order_lines_raw")
+    return spread(read_table(spark, tables_dir, "order_lines_raw"))
 
 
 def read_csv_drops(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salestar.functions.cleaning import round_cents
+from salestar.session import path_exists
 from salestar.operators.cleaning import first_lines, is_clean, missing_required, parse_order_lines
 from salestar.sources.tables import ORDER_LINE_FIELDS, ORDER_LINES_RAW_SCHEMA
 
@@ -41,22 +42,15 @@ def _path(state_dir: str, name: str, batch_id: int | None = None) -> str:
     return base if batch_id is None else f"{base}/batch_id={batch_id}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_sink(spark: SparkSession, state_dir: str, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """Rows of a sink table from committed batches (and batch ids below ``before``)."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     path = _path(state_dir, name)
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], full)
     rows = spark.read.schema(full).option("basePath", path).parquet(path)
     batches = _path(state_dir, "_batches")
-    if _exists(spark, batches):
+    if path_exists(spark, batches):
         done = spark.read.schema("marker int, batch_id bigint").option("basePath", batches).parquet(batches)
         rows = rows.join(F.broadcast(done.select("batch_id")), "batch_id", "left_semi")
     else:
