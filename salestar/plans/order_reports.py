@@ -227,16 +227,26 @@ def run_forecast_backtest(fact: DataFrame, out_dir: str | None = None, **params)
     return {"forecast": forecast, "metrics": metrics}
 
 
+_BACKTESTS: dict[int, dict[str, DataFrame]] = {}
+
+
+def _written_backtest(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The backtest of the star's fact, written once per star build and shared by the forecast jobs."""
+    build = load_star(spark, tables_dir)
+    key = id(build)
+    if key not in _BACKTESTS:
+        _BACKTESTS[key] = run_forecast_backtest(build.star.fact_sales, scratch_path(spark, "forecast"))
+    return _BACKTESTS[key]
+
+
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-day-ahead backtest rows: order_date, sales, predicted_sales, absolute_error."""
-    fact = load_star(spark, tables_dir).star.fact_sales
-    return run_forecast_backtest(fact, scratch_path(spark, "forecast"))["forecast"]
+    return _written_backtest(spark, tables_dir)["forecast"]
 
 
 def forecast_overview(spark: SparkSession, tables_dir: str, start_date=None, end_date=None) -> DataFrame:
     """Forecast page: test rows, actual and forecast sales, MAE and RMSE over a period."""
-    fact = load_star(spark, tables_dir).star.fact_sales
-    forecast = run_forecast_backtest(fact)["forecast"]
+    forecast = _written_backtest(spark, tables_dir)["forecast"]
     return forecasting.forecast_overview(forecast, start_date, end_date)
 
 # ---------------------------------------------------------------------------
