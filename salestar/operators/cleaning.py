@@ -119,19 +119,20 @@ def clean_order_lines(raw: DataFrame) -> DataFrame:
     return clean_lines_with_order(first_lines(parse_order_lines(raw))).select(*ORDER_LINE_FIELDS)
 
 
-def quarantine_order_lines(parsed: DataFrame) -> DataFrame:
+def quarantine_order_lines(parsed: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """Every raw line that does not become a fact, with the first reason it was rejected.
 
-    Replays are first collapsed per (src_file, src_line) with their copy count,
-    so the join back to the group's first line runs on distinct lines; the
-    copies are re-expanded at the end. A non-first line is a duplicate; extra
-    copies of a first line are duplicates too; a first line that fails
-    validation carries ``missing_required`` or ``negative_sales``.
+    ``firsts`` is the first line per row_id group (``first_lines(parsed)``),
+    computed here when not given. Replays are collapsed per (src_file,
+    src_line) with their copy count, so the join to the group's first line
+    runs on distinct lines; the copies are re-expanded at the end. A non-first
+    line is a duplicate; extra copies of a first line are duplicates too; a
+    first line that fails validation carries ``missing_required`` or
+    ``negative_sales``.
     """
     flagged = parsed.select(
         "src_file",
         "src_line",
-        "ingested_at",
         "raw_row_id",
         "row_id",
         first_missing_field().alias("first_missing"),
@@ -140,15 +141,14 @@ def quarantine_order_lines(parsed: DataFrame) -> DataFrame:
     # Replays are identical in every column, so grouping by all of them gives
     # one row per distinct line.
     lines = flagged.groupBy(*flagged.columns).agg(F.count(F.lit(1)).alias("copies"))
-    heads = lines.groupBy("row_id").agg(
-        F.min(F.struct("ingested_at", "src_file", "src_line")).alias("head")
+    heads = (firsts if firsts is not None else first_lines(parsed)).select(
+        F.col("row_id").alias("head_row_id"),
+        F.col("src_file").alias("head_file"),
+        F.col("src_line").alias("head_line"),
     )
-    joined = lines.join(heads, lines["row_id"].eqNullSafe(heads["row_id"]), "left").select(
-        lines["*"],
-        (
-            (F.col("head.src_file") == F.col("src_file"))
-            & (F.col("head.src_line") == F.col("src_line"))
-        ).alias("is_head"),
+    joined = lines.join(heads, lines["row_id"].eqNullSafe(heads["head_row_id"]), "left").select(
+        *lines.columns,
+        ((F.col("head_file") == F.col("src_file")) & (F.col("head_line") == F.col("src_line"))).alias("is_head"),
     )
     head_reason = (
         F.when(F.col("first_missing").isNotNull(), F.lit("missing_required"))
@@ -201,10 +201,16 @@ def quality_counters(firsts: DataFrame) -> DataFrame:
     )
 
 
-def conflicting_resends(parsed: DataFrame) -> DataFrame:
-    """Later lines of a row_id whose cleaned fields differ from the group's first line."""
+def conflicting_resends(parsed: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
+    """Later lines of a row_id whose cleaned fields differ from the group's first line.
+
+    ``firsts`` is the first line per row_id group (``first_lines(parsed)``),
+    computed here when not given.
+    """
     lines = parsed.where(F.col("row_id").isNotNull()).dropDuplicates(["src_file", "src_line"])
-    heads = first_lines(lines.drop("raw_row_id")).where(F.col("group_rows") > 1)
+    heads = (firsts if firsts is not None else first_lines(parsed)).where(
+        F.col("row_id").isNotNull() & (F.col("group_rows") > 1)
+    )
     h = heads.select(
         F.col("row_id").alias("h_row_id"),
         F.col("src_file").alias("kept_file"),

@@ -32,7 +32,7 @@ from salestar.functions.calendar import calendar_columns
 from salestar.operators.cleaning import clean_lines_with_order, first_lines, parse_order_lines
 from salestar.operators.keys import assign_dense_keys
 from salestar.operators.modeling import FACT_COLS, FACT_SALES_SQL, LOCATION_COLS, fact_sales, observed_dates
-from salestar.session import checkpoint_dir, path_exists, scratch_path
+from salestar.session import checkpoint_dir, materialize, path_exists, scratch_path
 from salestar.sources.star_io import STAR_SCHEMAS
 from salestar.sources.tables import SOURCE_ORDER, read_order_lines_raw
 
@@ -104,7 +104,7 @@ def apply_next_files(raw: DataFrame, state_dir: str, max_files: int | None = Non
     ordered = files.orderBy("ingested_at", "src_file")
     if max_files is not None:
         ordered = ordered.limit(max_files)
-    batch_files = ordered.checkpoint(eager=True)
+    batch_files = materialize(ordered, "incremental-files")
     n = batch_files.count()
     if n == 0:
         return 0
@@ -113,7 +113,7 @@ def apply_next_files(raw: DataFrame, state_dir: str, max_files: int | None = Non
     firsts = first_lines(parse_order_lines(lines))
     seen = read_state(spark, state_dir, "seen", runs)
     new_groups = firsts.where(F.col("row_id").isNotNull()).join(seen, "row_id", "left_anti")
-    clean = clean_lines_with_order(new_groups).checkpoint(eager=True)
+    clean = materialize(clean_lines_with_order(new_groups), "incremental-clean")
 
     customers_old = read_state(spark, state_dir, "dim_customer", runs)
     products_old = read_state(spark, state_dir, "dim_product", runs)
@@ -175,7 +175,7 @@ def current_star(spark: SparkSession, state_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def incremental_star_load(spark: SparkSession, tables_dir: str, runs: int = 4) -> DataFrame:
+def incremental_star_load(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
     """Apply the drop files of order_lines_raw in about ``runs`` runs; return the final fact."""
     raw = read_order_lines_raw(spark, tables_dir)
     n_files = raw.select("src_file").distinct().count()

@@ -13,7 +13,7 @@ from salestar.operators import cleaning, forecasting, measures, modeling, report
 from salestar.operators.modeling import STAR_SQL
 from salestar.plans.star import load_star
 from salestar.session import scratch_path
-from salestar.sources.tables import ORDER_LINE_FIELDS, read_order_lines_raw
+from salestar.sources.tables import ORDER_LINE_FIELDS
 
 
 # -- cleaning -----------------------------------------------------------------
@@ -26,12 +26,14 @@ def clean_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines set aside, with the first reason each was rejected."""
-    return cleaning.quarantine_order_lines(cleaning.parse_order_lines(read_order_lines_raw(spark, tables_dir)))
+    build = load_star(spark, tables_dir)
+    return cleaning.quarantine_order_lines(build.parsed, build.firsts)
 
 
 def conflicting_resends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-sent lines whose content differs from the kept line of their row_id."""
-    return cleaning.conflicting_resends(cleaning.parse_order_lines(read_order_lines_raw(spark, tables_dir)))
+    build = load_star(spark, tables_dir)
+    return cleaning.conflicting_resends(build.parsed, build.firsts)
 
 
 def arrival_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,15 +4,15 @@ The source is a folder that drop files land in, read with the raw order-line
 schema; files are taken in arrival order (``maxFilesPerTrigger``). One
 ``foreachBatch`` sink keeps every output current:
 
-* ``seen``        -- every row_id met so far (NULL included), one folder per batch;
 * ``first_lines`` -- the first line of each row_id group, valid or not, written
-                     in the batch where the group first appears;
+                     in the batch where the group first appears; its row_ids are
+                     also the set of row_ids met so far (NULL included);
 * ``per_file``    -- quality counters of the files in the batch;
 * ``daily``       -- per order day: sales and line deltas and the number of
                      (day, order_id) pairs not met before; ``day_orders`` keeps those pairs.
 
 Within a batch the first line of a group is the minimum in source order; a
-group already in ``seen`` (from an earlier batch) contributes only
+group already in ``first_lines`` (from an earlier batch) contributes only
 duplicates. Files arrive in ascending ``ingested_at``, so a line of an
 earlier batch always precedes the lines of a later one in source order.
 
@@ -34,7 +34,7 @@ from salestar.session import path_exists
 from salestar.operators.cleaning import first_lines, is_clean, missing_required, parse_order_lines
 from salestar.sources.tables import ORDER_LINE_FIELDS, ORDER_LINES_RAW_SCHEMA
 
-SINKS = ["seen", "first_lines", "per_file", "daily", "day_orders", "_batches"]
+SINKS = ["first_lines", "per_file", "daily", "day_orders", "_batches"]
 
 
 def _path(state_dir: str, name: str, batch_id: int | None = None) -> str:
@@ -75,11 +75,10 @@ class OrderLineSink:
         sd = self.state_dir
         parsed = parse_order_lines(batch).persist()
         firsts = first_lines(parsed)
-        prior = read_sink(spark, sd, "seen", SEEN_SCHEMA, before=batch_id)
+        prior = read_sink(spark, sd, "first_lines", SEEN_SCHEMA, before=batch_id).select("row_id")
         new_groups = firsts.join(prior, firsts["row_id"].eqNullSafe(prior["row_id"]), "left_anti").persist()
 
         new_groups.drop("group_rows").write.mode("overwrite").parquet(_path(sd, "first_lines", batch_id))
-        parsed.select("row_id").distinct().write.mode("overwrite").parquet(_path(sd, "seen", batch_id))
 
         lines = parsed.groupBy("src_file").agg(
             F.min("ingested_at").alias("ingested_at"), F.count(F.lit(1)).alias("lines")
