@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from salestar.functions.cleaning import round_cents
 from salestar.session import path_exists
 from salestar.operators.cleaning import first_lines, is_clean, missing_required, parse_order_lines
-from salestar.sources.tables import ORDER_LINE_FIELDS, ORDER_LINES_RAW_SCHEMA
+from salestar.sources.tables import ORDER_LINE_FIELDS, ORDER_LINES_RAW_SCHEMA, spread
 
 SINKS = ["first_lines", "per_file", "daily", "day_orders", "_batches"]
 
@@ -73,7 +73,7 @@ class OrderLineSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         sd = self.state_dir
-        parsed = parse_order_lines(batch).persist()
+        parsed = parse_order_lines(spread(batch)).persist()
         firsts = first_lines(parsed)
         prior = read_sink(spark, sd, "first_lines", SEEN_SCHEMA, before=batch_id).select("row_id")
         new_groups = firsts.join(prior, firsts["row_id"].eqNullSafe(prior["row_id"]), "left_anti").persist()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salestar.sources.tables import STORE_TXNS_SCHEMA
+from salestar.sources.tables import STORE_TXNS_SCHEMA, spread
 from salestar.streaming.order_stream import _path, read_sink
 
 _SEEN = T.StructType([T.StructField("transaction_id", T.LongType())])
@@ -40,7 +40,7 @@ class StoreRevenueSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         sd = self.state_dir
-        unique = batch.dropDuplicates(["transaction_id"])
+        unique = spread(batch).dropDuplicates(["transaction_id"])
         prior = read_sink(spark, sd, "seen", _SEEN, before=batch_id).select("transaction_id")
         new = unique.join(prior, "transaction_id", "left_anti").persist()
         q = F.col("quantity")
