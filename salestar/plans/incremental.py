@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from salestar.functions.calendar import calendar_columns
 from salestar.operators.cleaning import clean_lines_with_order, first_lines, parse_order_lines
 from salestar.operators.keys import assign_dense_keys
+from salestar.operators.lookup import new_keys_only
 from salestar.operators.modeling import FACT_COLS, FACT_SALES_SQL, LOCATION_COLS, fact_sales, observed_dates
 from salestar.session import checkpoint_dir, materialize, path_exists, scratch_path
 from salestar.sources.star_io import STAR_SCHEMAS
@@ -112,7 +113,7 @@ def apply_next_files(raw: DataFrame, state_dir: str, max_files: int | None = Non
     lines = raw.join(batch_files.select("src_file"), "src_file", "left_semi")
     firsts = first_lines(parse_order_lines(lines))
     seen = read_state(spark, state_dir, "seen", runs)
-    new_groups = firsts.where(F.col("row_id").isNotNull()).join(seen, "row_id", "left_anti")
+    new_groups = new_keys_only(firsts.where(F.col("row_id").isNotNull()), seen, ["row_id"])
     clean = materialize(clean_lines_with_order(new_groups), "incremental-clean")
 
     customers_old = read_state(spark, state_dir, "dim_customer", runs)

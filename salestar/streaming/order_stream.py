@@ -13,7 +13,9 @@ schema; files are taken in arrival order (``maxFilesPerTrigger``). One
 
 Within a batch the first line of a group is the minimum in source order; a
 group already in ``first_lines`` (from an earlier batch) contributes only
-duplicates. Files arrive in ascending ``ingested_at``, so a line of an
+duplicates. The lookup of a batch's row_ids in that history broadcasts the
+batch's keys into a semi-join, so the history is scanned but not shuffled
+(``salestar.operators.lookup``). Files arrive in ascending ``ingested_at``, so a line of an
 earlier batch always precedes the lines of a later one in source order.
 
 Exactly once: each batch writes only into folders named by its batch id, in
@@ -32,6 +34,7 @@ from pyspark.sql import types as T
 from salestar.functions.cleaning import round_cents
 from salestar.session import path_exists
 from salestar.operators.cleaning import first_lines, is_clean, missing_required, parse_order_lines
+from salestar.operators.lookup import new_keys_only
 from salestar.sources.tables import ORDER_LINE_FIELDS, ORDER_LINES_RAW_SCHEMA, spread
 
 SINKS = ["first_lines", "per_file", "daily", "day_orders", "_batches"]
@@ -76,7 +79,7 @@ class OrderLineSink:
         parsed = parse_order_lines(spread(batch)).persist()
         firsts = first_lines(parsed)
         prior = read_sink(spark, sd, "first_lines", SEEN_SCHEMA, before=batch_id).select("row_id")
-        new_groups = firsts.join(prior, firsts["row_id"].eqNullSafe(prior["row_id"]), "left_anti").persist()
+        new_groups = new_keys_only(firsts, prior, ["row_id"]).persist()
 
         new_groups.drop("group_rows").write.mode("overwrite").parquet(_path(sd, "first_lines", batch_id))
 
@@ -105,7 +108,7 @@ class OrderLineSink:
         clean = new_groups.where(is_clean()).select("order_date", "order_id", round_cents(F.col("sales")).alias("sales"))
         pairs = clean.select("order_date", "order_id").distinct()
         prior_pairs = read_sink(spark, sd, "day_orders", PAIRS_SCHEMA, before=batch_id).select("order_date", "order_id")
-        new_pairs = pairs.join(prior_pairs, ["order_date", "order_id"], "left_anti")
+        new_pairs = new_keys_only(pairs, prior_pairs, ["order_date", "order_id"])
         per_day = clean.groupBy("order_date").agg(
             F.sum("sales").alias("sales"), F.count(F.lit(1)).alias("lines")
         )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salestar.operators.lookup import new_keys_only
 from salestar.sources.tables import STORE_TXNS_SCHEMA, spread
 from salestar.streaming.order_stream import _path, read_sink
 
@@ -42,7 +43,7 @@ class StoreRevenueSink:
         sd = self.state_dir
         unique = spread(batch).dropDuplicates(["transaction_id"])
         prior = read_sink(spark, sd, "seen", _SEEN, before=batch_id).select("transaction_id")
-        new = unique.join(prior, "transaction_id", "left_anti").persist()
+        new = new_keys_only(unique, prior, ["transaction_id"]).persist()
         q = F.col("quantity")
         new.groupBy("order_date", "store_id").agg(
             F.sum((q * F.col("unit_price")).cast("decimal(25,2)")).cast("decimal(35,2)").alias("revenue"),
