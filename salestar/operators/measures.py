@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -397,3 +398,69 @@ EXECUTIVE_SUMMARY_SQL = (
     "count(DISTINCT order_id) AS average_order_value, (SELECT region FROM br) AS best_region, "
     "(SELECT category FROM bc) AS best_category FROM fact"
 )
+
+
+# ---------------------------------------------------------------------------
+# Named measures by any dimension attributes.
+# ---------------------------------------------------------------------------
+
+_ATTRIBUTES = {
+    "dim_customer": ("customer_key", ["customer_id", "customer_name", "segment"]),
+    "dim_product": ("product_key", ["product_id", "product_name", "category", "sub_category"]),
+    "dim_location": ("location_key", ["country", "city", "state", "postal_code", "region"]),
+}
+_PRODUCT_ATTRIBUTES = set(_ATTRIBUTES["dim_product"][1])
+MEASURES = ("total_sales", "orders", "active_customers", "average_order_value", "sales_contribution")
+
+
+def _with_attributes(star: Star, fact: DataFrame, by: list[str]) -> DataFrame:
+    out = fact
+    for table, (key, attrs) in _ATTRIBUTES.items():
+        wanted = [a for a in by if a in attrs]
+        if wanted:
+            out = out.join(getattr(star, table).select(key, *wanted), key)
+    if "month" in by:
+        out = out.withColumn(
+            "month",
+            F.format_string(
+                "%04d-%02d",
+                (F.col("order_date_key") / 10000).cast("int"),
+                (F.col("order_date_key") / 100).cast("int") % 100,
+            ),
+        )
+    return out
+
+
+def measures(
+    star: Star, names: tuple[str, ...] = MEASURES, by: tuple[str, ...] = (), slicers: Slicers | None = None
+) -> DataFrame:
+    """Named measures of the sliced fact, grouped by dimension attributes (and ``month``).
+
+    total_sales, orders (distinct order_id), active_customers (distinct
+    customer_key), average_order_value (sales / orders, NULL without orders)
+    and sales_contribution (sales / sales of the same group with the product
+    attributes removed, as a fraction).
+    """
+    unknown = set(names) - set(MEASURES)
+    if unknown:
+        raise ValueError(f"unknown measures: {', '.join(sorted(unknown))}")
+    keys = list(by)
+    fact = _with_attributes(star, slice_star(star, slicers), keys)
+    grouped = fact.groupBy(*keys).agg(
+        F.sum("sales").cast("decimal(24,2)").alias("total_sales"),
+        F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("customer_key").alias("active_customers"),
+    )
+    out = grouped.withColumn("average_order_value", ratio(F.col("total_sales"), F.col("orders")))
+    if "sales_contribution" in names:
+        outer = [k for k in keys if k not in _PRODUCT_ATTRIBUTES]
+        totals = grouped.groupBy(*outer).agg(F.sum("total_sales").alias("_outer_sales"))
+        if outer:
+            renamed = totals.withColumnsRenamed({k: f"_o_{k}" for k in outer})
+            cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in outer])
+            out = out.join(renamed, cond, "left").drop(*[f"_o_{k}" for k in outer])
+        else:
+            out = out.crossJoin(F.broadcast(totals))
+        out = out.withColumn("sales_contribution", ratio(F.col("total_sales"), F.col("_outer_sales")))
+    return out.select(*keys, *names)
+

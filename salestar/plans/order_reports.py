@@ -47,6 +47,28 @@ def arrival_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+
+def late_line_impact(spark: SparkSession, tables_dir: str, late_days: int = 30) -> DataFrame:
+    """Per order month: clean sales, and the part that arrived more than ``late_days`` after the order date.
+
+    Lines arriving that late restate a month that reporting may already have
+    closed; ``late_share`` sizes the restatement.
+    """
+    clean = load_star(spark, tables_dir).clean
+    lag = F.datediff(F.to_date("ingested_at"), F.col("order_date"))
+    late = lag > late_days
+    return (
+        clean.groupBy(F.date_format("order_date", "yyyy-MM").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("sales").cast("decimal(24,2)").alias("total_sales"),
+            F.count_if(late).alias("late_lines"),
+            F.coalesce(F.sum(F.when(late, F.col("sales"))), F.lit(0)).cast("decimal(24,2)").alias("late_sales"),
+        )
+        .withColumn("late_share", reports.ratio(F.col("late_sales"), F.col("total_sales")))
+        .orderBy("month")
+    )
+
 # -- star tables --------------------------------------------------------------
 
 
@@ -273,3 +295,14 @@ QUALITY_REPORT_SQL = (
     "AS final_fact_rows, (SELECT count(*) FROM cust) AS unique_customers, (SELECT count(*) FROM prod) AS "
     "unique_products, (SELECT count(*) FROM loc) AS unique_locations, (SELECT count(*) FROM dd) AS date_dimension_rows"
 )
+
+LATE_LINE_IMPACT_SQL = (
+    "WITH "
+    + STAR_SQL
+    + ", l AS (SELECT strftime(order_date, '%Y-%m') AS month, sales, "
+    "CAST(ingested_at AS DATE) - order_date > 30 AS late FROM clean) "
+    "SELECT month, count(*) AS lines, CAST(sum(sales) AS DECIMAL(24,2)) AS total_sales, "
+    "count(*) FILTER (WHERE late) AS late_lines, CAST(coalesce(sum(sales) FILTER (WHERE late), 0) AS DECIMAL(24,2)) AS late_sales, "
+    "CASE WHEN sum(sales) <> 0 THEN CAST(CAST(coalesce(sum(sales) FILTER (WHERE late), 0) AS DECIMAL(24,2)) AS DOUBLE) / "
+    "CAST(CAST(sum(sales) AS DECIMAL(24,2)) AS DOUBLE) END AS late_share FROM l GROUP BY 1"
+)

@@ -124,3 +124,19 @@ def test_kpi_cards_and_slicers(build):
     assert consumer == 3 and both == 2
     dated = measures.slice_star(star, measures.Slicers(start_date=dt.date(2017, 3, 1), end_date=dt.date(2017, 4, 30)))
     assert sorted(r["row_id"] for r in dated.collect()) == [4, 8]
+
+
+def test_named_measures(build):
+    star = build.star
+    overall = measures.measures(star).first()
+    assert (float(overall["total_sales"]), overall["orders"], overall["active_customers"]) == (525.0, 5, 3)
+    assert overall["average_order_value"] == 105.0 and overall["sales_contribution"] == 1.0
+    by_region_category = measures.measures(star, ("total_sales", "sales_contribution"), by=("region", "category")).collect()
+    shares: dict[str, float] = {}
+    for row in by_region_category:
+        shares[row["region"]] = shares.get(row["region"], 0.0) + row["sales_contribution"]
+    assert all(abs(v - 1.0) < 1e-9 for v in shares.values())
+    by_customer = {r["customer_id"]: r["sales_contribution"] for r in measures.measures(star, ("sales_contribution",), by=("customer_id",)).collect()}
+    assert by_customer == {"C-1": 1.0, "C-2": 1.0, "C-3": None}
+    monthly = {r["month"]: float(r["total_sales"]) for r in measures.measures(star, ("total_sales",), by=("month",)).collect()}
+    assert monthly == {"2017-01": 200.0, "2017-03": 300.0, "2017-04": 0.0, "2017-05": 25.0}
