@@ -207,7 +207,7 @@ def conflicting_resends(parsed: DataFrame, firsts: DataFrame | None = None) -> D
     ``firsts`` is the first line per row_id group (``first_lines(parsed)``),
     computed here when not given.
     """
-    lines = parsed.where(F.col("row_id").isNotNull()).dropDuplicates(["src_file", "src_line"])
+    lines = parsed.where(F.col("row_id").isNotNull())
     heads = (firsts if firsts is not None else first_lines(parsed)).where(
         F.col("row_id").isNotNull() & (F.col("group_rows") > 1)
     )
@@ -217,8 +217,11 @@ def conflicting_resends(parsed: DataFrame, firsts: DataFrame | None = None) -> D
         F.col("src_line").alias("kept_line"),
         *[F.col(c).alias(f"h_{c}") for c in ORDER_LINE_FIELDS if c != "row_id"],
     )
-    joined = lines.join(h, lines["row_id"] == h["h_row_id"], "inner").where(
-        ~((F.col("src_file") == F.col("kept_file")) & (F.col("src_line") == F.col("kept_line")))
+    # Join first, so only lines of re-sent row_ids are deduplicated (replays are identical copies).
+    joined = (
+        lines.join(h, lines["row_id"] == h["h_row_id"], "inner")
+        .where(~((F.col("src_file") == F.col("kept_file")) & (F.col("src_line") == F.col("kept_line"))))
+        .dropDuplicates(["src_file", "src_line"])
     )
     changed = F.array_compact(
         F.array(
