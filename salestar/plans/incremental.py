@@ -37,6 +37,9 @@ from salestar.session import checkpoint_dir, materialize, path_exists, scratch_p
 from salestar.sources.star_io import STAR_SCHEMAS
 from salestar.sources.tables import SOURCE_ORDER, read_order_lines_raw
 
+# A run's file list is broadcast only up to this many files.
+MAX_BROADCAST_FILES = 200_000
+
 _ORDER_FIELDS = [
     T.StructField("ingested_at", T.TimestampNTZType()),
     T.StructField("src_file", T.StringType()),
@@ -110,11 +113,18 @@ def apply_next_files(raw: DataFrame, state_dir: str, max_files: int | None = Non
     if n == 0:
         return 0
 
-    lines = raw.join(batch_files.select("src_file"), "src_file", "left_semi")
+    # The run's files are contiguous in arrival order: the ingested_at range lets the scan skip
+    # row groups by their statistics; the semi-join keeps exactly the run's files.
+    lo, hi = batch_files.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+    window = raw.where(F.col("ingested_at").between(F.lit(lo), F.lit(hi)))
+    run_files = batch_files.select("src_file")
+    lines = window.join(F.broadcast(run_files) if n <= MAX_BROADCAST_FILES else run_files, "src_file", "left_semi")
     firsts = first_lines(parse_order_lines(lines))
     seen = read_state(spark, state_dir, "seen", runs)
-    new_groups = new_keys_only(firsts.where(F.col("row_id").isNotNull()), seen, ["row_id"])
-    clean = materialize(clean_lines_with_order(new_groups), "incremental-clean")
+    new_groups = materialize(
+        new_keys_only(firsts.where(F.col("row_id").isNotNull()), seen, ["row_id"]), "incremental-new-groups"
+    )
+    clean = clean_lines_with_order(new_groups)
 
     customers_old = read_state(spark, state_dir, "dim_customer", runs)
     products_old = read_state(spark, state_dir, "dim_product", runs)
@@ -144,9 +154,8 @@ def apply_next_files(raw: DataFrame, state_dir: str, max_files: int | None = Non
     locations = locations_old.unionByName(read_state_one(spark, state_dir, "dim_location", run))
     facts = fact_sales(clean, customers, products, locations).select(*FACT_COLS)
     facts.write.mode("overwrite").parquet(_run_path(state_dir, "fact", run))
-    firsts.where(F.col("row_id").isNotNull()).select("row_id").write.mode("overwrite").parquet(
-        _run_path(state_dir, "seen", run)
-    )
+    # Row ids of the run that were seen before are already in the history; the new groups add the rest.
+    new_groups.select("row_id").write.mode("overwrite").parquet(_run_path(state_dir, "seen", run))
     batch_files.write.mode("overwrite").parquet(_run_path(state_dir, "applied", run))
     spark.createDataFrame([(1,)], "marker int").write.mode("overwrite").parquet(_run_path(state_dir, "_runs", run))
     return n
