@@ -44,9 +44,6 @@ REQUIRED_FIELDS = [
     "sales",
 ]
 
-TEXT_FIELDS = [f for f in ORDER_LINE_FIELDS if f not in ("row_id", "sales", *DATE_FIELDS)]
-
-
 def parse_order_lines(raw: DataFrame) -> DataFrame:
     """Clean and type every raw line; keeps the landing columns and the row_id text.
 

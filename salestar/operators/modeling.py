@@ -65,7 +65,8 @@ class Star:
         }
 
 
-def _first_seen(clean: DataFrame, keys: list[str], attrs: list[str]) -> DataFrame:
+def first_seen(clean: DataFrame, keys: list[str], attrs: list[str]) -> DataFrame:
+    """One row per ``keys`` with the source order and ``attrs`` of its first line (partial aggregation)."""
     first = F.min(F.struct(*[F.col(c) for c in SOURCE_ORDER + attrs])).alias("first")
     return clean.groupBy(*keys).agg(first).select(
         *keys, *[F.col(f"first.{c}").alias(c) for c in SOURCE_ORDER + attrs]
@@ -74,21 +75,21 @@ def _first_seen(clean: DataFrame, keys: list[str], attrs: list[str]) -> DataFram
 
 def dim_customer(clean: DataFrame) -> DataFrame:
     """One row per customer_id, with first-seen name and segment and a dense key."""
-    seen = _first_seen(clean, ["customer_id"], ["customer_name", "segment"])
+    seen = first_seen(clean, ["customer_id"], ["customer_name", "segment"])
     keyed = assign_dense_keys(seen, SOURCE_ORDER, "customer_key")
     return keyed.select("customer_key", "customer_id", "customer_name", "segment")
 
 
 def dim_product(clean: DataFrame) -> DataFrame:
     """One row per product_id, with first-seen name, category and sub-category and a dense key."""
-    seen = _first_seen(clean, ["product_id"], ["product_name", "category", "sub_category"])
+    seen = first_seen(clean, ["product_id"], ["product_name", "category", "sub_category"])
     keyed = assign_dense_keys(seen, SOURCE_ORDER, "product_key")
     return keyed.select("product_key", "product_id", "product_name", "category", "sub_category")
 
 
 def dim_location(clean: DataFrame) -> DataFrame:
     """One row per distinct (country, city, state, postal_code, region); NULL equals NULL."""
-    seen = _first_seen(clean, LOCATION_COLS, [])
+    seen = first_seen(clean, LOCATION_COLS, [])
     keyed = assign_dense_keys(seen, SOURCE_ORDER, "location_key")
     return keyed.select("location_key", *LOCATION_COLS)
 

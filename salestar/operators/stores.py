@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salestar.operators.forecasting import calendar_features, dense_calendar
+from salestar.operators.forecasting import calendar_features, holdout_size
 from salestar.operators.reports import ratio
 
 MONEY = "decimal(35,2)"
@@ -95,7 +95,7 @@ def top_store_products(fact: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def _rank_by_revenue(df: DataFrame) -> Column:
+def _rank_by_revenue() -> Column:
     # Ranks run over one row per product or store (fixed-size lists), so an
     # unpartitioned window is bounded here.
     return F.when(
@@ -111,7 +111,7 @@ def product_profitability(fact: DataFrame) -> DataFrame:
         F.first("category", ignorenulls=True).alias("category"),
         *_sums(),
     )
-    return per_product.select("*", _rank_by_revenue(per_product).alias("revenue_rank"))
+    return per_product.select("*", _rank_by_revenue().alias("revenue_rank"))
 
 
 def product_monthly_trend(fact: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ def store_performance(fact: DataFrame) -> DataFrame:
         F.first("region", ignorenulls=True).alias("region"),
         *_sums(),
     )
-    return per_store.select("*", _rank_by_revenue(per_store).alias("revenue_rank"))
+    return per_store.select("*", _rank_by_revenue().alias("revenue_rank"))
 
 
 def store_region_comparison(fact: DataFrame) -> DataFrame:
@@ -200,8 +200,6 @@ def product_demand_features(fact: DataFrame) -> DataFrame:
 
 def shared_holdout(features: DataFrame) -> DataFrame:
     """Mark the last h = min(30, max(7, D // 5)) distinct dates as the shared test period."""
-    from salestar.operators.forecasting import holdout_size
-
     dates = features.select("order_date").distinct()
     stats = dates.agg(F.count(F.lit(1)).alias("d"), F.max("order_date").alias("last")).first()
     d = int(stats["d"])

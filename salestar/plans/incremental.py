@@ -32,7 +32,7 @@ from salestar.functions.calendar import calendar_columns
 from salestar.operators.cleaning import clean_lines_with_order, first_lines, parse_order_lines
 from salestar.operators.keys import assign_dense_keys
 from salestar.operators.lookup import new_keys_only
-from salestar.operators.modeling import FACT_COLS, FACT_SALES_SQL, LOCATION_COLS, fact_sales, observed_dates
+from salestar.operators.modeling import FACT_COLS, FACT_SALES_SQL, LOCATION_COLS, first_seen, fact_sales, observed_dates
 from salestar.session import checkpoint_dir, materialize, path_exists, scratch_path
 from salestar.sources.star_io import STAR_SCHEMAS
 from salestar.sources.tables import SOURCE_ORDER, read_order_lines_raw
@@ -80,16 +80,11 @@ def read_state(spark: SparkSession, state_dir: str, name: str, runs: list[int])
     return rows.where(F.col("run").isin(runs)).drop("run")
 
 
-def _first_seen(clean: DataFrame, keys: list[str], attrs: list[str]) -> DataFrame:
-    first = F.min(F.struct(*[F.col(c) for c in SOURCE_ORDER + attrs])).alias("first")
-    return clean.groupBy(*keys).agg(first).select(*keys, *[F.col(f"first.{c}").alias(c) for c in SOURCE_ORDER + attrs])
-
-
 def _new_dimension_rows(
     clean: DataFrame, existing: DataFrame, keys: list[str], attrs: list[str], key_col: str
 ) -> DataFrame:
     """First-seen rows of natural keys not yet in the dimension, numbered after its largest key."""
-    seen = _first_seen(clean, keys, attrs)
+    seen = first_seen(clean, keys, attrs)
     cond = reduce(lambda a, b: a & b, [seen[k].eqNullSafe(existing[k]) for k in keys])
     fresh = seen.join(existing, cond, "left_anti")
     start = (existing.agg(F.max(key_col)).first()[0] or 0) + 1

@@ -37,9 +37,6 @@ from salestar.operators.cleaning import first_lines, is_clean, missing_required,
 from salestar.operators.lookup import new_keys_only
 from salestar.sources.tables import ORDER_LINE_FIELDS, ORDER_LINES_RAW_SCHEMA, spread
 
-SINKS = ["first_lines", "per_file", "daily", "day_orders", "_batches"]
-
-
 def _path(state_dir: str, name: str, batch_id: int | None = None) -> str:
     base = f"{state_dir.rstrip('/')}/{name}"
     return base if batch_id is None else f"{base}/batch_id={batch_id}"
