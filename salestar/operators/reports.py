@@ -237,6 +237,42 @@ def ship_mode_sales(star: Star) -> DataFrame:
     )
 
 
+
+def _month_number(ym: Column) -> Column:
+    """A yyyyMM number as a count of months, so consecutive months differ by 1."""
+    return (ym / 100).cast("int") * 12 + ym % 100
+
+
+def customer_cohort_retention(star: Star) -> DataFrame:
+    """Share of each first-order month's customers who buy in each month since (offset 0 included).
+
+    Distinct (customer, month) pairs are formed with a partial aggregation,
+    each customer's first month is the minimum of its pairs, and the pairs
+    are then counted per (cohort, offset) -- no per-customer lists.
+    """
+    ym = (F.col("order_date_key") / 100).cast("int")
+    pairs = star.fact_sales.select("customer_key", ym.alias("ym")).distinct()
+    first = pairs.groupBy("customer_key").agg(F.min("ym").alias("cohort"))
+    active = pairs.join(first, "customer_key").select(
+        "cohort",
+        (_month_number(F.col("ym")) - _month_number(F.col("cohort"))).cast("int").alias("month_offset"),
+        "customer_key",
+    )
+    counts = active.groupBy("cohort", "month_offset").agg(F.count(F.lit(1)).alias("customers"))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    label = F.format_string("%04d-%02d", (F.col("cohort") / 100).cast("int"), F.col("cohort") % 100)
+    return (
+        counts.join(sizes, "cohort")
+        .select(
+            label.alias("cohort_month"),
+            "month_offset",
+            "customers",
+            "cohort_customers",
+            ratio(F.col("customers"), F.col("cohort_customers")).alias("retention"),
+        )
+        .orderBy("cohort_month", "month_offset")
+    )
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), used by the tests as an oracle.
 # ---------------------------------------------------------------------------
@@ -377,3 +413,15 @@ SHIP_MODE_SALES_SQL = (
     + _TS
     + " AS DOUBLE) / count(*) AS average_line_sales FROM fact GROUP BY 1"
 )
+
+CUSTOMER_COHORT_RETENTION_SQL = (
+    _W
+    + ", pairs AS (SELECT DISTINCT customer_key, order_date_key // 100 AS ym FROM fact), "
+    "firsts AS (SELECT customer_key, min(ym) AS cohort FROM pairs GROUP BY 1), "
+    "sizes AS (SELECT cohort, count(*) AS cohort_customers FROM firsts GROUP BY 1), "
+    "act AS (SELECT f.cohort, CAST((p.ym // 100) * 12 + p.ym % 100 - ((f.cohort // 100) * 12 + f.cohort % 100) AS INTEGER) "
+    "AS month_offset, count(*) AS customers FROM pairs p JOIN firsts f USING (customer_key) GROUP BY 1, 2) "
+    "SELECT printf('%04d-%02d', a.cohort // 100, a.cohort % 100) AS cohort_month, a.month_offset, a.customers, "
+    "s.cohort_customers, CAST(a.customers AS DOUBLE) / CAST(s.cohort_customers AS DOUBLE) AS retention "
+    "FROM act a JOIN sizes s USING (cohort)"
+)

@@ -169,6 +169,10 @@ def ship_mode_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.ship_mode_sales(load_star(spark, tables_dir).star)
 
 
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.customer_cohort_retention(load_star(spark, tables_dir).star)
+
+
 # -- dashboard measures -------------------------------------------------------
 
 
