@@ -62,9 +62,17 @@ def parse_row_id(cleaned: Column) -> Column:
     return F.when(cleaned.rlike(PLAIN_DECIMAL) & integral, num.try_cast("bigint"))
 
 
+# Largest magnitude the warehouse money type decimal(14,2) can hold is below this.
+MONEY_LIMIT = 10**12
+
+
 def parse_sales(cleaned: Column) -> Column:
-    """Sales as an unrounded wide decimal; anything but a plain decimal number is NULL."""
-    return F.when(cleaned.rlike(PLAIN_DECIMAL), cleaned.try_cast("decimal(38,18)"))
+    """Sales as an unrounded wide decimal; anything but a plain decimal number is NULL.
+
+    Values of 10^12 or more in magnitude cannot be stored as money and are NULL too.
+    """
+    value = cleaned.try_cast("decimal(38,18)")
+    return F.when(cleaned.rlike(PLAIN_DECIMAL) & (F.abs(value) < F.lit(MONEY_LIMIT)), value)
 
 
 def parse_date(cleaned: Column) -> Column:

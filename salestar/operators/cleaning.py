@@ -281,7 +281,12 @@ PARSED_LINES_SQL = (
     + ", ".join(
         _sql_date(c) + f" AS {c}"
         if c in DATE_FIELDS
-        else (f"CASE WHEN regexp_full_match(sales, {_DEC}) THEN TRY_CAST(sales AS DECIMAL(38,18)) END AS sales" if c == "sales" else c)
+        else (
+            f"CASE WHEN regexp_full_match(sales, {_DEC}) AND abs(TRY_CAST(sales AS DECIMAL(38,18))) < 1000000000000 "
+            "THEN TRY_CAST(sales AS DECIMAL(38,18)) END AS sales"
+            if c == "sales"
+            else c
+        )
         for c in ORDER_LINE_FIELDS
         if c != "row_id"
     )

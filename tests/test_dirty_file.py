@@ -140,3 +140,14 @@ def test_named_measures(build):
     assert by_customer == {"C-1": 1.0, "C-2": 1.0, "C-3": None}
     monthly = {r["month"]: float(r["total_sales"]) for r in measures.measures(star, ("total_sales",), by=("month",)).collect()}
     assert monthly == {"2017-01": 200.0, "2017-03": 300.0, "2017-04": 0.0, "2017-05": 25.0}
+
+
+def test_oversized_sales_are_missing(spark):
+    # A made-up line whose sales cannot be stored as money.
+    text = DIRTY.strip("\n").split("\n")[0] + "\n" + (
+        "20,O-20,01/01/2017,01/04/2017,Standard,C-2,Ada,Consumer,US,Austin,Texas,73301,Central,P-2,Furniture,"
+        "Tables,Desk,1000000000000.00"
+    )
+    parsed = cleaning.parse_order_lines(raw_lines_from_csv(spark, text)).first()
+    assert parsed["sales"] is None
+    assert cleaning.clean_order_lines(raw_lines_from_csv(spark, text)).count() == 0
