@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestar.operators import forecasting, stores
-from salestar.session import checkpoint_dir
+from salestar.session import checkpoint_dir, scratch_path
 from salestar.sources.tables import read_store_tables
 
 
@@ -64,14 +64,15 @@ def product_daily_units(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_demand_backtest_tables(
-    spark: SparkSession, tables_dir: str, **params
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, **params
 ) -> dict[str, DataFrame]:
     """Pooled boosted-tree backtest of daily units per product.
 
     Returns ``forecast`` (one row per product and test date), ``gaps`` (per
     product actual vs predicted units and mean absolute error) and
-    ``metrics`` (pooled mae, rmse, test_rows). The feature table is
-    checkpointed so the many training passes read materialised rows.
+    ``metrics`` (pooled mae, rmse, test_rows), and writes them under
+    ``out_dir`` when given. The feature table is checkpointed so the many
+    training passes read materialised rows.
     """
     checkpoint_dir(spark)
     features = stores.product_demand_features(load_store_fact(spark, tables_dir))
@@ -83,9 +84,13 @@ def product_demand_backtest_tables(
         (F.sum("predicted_units") - F.sum("units")).alias("gap"),
         F.avg("absolute_error").alias("mae"),
     )
-    return {"forecast": forecast, "gaps": gaps, "metrics": forecasting.forecast_metrics(forecast, "units")}
+    tables = {"forecast": forecast, "gaps": gaps, "metrics": forecasting.forecast_metrics(forecast, "units")}
+    if out_dir is not None:
+        for name, df in tables.items():
+            df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/demand_{name}")
+    return tables
 
 
 def product_demand_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actual against predicted daily units per product on the shared holdout."""
-    return product_demand_backtest_tables(spark, tables_dir)["forecast"]
+    return product_demand_backtest_tables(spark, tables_dir, scratch_path(spark, "demand"))["forecast"]
