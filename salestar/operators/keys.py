@@ -1,21 +1,10 @@
-"""Dense surrogate keys 1..n in a given order, computed without a single-task sort.
+"""Dense surrogate keys 1..n in a given order, without a single-task sort.
 
-A global ``row_number()`` over an unpartitioned window pulls every row into
-one task, and ``monotonically_increasing_id`` leaves gaps. Instead:
-
-1. range-partition the rows by the ordering columns and sort each partition;
-2. checkpoint, so partition membership and in-partition order are fixed even
-   if a stage is recomputed after an executor loss;
-3. number rows inside each partition (``monotonically_increasing_id`` is
-   ``partition_index << 33 | position`` on the checkpointed partitions);
-4. add the cumulative row count of all earlier partitions, taken from a
-   one-row-per-partition table whose size is bounded by the partition count
-   and is therefore safe to broadcast.
-
-Tables whose counted size is at most ``single_task_limit`` rows (dimensions
-usually are) skip all that: one task numbers them with ``row_number`` over
-the ordering columns. Because those columns are unique the numbering is
-deterministic, so it needs no checkpoint either.
+A global ``row_number()`` pulls every row into one task, and
+``monotonically_increasing_id`` leaves gaps. So the rows are stored once,
+range-partitioned by the ordering columns and sorted, numbered inside each
+partition while they are stored again, and shifted by the number of rows in all
+earlier partitions. That last table has one row per partition.
 """
 
 from __future__ import annotations
@@ -23,49 +12,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salestar.session import checkpoint_dir
+from salestar.session import materialize
 
 _POSITION_BITS = 33
 
 
-SINGLE_TASK_LIMIT = 1_000_000
-
-
-def assign_dense_keys(
-    df: DataFrame,
-    order_cols: list[str],
-    key_col: str,
-    start: int = 1,
-    single_task_limit: int = SINGLE_TASK_LIMIT,
-) -> DataFrame:
+def assign_dense_keys(df: DataFrame, order_cols: list[str], key_col: str, start: int = 1) -> DataFrame:
     """Add ``key_col`` numbering rows ``start, start+1, ...`` by ``order_cols`` (which must be unique)."""
-    spark = df.sparkSession
-    if df.count() <= single_task_limit:
-        number = F.row_number().over(Window.orderBy(*order_cols)) + F.lit(start - 1)
-        return df.select(number.cast("bigint").alias(key_col), *[F.col(c) for c in df.columns])
-    checkpoint_dir(spark)
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n_parts, *order_cols)
-        .sortWithinPartitions(*order_cols)
-        .checkpoint(eager=True)
-    )
-    mid = F.monotonically_increasing_id()
-    located = ranged.select(
-        "*",
-        F.shiftright(mid, _POSITION_BITS).alias("_part"),
-        mid.bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).alias("_pos"),
-    )
-    sizes = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(
-            F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
+    rows = materialize(df, "unnumbered")
+    ordered = rows.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+    # The id holds the partition's number above its lower 33 bits and the row's place in them.
+    placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()), "numbered")
+    placed = placed.withColumn("_part", F.shiftright("_place", _POSITION_BITS))
+    before = F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (
+        placed.groupBy("_part")
+        .agg(F.count("*").alias("_rows"))
+        .select("_part", F.coalesce(before, F.lit(0)).alias("_before"))
     )
-    keyed = located.join(F.broadcast(offsets), "_part")
-    return keyed.select(
-        (F.col("_offset") + F.col("_pos") + F.lit(start)).cast("bigint").alias(key_col),
-        *[F.col(c) for c in df.columns],
+    position = F.col("_place").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    return placed.join(F.broadcast(offsets), "_part").select(
+        (F.col("_before") + position + F.lit(start)).cast("bigint").alias(key_col), *df.columns
     )
