@@ -118,8 +118,10 @@ def pack_documents(documents: DataFrame, tokenizer_json: str, capacity: int = SE
     shuffled, and holds about a million ids at a time besides one document.
     """
 
+    shared = documents.sparkSession.sparkContext.broadcast((TextEncoder(tokenizer_json), SentenceEnds(tokenizer_json)))
+
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sentences = TextEncoder(tokenizer_json), SentenceEnds(tokenizer_json)
+        encoder, sentences = shared.value
         first = TaskContext.get().partitionId() << _SEQUENCE_BITS
         block: list[tuple[int | None, np.ndarray]] = []
         size = 0

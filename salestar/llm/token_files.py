@@ -29,7 +29,7 @@ WRITER_OPTIONS = {
     "parquet.block.size": str(ROW_GROUP_BYTES),
     "parquet.page.size": str(PAGE_BYTES),
     "parquet.page.row.count.limit": "1000",
-    "compression": "zstd",
+    "compression": "lz4_raw",
 }
 SCHEMA = "doc_id bigint, part bigint, start_in_part bigint, n_tokens bigint, ids array<int>"
 
@@ -42,8 +42,10 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_json: str) -> N
     NULL or empty text is that id alone. Other columns are not written.
     """
 
+    shared = documents.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_json))
+
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = TextEncoder(tokenizer_json), TaskContext.get().partitionId(), 0
+        encoder, part, start = shared.value, TaskContext.get().partitionId(), 0
         for batch in batches:
             for begin in range(0, len(batch), 500):
                 rows = batch.slice(begin, 500)

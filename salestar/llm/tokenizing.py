@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
-_SPACE = "\u0120"  # how the vocabulary writes a space
+_SPACES = "\u0120\u010a"  # how the vocabulary writes a space and a line break
 _DOUBLE_SPACE = re.compile(r"\s\s")
 
 
@@ -23,27 +23,27 @@ def read_tokenizer(path: str | None = None) -> str:
 class TextEncoder:
     """Encodes texts with a byte-level BPE tokenizer and remembers the words it has met.
 
-    Its pre-tokenizer never joins a space to the word before it, so a text
-    without runs of white space can be cut before each space and encoded word
-    by word with the same ids. Other texts are encoded in one piece. The memory
-    holds ``max_words`` words and then starts afresh; that never changes a result.
+    Its pre-tokenizer never joins white space to the word before it, so a text
+    without runs of white space can be cut before each space and line break and
+    encoded word by word with the same ids. Other texts are encoded in one piece. The memory
+    holds ``max_words`` words and then starts afresh; that never changes a result. As a broadcast variable, an encoder keeps its
+    memory from one task of a Python worker to the next.
     """
 
-    def __init__(self, tokenizer_json: str, max_words: int = 800_000) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    def __init__(self, tokenizer_json: str, max_words: int = 1_000_000) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.max_words = max_words
         self.words: dict[str, bytes] = {"": self._encode(" ").tobytes()}
         vocabulary = self.tokenizer.get_vocab()
         self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.opens_word[[i for token, i in vocabulary.items() if token[0] == _SPACE]] = True
+        self.opens_word[[i for token, i in vocabulary.items() if token[0] in _SPACES]] = True
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[str]) -> None:
-        """Encode all words as one text; each begins at the next id that holds a space."""
-        ids = self._encode(" " + " ".join(words))
+        """Encode all words as one text; each begins at the next id that holds white space."""
+        ids = self._encode((" " + " ".join(words)).replace(" \n", "\n"))
         starts = (np.flatnonzero(self.opens_word[ids]) * ids.itemsize).tolist()
         found = ids.tobytes()
         self.words.update(zip(words, map(found.__getitem__, map(slice, starts, [*starts[1:], len(found)]))))
@@ -55,7 +55,7 @@ class TextEncoder:
             return end
         if "<|" in text or _DOUBLE_SPACE.search(text):
             return self._encode(text).tobytes() + end
-        first, *rest = text.split(" ")
+        first, *rest = text.replace("\n", " \n").split(" ")
         missing = set(rest).difference(self.words)
         if missing:
             if len(self.words) + len(missing) > self.max_words:
