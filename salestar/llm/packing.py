@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from salestar.llm.tokenizing import TextEncoder, read_tokenizer
+from salestar.llm.tokenizing import TextEncoder, read_tokenizer, share, shared
 
 SEQUENCE_TOKENS = 1024
 SENTENCE_CUT_COST = 4
@@ -118,10 +118,10 @@ def pack_documents(documents: DataFrame, tokenizer_json: str, capacity: int = SE
     shuffled, and holds about a million ids at a time besides one document.
     """
 
-    shared = documents.sparkSession.sparkContext.broadcast((TextEncoder(tokenizer_json), SentenceEnds(tokenizer_json)))
+    known = share(documents.sparkSession, TextEncoder(tokenizer_json), SentenceEnds(tokenizer_json))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sentences = shared.value
+        encoder, sentences = shared(TextEncoder, known.value[0]), shared(SentenceEnds, known.value[1])
         first = TaskContext.get().partitionId() << _SEQUENCE_BITS
         block: list[tuple[int | None, np.ndarray]] = []
         size = 0

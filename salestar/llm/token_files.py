@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salestar.llm.packing import with_checksum
-from salestar.llm.tokenizing import TextEncoder, read_tokenizer
+from salestar.llm.tokenizing import TextEncoder, read_tokenizer, share, shared
 from salestar.session import scratch_path
 
 ROW_GROUP_BYTES = 32 << 20
@@ -42,10 +42,10 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_json: str) -> N
     NULL or empty text is that id alone. Other columns are not written.
     """
 
-    shared = documents.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_json))
+    known = share(documents.sparkSession, TextEncoder(tokenizer_json))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = shared.value, TaskContext.get().partitionId(), 0
+        encoder, part, start = shared(TextEncoder, known.value[0]), TaskContext.get().partitionId(), 0
         for batch in batches:
             for begin in range(0, len(batch), 500):
                 rows = batch.slice(begin, 500)

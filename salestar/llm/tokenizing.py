@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import os
 import re
+from typing import TypeVar
 
 import numpy as np
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+T = TypeVar("T")
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 _SPACES = "\u0120\u010a"  # how the vocabulary writes a space and a line break
@@ -26,13 +31,13 @@ class TextEncoder:
     Its pre-tokenizer never joins white space to the word before it, so a text
     without runs of white space can be cut before each space and line break and
     encoded word by word with the same ids. Other texts are encoded in one piece. The memory
-    holds ``max_words`` words and then starts afresh; that never changes a result. As a broadcast variable, an encoder keeps its
-    memory from one task of a Python worker to the next.
+    holds ``max_words`` words and then starts afresh; that never changes a result.
     """
 
     def __init__(self, tokenizer_json: str, max_words: int = 1_000_000) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.max_words = max_words
+        self.openers: dict[str, bytes] = {"": b""}
         self.words: dict[str, bytes] = {"": self._encode(" ").tobytes()}
         vocabulary = self.tokenizer.get_vocab()
         self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -59,7 +64,25 @@ class TextEncoder:
         missing = set(rest).difference(self.words)
         if missing:
             if len(self.words) + len(missing) > self.max_words:
-                self.words = {"": self.words[""]}
+                self.words, self.openers = {"": self.words[""]}, {"": b""}
                 missing = set(rest) - {""}
             self._learn(list(missing))
-        return b"".join([self._encode(first).tobytes() if first else b"", *map(self.words.__getitem__, rest), end])
+        if first not in self.openers:
+            self.openers[first] = self._encode(first).tobytes()
+        return b"".join([self.openers[first], *map(self.words.__getitem__, rest), end])
+
+
+def share(spark: SparkSession, *tools: object) -> Broadcast:
+    """Broadcast what the tools know. ``shared`` rebuilds them inside a task.
+
+    A Python worker loads a broadcast value once, so what a tool learns in one
+    task, such as an encoder's words, is there for the worker's next task.
+    """
+    return spark.sparkContext.broadcast([vars(tool) for tool in tools])
+
+
+def shared(kind: type[T], known: dict) -> T:
+    """A tool of the given kind that reads and extends ``known``."""
+    tool = object.__new__(kind)
+    tool.__dict__ = known
+    return tool
