@@ -38,14 +38,15 @@ def learn_profiles(
 ) -> dict[str, list[str]]:
     """Most frequent n-grams of each language in ``labelled`` (doc_id, text, lang), most frequent first.
 
-    At most ``documents_per_language`` documents of a language are read, chosen
-    by a hash of doc_id, so the cost of learning is bounded. Rows without a
-    language or text are ignored; no rows give no profiles.
+    About ``documents_per_language`` documents of a language are read, chosen
+    by a hash of doc_id and text (all of them if there are fewer), so the cost of
+    learning is bounded. Rows without a language or text are ignored; no rows
+    give no profiles.
     """
     rows = labelled.select("doc_id", "lang", "text").filter("lang is not null and text is not null")
-    place = F.expr("row_number() over (partition by lang order by xxhash64(doc_id), doc_id)")
-    chosen = rows.select("doc_id", "lang").withColumn("place", place).filter(F.col("place") <= documents_per_language)
-    chosen = chosen.select("doc_id", "lang").distinct()
+    rates = rows.groupBy("lang").agg((F.lit(documents_per_language) / F.count("*")).alias("rate"))
+    drawn = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / F.lit(float(1 << 53))
+    chosen = rows.withColumn("drawn", drawn).join(rates, "lang").filter("drawn < rate").select("lang", "text")
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, Counter] = {}
@@ -59,9 +60,7 @@ def learn_profiles(
             yield pd.DataFrame({"lang": lang, "ngram": [g for g, _ in own], "n": [c for _, c in own]})
 
     ngrams = (
-        rows.join(chosen, ["doc_id", "lang"])
-        .select("lang", "text")
-        .mapInPandas(counted, "lang string, ngram string, n bigint")
+        chosen.mapInPandas(counted, "lang string, ngram string, n bigint")
         .groupBy("lang", "ngram")
         .agg(F.sum("n").alias("n"))
     )
