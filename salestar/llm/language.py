@@ -44,9 +44,10 @@ def learn_profiles(
     give no profiles.
     """
     rows = labelled.select("doc_id", "lang", "text").filter("lang is not null and text is not null")
+    # One row a language, as few as the profiles that come back to the driver.
     rates = rows.groupBy("lang").agg((F.lit(documents_per_language) / F.count("*")).alias("rate"))
     drawn = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / F.lit(float(1 << 53))
-    chosen = rows.withColumn("drawn", drawn).join(rates, "lang").filter("drawn < rate").select("lang", "text")
+    chosen = rows.withColumn("drawn", drawn).join(F.broadcast(rates), "lang").filter("drawn < rate").select("lang", "text")
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, Counter] = {}
