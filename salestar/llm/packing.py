@@ -47,7 +47,7 @@ def choose_cuts(places: list[int], costs: list[int], capacity: int) -> list[int]
     ``places`` are the ascending positions at which a sequence may end, no two
     neighbours (nor 0 and the first) over ``capacity`` apart; ``costs`` says
     what an end there costs. A sequence of length n adds ``capacity - n``, or
-    nothing if n is a power of two.
+    nothing if n is a power of two and at least a quarter of ``capacity``.
 
     The least total of a prefix that ends at place p is the least of
     ``total(q) - padding saved`` over all q within reach; since the padding is
@@ -57,7 +57,7 @@ def choose_cuts(places: list[int], costs: list[int], capacity: int) -> list[int]
     at, total, came = [0, *places], [0], [-1]
     index = {0: 0}
     queue = deque([0])
-    powers = [1 << k for k in range(capacity.bit_length() - 1, max(0, capacity.bit_length() - 4), -1) if 1 << k < capacity]
+    powers = [1 << k for k in range(capacity.bit_length()) if capacity <= 4 << k and 1 << k < capacity]
     for j, (place, cost) in enumerate(zip(places, costs), 1):
         while place - at[queue[0]] > capacity:
             queue.popleft()
@@ -93,15 +93,18 @@ class SentenceEnds:
             self.opens[i] = token[0] in "ĠĊ"  # how the vocabulary writes a space and a line break
 
     def find(self, ids: np.ndarray) -> np.ndarray:
-        """Positions after which a new sentence starts, with extra ones in long stretches."""
+        """Positions after which a new sentence starts."""
         known = np.minimum(ids, len(self.stops) - 1)
-        ends = np.flatnonzero(self.stops[known[:-1]] & self.opens[known[1:]]) + 1
-        edges = np.concatenate([[0], ends, [len(ids)]])
-        gaps = np.diff(edges)
-        if (gaps > LONGEST_STRETCH).any():
-            extra = [np.arange(a + LONGEST_STRETCH, a + g, LONGEST_STRETCH) for a, g in zip(edges[:-1], gaps) if g > LONGEST_STRETCH]
-            ends = np.unique(np.concatenate([ends, *extra]))
-        return ends
+        return np.flatnonzero(self.stops[known[:-1]] & self.opens[known[1:]]) + 1
+
+
+def with_extra_places(places: np.ndarray, longest: int = LONGEST_STRETCH) -> np.ndarray:
+    """Ascending places with more between those (and 0) that are over ``longest`` apart."""
+    edges = np.concatenate([[0], places])
+    gaps = np.diff(edges)
+    wide = np.flatnonzero(gaps > longest)
+    extra = [np.arange(edges[i] + longest, edges[i + 1], longest) for i in wide]
+    return np.union1d(places, np.concatenate(extra)) if extra else places
 
 
 def pack_documents(documents: DataFrame, tokenizer_json: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -147,22 +150,21 @@ def _pack_block(
     """The pieces of a block of documents, and how many sequences they fill."""
     lengths = np.array([len(ids) for _, ids in block])
     ends = np.cumsum(lengths)
-    inner = [sentences.find(ids) + (end - len(ids)) for (_, ids), end in zip(block, ends)]
-    places = np.concatenate([*inner, ends])
-    costs = np.repeat([SENTENCE_CUT_COST, 0], [len(places) - len(ends), len(ends)])
-    order = np.argsort(places, kind="stable")
-    places, costs = places[order], costs[order]
+    all_ids = np.concatenate([ids for _, ids in block])
+    places = with_extra_places(np.union1d(sentences.find(all_ids), ends))
+    costs = np.full(ends[-1] + 1, SENTENCE_CUT_COST)
+    costs[ends] = 0
+    costs = costs[places]
     cuts = np.array(choose_cuts(places.tolist(), costs.tolist(), capacity))
     stops = np.union1d(cuts, ends)
     starts = np.concatenate([[0], stops[:-1]])
     document = np.searchsorted(ends, starts, side="right")
     sequence = np.searchsorted(cuts, starts, side="right")
-    all_ids = np.concatenate([ids for _, ids in block]).astype(np.int32)
     columns = [
         pa.array([block[d][0] for d in document], pa.int64()),
         starts - (ends - lengths)[document],
         stops - starts,
-        pa.ListArray.from_arrays(np.append(starts, stops[-1]).astype(np.int32), all_ids),
+        pa.ListArray.from_arrays(np.append(starts, stops[-1]).astype(np.int32), all_ids.astype(np.int32)),
         lengths[document],
         first + sequence,
         starts - np.concatenate([[0], cuts])[sequence],
