@@ -26,6 +26,11 @@ NULL_TOKENS = ["nan", "NaN", "N/A", "n/a", "NA", "#N/A", "NULL", "null", "None"]
 # A plain decimal number: optional minus, digits, optional point and digits.
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 
+INTEGRAL_DECIMAL = r"^-?[0-9]+(\.0+)?$"
+
+# A plain decimal number up to its 18th decimal.
+LEADING_DECIMAL = r"^(-?[0-9]+(\.[0-9]{1,18})?)"
+
 # Accepted date spellings; the time of day is dropped.
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -57,22 +62,28 @@ def clean_text(col: Column) -> Column:
 
 def parse_row_id(cleaned: Column) -> Column:
     """A plain decimal number with an integral value as bigint (``123.0`` is 123), else NULL."""
-    num = cleaned.try_cast("decimal(38,18)")
-    integral = num == F.floor(num)
-    return F.when(cleaned.rlike(PLAIN_DECIMAL) & integral, num.try_cast("bigint"))
+    return F.when(cleaned.rlike(INTEGRAL_DECIMAL), F.substring_index(cleaned, ".", 1).try_cast("bigint"))
 
 
-# Largest magnitude the warehouse money type decimal(14,2) can hold is below this.
+# The warehouse money type decimal(14,2) holds amounts below this.
 MONEY_LIMIT = 10**12
+_SMALLEST = "-0.000000000000000001"
+_LARGEST = "-10000000000000000000"
 
 
 def parse_sales(cleaned: Column) -> Column:
     """Sales as an unrounded wide decimal; anything but a plain decimal number is NULL.
 
-    Values of 10^12 or more in magnitude cannot be stored as money and are NULL too.
+    The text decides the sign, so an amount below zero stays below zero however
+    small or large it is. Decimals after the 18th are cut off, which never
+    changes how an amount rounds to cents. An amount that rounds to more than
+    the money type can hold is NULL, like a missing one.
     """
-    value = cleaned.try_cast("decimal(38,18)")
-    return F.when(cleaned.rlike(PLAIN_DECIMAL) & (F.abs(value) < F.lit(MONEY_LIMIT)), value)
+    value = F.regexp_extract(cleaned, LEADING_DECIMAL, 1).try_cast("decimal(38,18)")
+    below_zero = cleaned.startswith("-") & cleaned.rlike("[1-9]")
+    negative = F.coalesce(F.least(value, F.lit(_SMALLEST).cast("decimal(38,18)")), F.lit(_LARGEST).cast("decimal(38,18)"))
+    fits = F.round(value, 2) < F.lit(MONEY_LIMIT)
+    return F.when(cleaned.rlike(PLAIN_DECIMAL), F.when(below_zero, negative).when(fits, value))
 
 
 def parse_date(cleaned: Column) -> Column:

@@ -267,6 +267,7 @@ def _sql_date(t: str) -> str:
 
 
 _DEC = r"'-?[0-9]+(\.[0-9]+)?'"
+_AMOUNT = r"TRY_CAST(regexp_extract(sales, '^-?[0-9]+(\.[0-9]{1,18})?') AS DECIMAL(38,18))"
 
 # CTEs: t = cleaned text, p = parsed lines, g = lines numbered within their
 # row_id group in source order, f = first lines, clean = surviving lines.
@@ -275,15 +276,14 @@ PARSED_LINES_SQL = (
     + ", ".join(f"{_sql_clean(c)} AS {c}" for c in ORDER_LINE_FIELDS)
     + " FROM order_lines_raw), "
     "p AS (SELECT src_file, src_line, ingested_at, raw_row_id, "
-    f"CASE WHEN regexp_full_match(row_id, {_DEC}) "
-    "AND TRY_CAST(row_id AS DECIMAL(38,18)) = floor(TRY_CAST(row_id AS DECIMAL(38,18))) "
-    "THEN TRY_CAST(TRY_CAST(row_id AS DECIMAL(38,18)) AS BIGINT) END AS row_id, "
+    r"CASE WHEN regexp_full_match(row_id, '-?[0-9]+(\.0+)?') THEN TRY_CAST(split_part(row_id, '.', 1) AS BIGINT) END AS row_id, "
     + ", ".join(
         _sql_date(c) + f" AS {c}"
         if c in DATE_FIELDS
         else (
-            f"CASE WHEN regexp_full_match(sales, {_DEC}) AND abs(TRY_CAST(sales AS DECIMAL(38,18))) < 1000000000000 "
-            "THEN TRY_CAST(sales AS DECIMAL(38,18)) END AS sales"
+            f"CASE WHEN NOT regexp_full_match(sales, {_DEC}) THEN NULL "
+            f"WHEN sales LIKE '-%' AND regexp_matches(sales, '[1-9]') THEN coalesce(least({_AMOUNT}, -0.000000000000000001), "
+            f"CAST(-10000000000000000000 AS DECIMAL(38,18))) WHEN round({_AMOUNT}, 2) < 1000000000000 THEN {_AMOUNT} END AS sales"
             if c == "sales"
             else c
         )

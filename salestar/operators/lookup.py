@@ -1,45 +1,30 @@
-"""Key lookups of a small batch against a large, growing history.
+"""Key lookups of a batch against a large, growing history.
 
 Streams and incremental loads ask, per batch, "which of these keys were met
-before?". A plain anti-join of the batch against the history shuffles the
-whole history every batch. Instead the batch's distinct keys -- counted
-first, and broadcast only when the count is within ``broadcast_limit`` --
-filter the history in a semi-join: the history is scanned (one pruned
-column) but never shuffled, and the result is at most batch-sized. Batches
-above the bound fall back to an ordinary shuffled semi-join.
+before?". The batch's distinct keys filter the history first; adaptive
+execution broadcasts them when they turn out small, so that the history is
+scanned but not shuffled. The result has at most as many rows as the batch has
+keys and is then taken from the batch.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
-BROADCAST_KEYS_LIMIT = 5_000_000
 
+def _on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
+    return reduce(Column.__and__, [left[c].eqNullSafe(right[c]) for c in cols])
 
-def _on(left: DataFrame, right: DataFrame, cols: list[str]):
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
+def keys_seen_before(history: DataFrame, batch_keys: DataFrame, cols: list[str]) -> DataFrame:
+    """Distinct ``cols`` of ``batch_keys`` that occur in ``history``; NULL matches NULL."""
+    probe, known = batch_keys.select(*cols).distinct(), history.select(*cols)
+    return known.join(probe, _on(known, probe, cols), "left_semi").distinct()
 
-def keys_seen_before(
-    history: DataFrame, batch_keys: DataFrame, cols: list[str], broadcast_limit: int = BROADCAST_KEYS_LIMIT
-) -> tuple[DataFrame, bool]:
-    """(distinct ``cols`` of ``batch_keys`` that occur in ``history``, whether they fit a broadcast).
 
-    NULL matches NULL. The result has at most as many rows as the batch has keys.
-    """
-    probe = batch_keys.select(*cols).distinct()
-    small = probe.count() <= broadcast_limit
-    hist = history.select(*cols)
-    hits = hist.join(F.broadcast(probe) if small else probe, _on(hist, probe, cols), "left_semi")
-    return hits.distinct(), small
-
-
-def new_keys_only(
-    batch: DataFrame, history: DataFrame, cols: list[str], broadcast_limit: int = BROADCAST_KEYS_LIMIT
-) -> DataFrame:
-    """Rows of ``batch`` whose ``cols`` never occur in ``history`` (NULL matches NULL)."""
-    seen, small = keys_seen_before(history, batch, cols, broadcast_limit)
-    return batch.join(F.broadcast(seen) if small else seen, _on(batch, seen, cols), "left_anti")
+def new_keys_only(batch: DataFrame, history: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows of ``batch`` whose ``cols`` never occur in ``history``; NULL matches NULL."""
+    seen = keys_seen_before(history, batch, cols)
+    return batch.join(seen, _on(batch, seen, cols), "left_anti")

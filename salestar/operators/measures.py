@@ -137,37 +137,32 @@ def _label(gid: Column, names: list[str]) -> Column:
 
 
 def executive_overview(star: Star, slicers: Slicers | None = None) -> DataFrame:
-    """Headline measures overall and by order month, region and segment."""
-    fact = slice_star(star, slicers)
-    joined = fact.join(star.dim_location.select("location_key", "region"), "location_key").join(
-        star.dim_customer.select("customer_key", "segment"), "customer_key"
-    )
-    joined = joined.withColumn(
-        "month", F.format_string("%04d-%02d", (F.col("order_date_key") / 10000).cast("int"),
-                                 ((F.col("order_date_key") / 100).cast("int") % 100))
-    )
-    out = fact.sparkSession.sql(
-        """
-        SELECT grouping_id(month, region, segment) AS gid, month, region, segment,
-               CAST(sum(sales) AS DECIMAL(24,2)) AS total_sales,
-               count(DISTINCT order_id) AS orders,
-               count(DISTINCT customer_key) AS active_customers
-        FROM {joined}
-        GROUP BY GROUPING SETS ((), (month), (region), (segment))
-        """,
-        joined=joined,
-    )
-    gid = F.col("gid")
-    return out.select(
-        F.when(gid == 7, F.lit("all")).otherwise(_label(gid, ["month", "region", "segment"])).alias("grouping"),
-        F.coalesce(
-            F.when(gid == 3, F.col("month")), F.when(gid == 5, F.col("region")), F.when(gid == 6, F.col("segment"))
-        ).alias("group_value"),
-        "total_sales",
-        "orders",
-        "active_customers",
-        ratio(F.col("total_sales"), F.col("orders")).alias("average_order_value"),
+    """Headline measures overall and by order month, region and segment; an empty slice has the overall row only.
+
+    Lines are first summed to one row for each order, customer, day and place,
+    which is what the distinct counts then work on.
+    """
+    sliced = slice_star(star, slicers).groupBy("order_id", "customer_key", "order_date_key", "location_key")
+    orders = sliced.agg(F.sum("sales").alias("sales"))
+    month = F.format_string("%04d-%02d", (F.col("order_date_key") / 10000).cast("int"), (F.col("order_date_key") / 100).cast("int") % 100)
+    joined = (
+        orders.join(star.dim_location.select("location_key", "region"), "location_key")
+        .join(star.dim_customer.select("customer_key", "segment"), "customer_key")
+        .withColumn("month", month)
     )
+    headline = [
+        F.sum("sales").cast("decimal(24,2)").alias("total_sales"),
+        F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("customer_key").alias("active_customers"),
+    ]
+    groups = [F.col("month"), F.col("region"), F.col("segment")]
+    by_group = joined.groupingSets([[g] for g in groups], *groups).agg(F.grouping_id().alias("gid"), *headline)
+    label = _label(F.col("gid"), ["month", "region", "segment"])
+    value = F.when(F.col("gid") == 3, F.col("month")).when(F.col("gid") == 5, F.col("region")).otherwise(F.col("segment"))
+    measures = ["total_sales", "orders", "active_customers"]
+    overall = orders.agg(*headline).select(F.lit("all").alias("grouping"), F.lit(None).cast("string").alias("group_value"), *measures)
+    pages = overall.union(by_group.select(label.alias("grouping"), value.alias("group_value"), *measures))
+    return pages.withColumn("average_order_value", ratio(F.col("total_sales"), F.col("orders")))
 
 
 def product_overview(star: Star, slicers: Slicers | None = None) -> DataFrame:
@@ -221,7 +216,7 @@ def customer_region_overview(star: Star, slicers: Slicers | None = None) -> Data
 
 
 def executive_summary(star: Star) -> DataFrame:
-    """One row: headline measures plus the best region and best category by sales."""
+    """One row, also for an empty fact: headline measures plus the best region and best category by sales."""
     fact = star.fact_sales
     head = fact.agg(
         F.sum("sales").cast("decimal(24,2)").alias("total_sales"),
@@ -249,8 +244,8 @@ def executive_summary(star: Star) -> DataFrame:
         .select(F.col("category").alias("best_category"))
     )
     return (
-        head.crossJoin(best_region)
-        .crossJoin(best_category)
+        head.join(best_region, F.lit(True), "left")
+        .join(best_category, F.lit(True), "left")
         .select(
             "total_sales",
             "orders",

@@ -99,6 +99,17 @@ def _monthly(star: Star, extra: list[Column] | None = None) -> DataFrame:
     ).agg(_total_sales(), *(extra or []))
 
 
+def percent(part: Column, whole: Column) -> Column:
+    """100 * part / whole for money amounts, rounded half away from zero to 2 places; NULL when whole is 0.
+
+    Whole cents are divided as integers, so nothing is rounded twice. ``whole`` is not negative.
+    """
+    cents = F.abs(part * 100).cast("decimal(30,0)")
+    base = F.nullif((whole * 100).cast("decimal(30,0)"), F.lit(0).cast("decimal(30,0)"))
+    hundredths = F.call_function("div", cents * 20000 + base, base * 2)
+    return F.when(part < 0, -hundredths).otherwise(hundredths) / F.lit(100.0)
+
+
 def monthly_sales(star: Star) -> DataFrame:
     """Monthly sales, orders and buyers with unrounded growth over the previous month that has facts."""
     m = _monthly(star, [_orders(), _customers()])
@@ -125,15 +136,7 @@ def monthly_growth(star: Star) -> DataFrame:
             (F.col("ym") % 100).cast("int").alias("month"),
             "sales",
             "previous_month_sales",
-            F.round(
-                F.try_divide(
-                    (F.col("sales") - F.col("previous_month_sales")) * 100,
-                    F.col("previous_month_sales"),
-                ),
-                2,
-            )
-            .cast("double")
-            .alias("mom_growth_pct"),
+            percent(F.col("sales") - F.col("previous_month_sales"), F.col("previous_month_sales")).alias("mom_growth_pct"),
         )
         .orderBy("year", "month")
     )
@@ -214,9 +217,7 @@ def customer_contribution(star: Star) -> DataFrame:
             "customer_id",
             "customer_name",
             "total_sales",
-            F.round(F.try_divide(F.col("total_sales") * 100, F.col("grand_total")), 2)
-            .cast("double")
-            .alias("sales_contribution_pct"),
+            percent(F.col("total_sales"), F.col("grand_total")).alias("sales_contribution_pct"),
         )
         .orderBy(F.desc("total_sales"), "customer_id")
     )

@@ -37,9 +37,6 @@ from salestar.session import checkpoint_dir, materialize, path_exists, scratch_p
 from salestar.sources.star_io import STAR_SCHEMAS
 from salestar.sources.tables import SOURCE_ORDER, read_order_lines_raw
 
-# A run's file list is broadcast only up to this many files.
-MAX_BROADCAST_FILES = 200_000
-
 _ORDER_FIELDS = [
     T.StructField("ingested_at", T.TimestampNTZType()),
     T.StructField("src_file", T.StringType()),
@@ -113,8 +110,8 @@ def apply_next_files(raw: DataFrame, state_dir: str, max_files: int | None = Non
     lo, hi = batch_files.agg(F.min("ingested_at"), F.max("ingested_at")).first()
     window = raw.where(F.col("ingested_at").between(F.lit(lo), F.lit(hi)))
     run_files = batch_files.select("src_file")
-    lines = window.join(F.broadcast(run_files) if n <= MAX_BROADCAST_FILES else run_files, "src_file", "left_semi")
-    firsts = first_lines(parse_order_lines(lines))
+    lines = window.join(run_files, "src_file", "left_semi")
+    firsts = materialize(first_lines(parse_order_lines(lines)), "incremental-first-lines")
     seen = read_state(spark, state_dir, "seen", runs)
     new_groups = materialize(
         new_keys_only(firsts.where(F.col("row_id").isNotNull()), seen, ["row_id"]), "incremental-new-groups"

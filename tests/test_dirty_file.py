@@ -5,12 +5,15 @@ All rows are made up for this test. Source order is line order.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import raw_lines_from_csv
+from salestar.functions.cleaning import parse_row_id
 from salestar.operators import cleaning, measures, reports
 from salestar.plans.order_reports import quality_report_of
 from salestar.plans.star import build_star_from_raw
@@ -142,12 +145,43 @@ def test_named_measures(build):
     assert monthly == {"2017-01": 200.0, "2017-03": 300.0, "2017-04": 0.0, "2017-05": 25.0}
 
 
-def test_oversized_sales_are_missing(spark):
-    # A made-up line whose sales cannot be stored as money.
-    text = DIRTY.strip("\n").split("\n")[0] + "\n" + (
-        "20,O-20,01/01/2017,01/04/2017,Standard,C-2,Ada,Consumer,US,Austin,Texas,73301,Central,P-2,Furniture,"
-        "Tables,Desk,1000000000000.00"
-    )
-    parsed = cleaning.parse_order_lines(raw_lines_from_csv(spark, text)).first()
-    assert parsed["sales"] is None
-    assert cleaning.clean_order_lines(raw_lines_from_csv(spark, text)).count() == 0
+AMOUNTS = {
+    # Made-up amounts at the edges of the money type: text -> (clean sales, reason and field if set aside).
+    "999999999999.994": ("999999999999.99", None),
+    "999999999999.995": (None, ("missing_required", "sales")),
+    "1000000000000": (None, ("missing_required", "sales")),
+    "-2000000000000": (None, ("negative_sales", None)),
+    "-" + "9" * 40: (None, ("negative_sales", None)),
+    "-0.0000000000000000001": (None, ("negative_sales", None)),
+    "-0.000": ("0.00", None),
+    "0.0049999999999999999999": ("0.00", None),
+    "0.005": ("0.01", None),
+}
+
+
+def test_amounts_at_the_edges(spark):
+    header, first = DIRTY.strip("\n").split("\n")[:2]
+    lines = [first.replace("1,O-1", f"{i},O-1", 1).replace("100.00", amount) for i, amount in enumerate(AMOUNTS)]
+    raw = raw_lines_from_csv(spark, "\n".join([header, *lines]))
+    clean = {r["row_id"]: str(r["sales"]) for r in cleaning.clean_order_lines(raw).collect()}
+    aside = {int(r["raw_row_id"]): (r["reason"], r["missing_field"]) for r in cleaning.quarantine_order_lines(cleaning.parse_order_lines(raw)).collect()}
+    assert [(clean.get(i), aside.get(i)) for i in range(len(AMOUNTS))] == list(AMOUNTS.values())
+
+
+def test_row_ids_are_whole_numbers(spark):
+    texts = ["123.0", "1.0000000000000000001", "-7", "12a", "99999999999999999999", "0012"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in rows.select(parse_row_id(F.col("t"))).collect()]
+    assert got == [123, None, -7, None, None, 12]
+
+
+def test_percentages_round_once(spark):
+    rows = spark.createDataFrame([(Decimal(p), Decimal(w)) for p, w in [("49999.99", "1000000000.00"), ("-0.05", "1000.00"), ("1.00", "0.00")]], "p decimal(24,2), w decimal(24,2)")
+    assert [r[0] for r in rows.select(reports.percent(F.col("p"), F.col("w"))).collect()] == [0.0, -0.01, None]
+
+
+def test_pages_of_an_empty_slice(build):
+    nothing = measures.Slicers(regions=("Nowhere",))
+    assert [tuple(r) for r in measures.executive_overview(build.star, nothing).collect()] == [("all", None, None, 0, 0, None)]
+    empty = dataclasses.replace(build.star, fact_sales=build.star.fact_sales.limit(0))
+    assert tuple(measures.executive_summary(empty).first()) == (None, 0, 0, None, None, None)

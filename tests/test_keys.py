@@ -1,16 +1,13 @@
-"""Dense keys are exactly 1..n in the given order, on both the single-task and the range path."""
+"""Dense keys are exactly 1..n in the given order."""
 
 from __future__ import annotations
 
 import random
 
-import pytest
-
 from salestar.operators.keys import assign_dense_keys
 
 
-@pytest.mark.parametrize("limit", [0, 10_000_000])
-def test_dense_keys_follow_order(spark, limit):
+def test_dense_keys_follow_order(spark):
     rng = random.Random(3)
     stamps = rng.sample(range(1_000_000), 5000)
     rows = [(s // 1000, f"file-{s % 7}", s, f"v{s}") for s in stamps]
