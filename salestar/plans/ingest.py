@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salestar.plans.star import build_star_from_raw
 from salestar.session import scratch_path
-from salestar.sources.csv_drops import as_raw_order_lines, csv_records, header_report, ingest_drops
+from salestar.sources.csv_drops import as_raw_order_lines, header_report, ingest_drops
 from salestar.sources.star_io import write_star
 from salestar.sources.tables import ORDER_LINE_FIELDS, read_csv_drops
 
 
 def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file and header position: the header, its normalised name and the file's status."""
-    return header_report(csv_records(read_csv_drops(spark, tables_dir)))
+    return header_report(read_csv_drops(spark, tables_dir))
 
 
 def csv_drop_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 
 from salestar.plans.ingest import run_csv_drop_star
 from salestar.session import scratch_path
-from salestar.sources.csv_drops import csv_records, header_report, ingest_drops
+from salestar.sources.csv_drops import header_report, ingest_drops
 from salestar.sources.tables import CSV_DROPS_SCHEMA, ORDER_LINE_FIELDS
 
 HEADER = (
@@ -45,7 +45,7 @@ def drops(spark):
 
 
 def test_header_report(drops):
-    report = header_report(csv_records(drops))
+    report = header_report(drops)
     status = {r["file_name"]: (r["file_status"], r["missing"]) for r in report.collect()}
     assert status["landing/a.csv"] == ("accepted", None)
     assert status["landing/d.csv"] == ("accepted", None)
@@ -83,3 +83,23 @@ def test_drop_files_to_fact(spark, drops):
     assert rows[1]["customer_key"] == rows[2]["customer_key"] == 1
     assert rows[4]["customer_key"] == 2
     assert [rows[i]["product_key"] for i in (1, 2, 4)] == [1, 2, 1]
+
+
+def test_unusual_fields(spark):
+    cells = {
+        "customer_name": ("lone\rreturn", "lone\rreturn"),
+        "product_name": ('"' + 'long ""quoted"", ' * 15_000 + '"', 'long "quoted", ' * 15_000),
+        "city": ('5" pipe "x', '5" pipe "x'),
+        "state": ('"a\r\nb"', "a\r\nb"),
+        "segment": ('"x"y', "xy"),
+        "region": ('""', None),
+    }
+    record = ",".join(cells.get(name, ("v", "v"))[0] for name in ORDER_LINE_FIELDS)
+    content = ",".join(ORDER_LINE_FIELDS) + f"\n{record}\r\n\n{record}"
+    drops = spark.createDataFrame([("a.csv", None, content), ("b.csv", None, None)], CSV_DROPS_SCHEMA)
+    lines, rejected = ingest_drops(drops)
+    assert [r["record_no"] for r in lines.collect()] == [1, 2]
+    for row in lines.collect():
+        assert {name: row[name] for name in cells} == {name: value for name, (_, value) in cells.items()}
+    assert [r["file_name"] for r in rejected.collect()] == ["b.csv"]
+    assert "Python" not in lines._jdf.queryExecution().toString()
