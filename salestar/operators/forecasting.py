@@ -12,11 +12,15 @@ split, so a test row sees the actuals of earlier test days.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salestar.functions.calendar import key_to_date
 from salestar.operators.modeling import STAR_SQL
@@ -149,6 +153,46 @@ def backtest(split: DataFrame, label: str = "sales", keys: tuple[str, ...] = (),
     )
 
 
+AHEAD_SCHEMA = T.StructType(
+    [T.StructField("order_date", T.DateType()), T.StructField("days_ahead", T.IntegerType())]
+    + [T.StructField(name, T.DoubleType()) for name in [*FEATURES[4:], "predicted_sales"]]
+)
+
+
+def forecast_ahead(fact: DataFrame, days: int = 30, **params) -> DataFrame:
+    """Predicted total sales of the ``days`` after the last order date, with the lags and means they rest on.
+
+    The model learns from all feature rows. Each day's prediction joins the
+    series before the next day is predicted. Beyond the fact itself, only the last
+    28 daily totals are needed. Fewer than 36 days of sales raise ``ValueError``.
+    """
+    spark = fact.sparkSession
+    features = chronological_split(forecast_features(fact)).drop("is_test").checkpoint(eager=True)
+    model = fit_forecaster(features, "sales", **params)
+    last = features.agg(F.max(F.struct("order_date", "trend"))).first()[0]
+    recent = daily_sales_series(fact).orderBy(F.desc("order_date")).limit(WARM_UP_DAYS).collect()
+    series = [r["sales"] for r in reversed(recent)]
+    # The trees are asked one row at a time, without a Spark job for each day.
+    trees = model.stages[-1]
+    rows = []
+    for ahead in range(1, days + 1):
+        day = last["order_date"] + timedelta(days=ahead)
+        row = {
+            "order_date": day,
+            "days_ahead": ahead,
+            "day_of_week": day.weekday(),
+            "month": day.month,
+            "quarter": (day.month + 2) // 3,
+            "trend": last["trend"] + ahead,
+            **{f"lag_{n}": series[-n] for n in LAGS},
+            **{f"rolling_{n}": sum(series[-n:]) / n for n in ROLLING},
+        }
+        row["predicted_sales"] = trees.predict(Vectors.dense([float(row[name]) for name in FEATURES]))
+        series.append(row["predicted_sales"])
+        rows.append(row)
+    return spark.createDataFrame([tuple(r[name] for name in AHEAD_SCHEMA.names) for r in rows], AHEAD_SCHEMA)
+
+
 def forecast_metrics(result: DataFrame, label: str = "sales") -> DataFrame:
     """mae, rmse and test_rows over backtest rows."""
     err = F.col(label) - F.col(f"predicted_{label}")

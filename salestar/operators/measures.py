@@ -12,7 +12,7 @@ once per dataset, with ``grouping_id`` telling an "all" row from a NULL group.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
 
@@ -459,3 +459,91 @@ def measures(
         out = out.withColumn("sales_contribution", ratio(F.col("total_sales"), F.col("_outer_sales")))
     return out.select(*keys, *names)
 
+
+
+GROUPING = ("year", "month", "region", "segment", "category")
+
+
+def _match(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """``left`` with the other columns of ``right``, whose ``keys`` are unique; NULL matches NULL."""
+    renamed = right.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], F.lit(True))
+    return left.join(renamed, same, "left").drop(*[f"_{k}" for k in keys])
+
+
+def measures_by_grouping(
+    star: Star,
+    by: tuple[str, ...] = GROUPING,
+    first_month: int | None = None,
+    last_month: int | None = None,
+    slicers: Slicers | None = None,
+) -> DataFrame:
+    """All seven sales measures for each combination of ``by`` with facts in the period.
+
+    ``by`` may name order ``year``, ``quarter`` and ``month`` and any customer,
+    product or location attributes. The months, such as 202103, are inclusive
+    and default to all with facts; the date slicers are not used.
+
+    ``customers`` counts the customer dimension under the segments slicer alone,
+    ``previous_month_sales`` is what the row would hold if every fact were dated
+    one month later, and ``sales_contribution`` divides by the sales of all
+    products. Division by zero gives NULL.
+    """
+    slicers, keys = slicers or Slicers(), list(by)
+    key = F.col("order_date_key")
+    index = (F.floor(key / 10000) * 12 + F.floor(key / 100) % 100 - 1).cast("int")
+    first, last = star.fact_sales.agg(F.min(index), F.max(index)).first()
+    first = first if first_month is None else first_month // 100 * 12 + first_month % 100 - 1
+    last = last if last_month is None else last_month // 100 * 12 + last_month % 100 - 1
+    dates = {
+        "year": F.floor(F.col("_index") / 12).cast("int"),
+        "quarter": (F.floor(F.col("_index") % 12 / 3) + 1).cast("int"),
+        "month": (F.col("_index") % 12 + 1).cast("int"),
+    }
+
+    def sales(group: list[str], chosen: Slicers, months_later: int = 0) -> DataFrame:
+        fact = slice_star(star, chosen, use_dates=False).withColumn("_index", index + months_later)
+        fact = fact.filter(F.col("_index").between(F.lit(first), F.lit(last)))
+        fact = _with_attributes(star, fact, [k for k in group if k not in dates])
+        total = F.sum("sales").cast("decimal(24,2)").alias("total_sales")
+        return fact.withColumns({k: dates[k] for k in group if k in dates}).groupBy(*group).agg(total, F.count_distinct("order_id").alias("orders"))
+
+    personal = [k for k in keys if k in _ATTRIBUTES["dim_customer"][1]]
+    people = star.dim_customer
+    if slicers.segments is not None:
+        people = people.filter(F.col("segment").isin(list(slicers.segments)))
+    outer = [k for k in keys if k not in _PRODUCT_ATTRIBUTES]
+    rows = sales(keys, slicers)
+    rows = _match(rows, people.groupBy(*personal).agg(F.count("*").alias("customers")), personal)
+    rows = _match(rows, sales(keys, slicers, 1).select(*keys, F.col("total_sales").alias("previous_month_sales")), keys)
+    rows = _match(rows, sales(outer, replace(slicers, categories=None)).select(*outer, F.col("total_sales").alias("all_products")), outer)
+    growth = ratio(F.col("total_sales") - F.col("previous_month_sales"), F.col("previous_month_sales"))
+    return rows.select(
+        *keys,
+        "total_sales",
+        "orders",
+        F.coalesce("customers", F.lit(0)).alias("customers"),
+        ratio(F.col("total_sales"), F.col("orders")).alias("average_order_value"),
+        "previous_month_sales",
+        growth.alias("mom_sales_growth"),
+        ratio(F.col("total_sales"), F.col("all_products")).alias("sales_contribution"),
+    )
+
+
+MEASURES_BY_GROUPING_SQL = (
+    "WITH "
+    + STAR_SQL
+    + ", lines AS (SELECT order_date_key // 10000 * 12 + order_date_key // 100 % 100 - 1 AS i, region, segment, category, sales, order_id "
+    "FROM fact JOIN cust USING (customer_key) JOIN prod USING (product_key) JOIN loc USING (location_key)), "
+    "now AS (SELECT i, region, segment, category, sum(sales) AS s, count(DISTINCT order_id) AS orders FROM lines GROUP BY ALL), "
+    "whole AS (SELECT i, region, segment, sum(sales) AS s FROM lines GROUP BY ALL), "
+    "people AS (SELECT segment, count(*) AS n FROM cust GROUP BY 1) "
+    "SELECT CAST(a.i // 12 AS INTEGER) AS year, CAST(a.i % 12 + 1 AS INTEGER) AS month, a.region, a.segment, a.category, "
+    "CAST(a.s AS DECIMAL(24,2)) AS total_sales, a.orders, people.n AS customers, CAST(a.s AS DOUBLE) / a.orders AS average_order_value, "
+    "CAST(b.s AS DECIMAL(24,2)) AS previous_month_sales, CASE WHEN b.s <> 0 THEN CAST(a.s - b.s AS DOUBLE) / CAST(b.s AS DOUBLE) END AS mom_sales_growth, "
+    "CASE WHEN w.s <> 0 THEN CAST(a.s AS DOUBLE) / CAST(w.s AS DOUBLE) END AS sales_contribution FROM now a "
+    "LEFT JOIN now b ON b.i = a.i - 1 AND b.region IS NOT DISTINCT FROM a.region AND b.segment IS NOT DISTINCT FROM a.segment "
+    "AND b.category IS NOT DISTINCT FROM a.category "
+    "LEFT JOIN whole w ON w.i = a.i AND w.region IS NOT DISTINCT FROM a.region AND w.segment IS NOT DISTINCT FROM a.segment "
+    "LEFT JOIN people ON people.segment IS NOT DISTINCT FROM a.segment"
+)

@@ -223,6 +223,68 @@ def customer_contribution(star: Star) -> DataFrame:
     )
 
 
+def customer_rfm_scores(star: Star) -> DataFrame:
+    """Recency, frequency and value of each customer with facts, each with a score from 1 to 5.
+
+    A score counts the customers with a strictly worse value. Customers are
+    first counted per value, so the running count passes over different values
+    and not over customers.
+    """
+    per_customer = star.fact_sales.groupBy("customer_key").agg(
+        F.max("order_date_key").alias("last_key"), _orders(), _total_sales()
+    )
+    latest = star.fact_sales.agg(key_to_date(F.max("order_date_key")).alias("latest"))
+    rfm = per_customer.crossJoin(F.broadcast(latest)).select(
+        "customer_key",
+        F.datediff("latest", key_to_date(F.col("last_key"))).alias("recency_days"),
+        "orders",
+        "total_sales",
+    )
+    n = rfm.agg(F.count("*").alias("n"))
+    for value, score, worst_first in [
+        ("recency_days", "recency_score", F.desc("recency_days")),
+        ("orders", "frequency_score", F.asc("orders")),
+        ("total_sales", "value_score", F.asc("total_sales")),
+    ]:
+        before = Window.orderBy(worst_first).rowsBetween(Window.unboundedPreceding, -1)
+        worse = rfm.groupBy(value).agg(F.count("*").alias("same")).select(value, F.coalesce(F.sum("same").over(before), F.lit(0)).alias("worse"))
+        scores = worse.crossJoin(F.broadcast(n)).select(value, (F.expr("5 * worse div n") + 1).cast("int").alias(score))
+        rfm = rfm.join(scores, value)
+    columns = ["customer_id", "recency_days", "orders", "total_sales", "recency_score", "frequency_score", "value_score"]
+    return rfm.join(star.dim_customer, "customer_key").select(*columns)
+
+
+def product_affinity(star: Star) -> DataFrame:
+    """Pairs of products that share an order, with support, confidence and lift.
+
+    An order has few lines, so joining an order's products to themselves stays
+    near the size of the fact.
+    """
+    items = star.fact_sales.select("order_id", "product_key").distinct().join(star.dim_product.select("product_key", "product_id"), "product_key")
+    items = items.select("order_id", "product_id")
+    sizes = items.groupBy("product_id").agg(F.count("*").alias("orders"))
+    total = star.fact_sales.agg(F.count_distinct("order_id").alias("n"))
+    a, b = items.withColumnRenamed("product_id", "product_a"), items.withColumnRenamed("product_id", "product_b")
+    pairs = a.join(b, "order_id").filter("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
+    together = F.col("orders_together")
+    return (
+        pairs.join(sizes.select(F.col("product_id").alias("product_a"), F.col("orders").alias("orders_a")), "product_a")
+        .join(sizes.select(F.col("product_id").alias("product_b"), F.col("orders").alias("orders_b")), "product_b")
+        .crossJoin(F.broadcast(total))
+        .select(
+            "product_a",
+            "product_b",
+            "orders_together",
+            "orders_a",
+            "orders_b",
+            ratio(together, F.col("n")).alias("support"),
+            ratio(together, F.col("orders_a")).alias("confidence_a_b"),
+            ratio(together, F.col("orders_b")).alias("confidence_b_a"),
+            ratio(together * F.col("n"), F.col("orders_a") * F.col("orders_b")).alias("lift"),
+        )
+    )
+
+
 def ship_mode_sales(star: Star) -> DataFrame:
     """Orders, sales and mean line value per ship mode (case-sensitive)."""
     return (
@@ -426,3 +488,30 @@ CUSTOMER_COHORT_RETENTION_SQL = (
     "s.cohort_customers, CAST(a.customers AS DOUBLE) / CAST(s.cohort_customers AS DOUBLE) AS retention "
     "FROM act a JOIN sizes s USING (cohort)"
 )
+
+CUSTOMER_RFM_SCORES_SQL = (
+    _W
+    + ", r AS (SELECT c.customer_id, (SELECT max(strptime(CAST(order_date_key AS VARCHAR), '%Y%m%d')::DATE) FROM fact) - "
+    "max(strptime(CAST(order_date_key AS VARCHAR), '%Y%m%d')::DATE) AS d, "
+    + _ORD
+    + " AS orders, "
+    + _TS
+    + " AS total_sales FROM fact f JOIN cust c USING (customer_key) GROUP BY 1) "
+    "SELECT customer_id, CAST(d AS INTEGER) AS recency_days, orders, total_sales, "
+    + ", ".join(
+        f"CAST(1 + 5 * (rank() OVER (ORDER BY {key}) - 1) // count(*) OVER () AS INTEGER) AS {name}"
+        for key, name in [("d DESC", "recency_score"), ("orders", "frequency_score"), ("total_sales", "value_score")]
+    )
+    + " FROM r"
+)
+
+PRODUCT_AFFINITY_SQL = (
+    _W
+    + ", items AS (SELECT DISTINCT order_id, product_id FROM fact JOIN prod USING (product_key)), "
+    "sizes AS (SELECT product_id, count(*) AS n FROM items GROUP BY 1), total AS (SELECT count(DISTINCT order_id) AS n FROM fact), "
+    "pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS k FROM items a JOIN items b "
+    "ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2) "
+    "SELECT product_a, product_b, k AS orders_together, sa.n AS orders_a, sb.n AS orders_b, k / total.n AS support, "
+    "k / sa.n AS confidence_a_b, k / sb.n AS confidence_b_a, CAST(k * total.n AS DOUBLE) / (sa.n * sb.n) AS lift "
+    "FROM pairs JOIN sizes sa ON product_a = sa.product_id JOIN sizes sb ON product_b = sb.product_id CROSS JOIN total"
+)

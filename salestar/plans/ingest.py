@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salestar.plans.star import build_star_from_raw
-from salestar.session import scratch_path
+from salestar.session import output_path, store
 from salestar.sources.csv_drops import as_raw_order_lines, header_report, ingest_drops
 from salestar.sources.star_io import write_star
 from salestar.sources.tables import ORDER_LINE_FIELDS, read_csv_drops
@@ -17,8 +17,13 @@ def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_drop_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Data records of accepted files as the 18 raw order-line fields."""
-    lines, _rejected = ingest_drops(read_csv_drops(spark, tables_dir))
+    """Data records of accepted files as the 18 raw order-line fields.
+
+    Rejected files are written with their missing names to the output
+    ``rejected-files`` of the input folder.
+    """
+    lines, rejected = ingest_drops(read_csv_drops(spark, tables_dir))
+    store(rejected, output_path(spark, "rejected-files", tables_dir))
     return lines.select("file_name", "record_no", *ORDER_LINE_FIELDS)
 
 
@@ -38,5 +43,6 @@ def run_csv_drop_star(drops: DataFrame, out_dir: str) -> tuple[DataFrame, DataFr
 
 def csv_drop_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End-to-end run from landed CSV files to the written sales fact."""
-    fact, _rejected = run_csv_drop_star(read_csv_drops(spark, tables_dir), scratch_path(spark, "csv_star"))
+    fact, rejected = run_csv_drop_star(read_csv_drops(spark, tables_dir), output_path(spark, "csv-star", tables_dir))
+    store(rejected, output_path(spark, "rejected-files", tables_dir))
     return fact

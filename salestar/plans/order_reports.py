@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from salestar.operators import cleaning, forecasting, measures, modeling, reports
 from salestar.operators.modeling import STAR_SQL
 from salestar.plans.star import load_star
-from salestar.session import scratch_path
+from salestar.session import output_path, scratch_path, store
 from salestar.sources.tables import ORDER_LINE_FIELDS
 
 
@@ -25,9 +25,9 @@ def clean_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw lines set aside, with the first reason each was rejected."""
+    """Raw lines set aside, with the first reason each was rejected, as written to the quarantine table."""
     build = load_star(spark, tables_dir)
-    return cleaning.quarantine_order_lines(build.parsed, build.firsts)
+    return store(cleaning.quarantine_order_lines(build.parsed, build.firsts), output_path(spark, "quarantine", tables_dir))
 
 
 def conflicting_resends(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,6 +192,11 @@ def product_sales_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.product_sales_share(load_star(spark, tables_dir).star)
 
 
+def measures_by_grouping(spark: SparkSession, tables_dir: str, **choices) -> DataFrame:
+    """All sales measures by year, month, region, segment and category, or as chosen."""
+    return measures.measures_by_grouping(load_star(spark, tables_dir).star, **choices)
+
+
 def executive_overview(spark: SparkSession, tables_dir: str, slicers: measures.Slicers | None = None) -> DataFrame:
     return measures.executive_overview(load_star(spark, tables_dir).star, slicers)
 
@@ -255,16 +260,12 @@ def run_forecast_backtest(fact: DataFrame, out_dir: str | None = None, **params)
     return {"forecast": forecast, "metrics": metrics}
 
 
-_BACKTESTS: dict[int, dict[str, DataFrame]] = {}
-
-
 def _written_backtest(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The backtest of the star's fact, written once per star build and shared by the forecast jobs."""
     build = load_star(spark, tables_dir)
-    key = id(build)
-    if key not in _BACKTESTS:
-        _BACKTESTS[key] = run_forecast_backtest(build.star.fact_sales, scratch_path(spark, "forecast"))
-    return _BACKTESTS[key]
+    if build.backtest is None:
+        build.backtest = run_forecast_backtest(build.star.fact_sales, scratch_path(spark, "forecast"))
+    return build.backtest
 
 
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,6 +278,23 @@ def forecast_overview(spark: SparkSession, tables_dir: str, start_date=None, end
     forecast = _written_backtest(spark, tables_dir)["forecast"]
     return forecasting.forecast_overview(forecast, start_date, end_date)
 
+
+def sales_forecast_ahead(spark: SparkSession, tables_dir: str, days: int = 30, **params) -> DataFrame:
+    """Forecast of total daily sales for the days after the last order date, as written to its table."""
+    ahead = forecasting.forecast_ahead(load_star(spark, tables_dir).star.fact_sales, days, **params)
+    return store(ahead, output_path(spark, "sales-forecast-ahead", tables_dir))
+
+
+def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and value scores of every customer."""
+    return reports.customer_rfm_scores(load_star(spark, tables_dir).star)
+
+
+def product_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products bought together in the same orders."""
+    return reports.product_affinity(load_star(spark, tables_dir).star)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), used by the tests as an oracle.
 # ---------------------------------------------------------------------------

@@ -34,6 +34,7 @@ class StarBuild:
     firsts: DataFrame
     clean: DataFrame
     star: Star
+    backtest: dict[str, DataFrame] | None = None
 
 
 def build_star_from_raw(raw: DataFrame) -> StarBuild:

@@ -6,16 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestar.operators import forecasting, stores
-from salestar.session import checkpoint_dir, scratch_path
-from salestar.sources.tables import read_store_tables
+from salestar.session import checkpoint_dir, input_fingerprint, output_path, scratch_path, store
+from salestar.sources.tables import read_store_tables, table_path
+
+
+_FACTS: dict[tuple, DataFrame] = {}
 
 
 def load_store_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The deduplicated, attributed store fact."""
-    return stores.store_fact(*read_store_tables(spark, tables_dir))
+    """The deduplicated, attributed store fact, written once per application and input."""
+    inputs = [table_path(tables_dir, n) for n in ("store_txns", "store_products", "store_branches")]
+    key = (spark.sparkContext.applicationId, *[(p, input_fingerprint(spark, p)) for p in inputs])
+    if key not in _FACTS:
+        _FACTS[key] = store(stores.store_fact(*read_store_tables(spark, tables_dir)), output_path(spark, "store-fact", tables_dir))
+    return _FACTS[key]
 
 
 def store_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store fact as written."""
     return load_store_fact(spark, tables_dir)
 
 

@@ -1,8 +1,8 @@
 """Warehouse jobs: write the star, dashboard extracts, validated loads, audit, layout, views, JDBC.
 
-Jobs that write take an explicit output folder; the ``(spark, tables_dir)``
-entry points write into a fresh folder under the session's shared checkpoint
-folder (``spark.checkpoint.dir``).
+Jobs that write take an explicit output folder. The ``(spark, tables_dir)``
+entry points write below the shared folder of ``spark.checkpoint.dir``, where a
+rerun for the same input overwrites its star and extracts.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from salestar.operators.keys import assign_dense_keys
 from salestar.operators.modeling import STAR_SQL, Star
 from salestar.plans.order_reports import quality_report_of
 from salestar.plans.star import StarBuild, load_star
-from salestar.session import scratch_path
+from salestar.session import materialize, output_path, scratch_path
 from salestar.sources.star_io import (
     STAR_SCHEMAS,
     STAR_TABLES,
@@ -59,7 +59,7 @@ def run_star_etl(build: StarBuild, out_dir: str, fmt: str = "parquet") -> DataFr
 
 def star_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw order lines to the written star and quality report; one row per written table."""
-    return run_star_etl(load_star(spark, tables_dir), scratch_path(spark, "star"))
+    return run_star_etl(load_star(spark, tables_dir), output_path(spark, "star", tables_dir))
 
 
 # -- dashboard extracts ---------------------------------------------------------
@@ -84,7 +84,7 @@ def write_bi_extracts(star: Star, out_dir: str) -> DataFrame:
     for name, df in extracts.items():
         path = f"{out_dir.rstrip('/')}/{name}"
         df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
-        back = spark.read.schema(df.schema).option("header", True).option("escape", '"').csv(path)
+        back = spark.read.schema(df.schema).options(header=True, escape='"', multiLine=True).csv(path)
         summaries.append(
             back.agg(
                 F.count(F.lit(1)).alias("rows"),
@@ -96,7 +96,7 @@ def write_bi_extracts(star: Star, out_dir: str) -> DataFrame:
 
 def bi_extracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and write the star, read it back typed, write the four extracts."""
-    base = scratch_path(spark, "bi")
+    base = output_path(spark, "bi", tables_dir)
     run_star_etl(load_star(spark, tables_dir), f"{base}/star").collect()
     return write_bi_extracts(curated_star(spark, f"{base}/star"), f"{base}/extracts")
 
@@ -117,13 +117,20 @@ def _ddl(name: str, schemas: dict = STAR_SCHEMAS) -> str:
 
 
 def create_warehouse(spark: SparkSession, database: str, location: str) -> None:
-    """Create the warehouse database and its six Parquet tables if absent."""
+    """Create the warehouse database, its six Parquet tables and the list of finished loads if absent.
+
+    Rows carry the id of their load. They count only once the load is listed,
+    which is the last thing that a load writes.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    for name in WAREHOUSE_TABLES:
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {database}.{name} ({_ddl(name, WAREHOUSE_SCHEMAS)}) USING parquet "
-            f"LOCATION '{location.rstrip('/')}/{name}'"
-        )
+    columns = {name: f"{_ddl(name, WAREHOUSE_SCHEMAS)}, load_id string" for name in WAREHOUSE_TABLES}
+    for name, ddl in {**columns, "loads": "load_id string"}.items():
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING parquet LOCATION '{location.rstrip('/')}/{name}'")
+
+
+def read_warehouse(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """The rows that finished loads have written to a warehouse table."""
+    return spark.table(f"{database}.{name}").join(spark.table(f"{database}.loads"), "load_id", "left_semi").drop("load_id")
 
 
 def audit_rows(facts_with_keys: DataFrame) -> DataFrame:
@@ -145,12 +152,13 @@ def load_warehouse(star: Star, database: str, location: str) -> DataFrame:
     """Validate existing plus new rows, then append dimensions, facts (new sales_key) and audit rows.
 
     Any violation -- including a row_id already loaded -- refuses the whole
-    load before anything is written. Returns (table_name, status,
-    rows_written, violations).
+    load before anything is written. A load that stops half-way leaves nothing
+    that ``read_warehouse`` shows, and can be repeated. Returns (table_name,
+    status, rows_written, violations).
     """
     spark = star.fact_sales.sparkSession
     create_warehouse(spark, database, location)
-    existing = {n: spark.table(f"{database}.{n}") for n in WAREHOUSE_TABLES}
+    existing = {n: read_warehouse(spark, database, n) for n in WAREHOUSE_TABLES}
     new = star.tables()
     combined = {
         n: conform(existing[n], STAR_SCHEMAS[n]).unionByName(conform(new[n], STAR_SCHEMAS[n])) for n in STAR_TABLES
@@ -162,20 +170,17 @@ def load_warehouse(star: Star, database: str, location: str) -> DataFrame:
         rows = [(n, "refused", 0, violations[n]) for n in WAREHOUSE_TABLES]
         return spark.createDataFrame(rows, "table_name string, status string, rows_written bigint, violations bigint")
 
+    load_id = F.lit(uuid.uuid4().hex).alias("load_id")
     max_key = existing["fact_sales"].agg(F.max("sales_key")).first()[0] or 0
-    written = {}
-    for name in ["dim_date", "dim_customer", "dim_product", "dim_location"]:
-        frame = conform(new[name], STAR_SCHEMAS[name])
-        written[name] = frame.count()
-        frame.write.insertInto(f"{database}.{name}")
     ordered = star.fact_with_order if star.fact_with_order is not None else star.fact_sales
-    keyed = assign_dense_keys(ordered, SOURCE_ORDER, "sales_key", start=max_key + 1)
-    keyed = keyed.checkpoint(eager=True)
-    conform(keyed, WAREHOUSE_SCHEMAS["fact_sales"]).write.insertInto(f"{database}.fact_sales")
-    audit = conform(audit_rows(keyed), STAR_SCHEMAS["etl_audit"])
-    audit.write.insertInto(f"{database}.etl_audit")
-    written["fact_sales"] = keyed.count()
-    written["etl_audit"] = written["fact_sales"]
+    keyed = materialize(assign_dense_keys(ordered, SOURCE_ORDER, "sales_key", start=max_key + 1), "keyed-facts")
+    frames = {n: conform(new[n], STAR_SCHEMAS[n]) for n in ["dim_date", "dim_customer", "dim_product", "dim_location"]}
+    frames["fact_sales"] = conform(keyed, WAREHOUSE_SCHEMAS["fact_sales"])
+    frames["etl_audit"] = conform(audit_rows(keyed), STAR_SCHEMAS["etl_audit"])
+    written = {name: frame.count() for name, frame in frames.items()}
+    for name, frame in frames.items():
+        frame.select("*", load_id).write.insertInto(f"{database}.{name}")
+    spark.range(1).select(load_id).write.insertInto(f"{database}.loads")
     rows = [(n, "loaded", written[n], 0) for n in WAREHOUSE_TABLES]
     return spark.createDataFrame(rows, "table_name string, status string, rows_written bigint, violations bigint")
 
@@ -225,9 +230,9 @@ def domain_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_clustered_fact(fact: DataFrame, path: str) -> None:
     """Write the fact partitioned by order month, sorted within files by date, customer and product.
 
-    Rows are range-partitioned on (order_month, order_date_key) first, so a
-    month with a large share of the rows is spread over several tasks instead
-    of one, and each task writes its months' files in sorted order.
+    Rows are range-partitioned in that order first, so a busy month, day or
+    customer is spread over several tasks, and each task writes its months'
+    files in sorted order.
     """
     month = F.format_string(
         "%04d-%02d",
@@ -237,7 +242,7 @@ def write_clustered_fact(fact: DataFrame, path: str) -> None:
     n_parts = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         fact.withColumn("order_month", month)
-        .repartitionByRange(n_parts, "order_month", "order_date_key")
+        .repartitionByRange(n_parts, "order_month", "order_date_key", "customer_key", "product_key", "row_id")
         .sortWithinPartitions("order_month", "order_date_key", "customer_key", "product_key")
         .write.mode("overwrite")
         .partitionBy("order_month")

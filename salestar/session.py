@@ -8,9 +8,10 @@ never invented by library code.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -68,6 +69,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/salestar-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def output_path(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The folder that holds the latest output ``name`` of the input folder ``tables_dir``; a rerun overwrites it."""
+    base = spark.conf.get(CHECKPOINT_CONF, None) or checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/salestar-{name}-{hashlib.sha256(tables_dir.encode()).hexdigest()[:12]}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (Hadoop) file system."""
     jvm = spark.sparkContext._jvm
@@ -83,7 +90,13 @@ def input_fingerprint(spark: SparkSession, path: str) -> tuple[int, int]:
     return int(fs.getContentSummary(hpath).getLength()), int(fs.getFileStatus(hpath).getModificationTime())
 
 
-def materialize(df, name: str):
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Overwrite ``path`` with ``df`` as a Parquet table and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     This cuts the lineage (a lost executor re-reads the table instead of

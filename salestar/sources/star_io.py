@@ -114,7 +114,7 @@ def read_curated(spark: SparkSession, path: str, name: str, fmt: str = "parquet"
     """Read one curated table with its declared schema; a missing table fails."""
     reader = spark.read.schema(STAR_SCHEMAS[name])
     if fmt == "csv":
-        return reader.option("header", True).option("escape", '"').csv(path)
+        return reader.options(header=True, escape='"', multiLine=True).csv(path)
     return reader.format(fmt).load(path)
 
 

@@ -52,7 +52,7 @@ def read_sink(spark: SparkSession, state_dir: str, name: str, schema: T.StructTy
     batches = _path(state_dir, "_batches")
     if path_exists(spark, batches):
         done = spark.read.schema("marker int, batch_id bigint").option("basePath", batches).parquet(batches)
-        rows = rows.join(F.broadcast(done.select("batch_id")), "batch_id", "left_semi")
+        rows = rows.join(done.select("batch_id"), "batch_id", "left_semi")
     else:
         rows = rows.where(F.lit(False))
     if before is not None:
@@ -74,7 +74,7 @@ class OrderLineSink:
         spark = batch.sparkSession
         sd = self.state_dir
         parsed = parse_order_lines(spread(batch)).persist()
-        firsts = first_lines(parsed)
+        firsts = first_lines(parsed).persist()
         prior = read_sink(spark, sd, "first_lines", SEEN_SCHEMA, before=batch_id).select("row_id")
         new_groups = new_keys_only(firsts, prior, ["row_id"]).persist()
 
@@ -117,6 +117,7 @@ class OrderLineSink:
 
         spark.createDataFrame([(1,)], "marker int").write.mode("overwrite").parquet(_path(sd, "_batches", batch_id))
         new_groups.unpersist()
+        firsts.unpersist()
         parsed.unpersist()
 
 

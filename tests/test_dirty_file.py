@@ -180,6 +180,15 @@ def test_percentages_round_once(spark):
     assert [r[0] for r in rows.select(reports.percent(F.col("p"), F.col("w"))).collect()] == [0.0, -0.01, None]
 
 
+def test_measures_by_any_grouping(build):
+    only = measures.Slicers(categories=("Technology",))
+    overall = measures.measures_by_grouping(build.star, (), slicers=only).first()
+    # April and May would hold what March and April sold.
+    assert [float(v) for v in overall] == pytest.approx([325, 3, 3, 325 / 3, 300, 25 / 300, 325 / 525])
+    spring = measures.measures_by_grouping(build.star, ("quarter", "region"), 201704, 201705).collect()
+    assert [(r["quarter"], r["region"], float(r["total_sales"]), float(r["previous_month_sales"] or 0)) for r in spring] == [(2, "East", 25.0, 300.0)]
+
+
 def test_pages_of_an_empty_slice(build):
     nothing = measures.Slicers(regions=("Nowhere",))
     assert [tuple(r) for r in measures.executive_overview(build.star, nothing).collect()] == [("all", None, None, 0, 0, None)]

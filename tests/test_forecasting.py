@@ -83,6 +83,25 @@ def test_metrics_and_overview(spark):
     assert empty["test_rows"] == 0 and empty["mae"] is None and empty["actual_sales"] is None
 
 
+def _weekly(day: dt.date) -> float:
+    """A made-up weekly pattern of sales."""
+    return 1000.0 + (900.0 if day.weekday() >= 5 else 0.0) + 40.0 * day.weekday()
+
+
+def test_forecast_ahead_follows_a_weekly_pattern(spark):
+    start = dt.date(2020, 1, 6)
+    days = [start + dt.timedelta(days=i) for i in range(200)]
+    fact = _fact(spark, {i: _weekly(d) for i, d in enumerate(days[:170])}, start)
+    rows = forecasting.forecast_ahead(fact, maxIter=60, stepSize=0.1).collect()
+    assert [(r["order_date"], r["days_ahead"]) for r in rows] == [(d, i + 1) for i, d in enumerate(days[170:])]
+    assert rows[0]["lag_1"] == _weekly(days[169]) and rows[0]["lag_14"] == _weekly(days[156])
+    assert rows[0]["rolling_28"] == pytest.approx(sum(map(_weekly, days[142:170])) / 28)
+    assert all(b["lag_1"] == a["predicted_sales"] for a, b in zip(rows, rows[1:]))
+    mean = sum(map(_weekly, days[:170])) / 170
+    error = sum(abs(r["predicted_sales"] - _weekly(r["order_date"])) for r in rows)
+    assert error < 0.5 * sum(abs(mean - _weekly(d)) for d in days[170:])
+
+
 def test_model_beats_training_mean_on_weekly_pattern(spark):
     # A made-up series with a strong weekly pattern and mild noise.
     rng = random.Random(7)

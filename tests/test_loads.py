@@ -6,8 +6,10 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import raw_lines_from_csv, rows_of
+from salestar.operators import quality
 from salestar.plans import incremental, warehouse
 from salestar.plans.star import build_star_from_raw
 from salestar.session import scratch_path
@@ -45,17 +47,46 @@ def test_warehouse_load_then_repeat_is_refused(spark):
     first = {r["table_name"]: r for r in warehouse.load_warehouse(star, database, location).collect()}
     assert {r["status"] for r in first.values()} == {"loaded"}
     assert first["fact_sales"]["rows_written"] == 3 and first["etl_audit"]["rows_written"] == 3
-    audit = spark.table(f"{database}.etl_audit").orderBy("audit_id").collect()
+    audit = warehouse.read_warehouse(spark, database, "etl_audit").orderBy("audit_id").collect()
     assert [r["audit_id"] for r in audit] == [1, 2, 3]
     assert [r["row_id"] for r in audit] == [11, 12, 13]
     assert len({r["event_time"] for r in audit}) == 1
     assert {r["details"] for r in audit} == {"Sales fact inserted by ETL/load process"}
-    keys = spark.table(f"{database}.fact_sales").orderBy("sales_key").collect()
+    keys = warehouse.read_warehouse(spark, database, "fact_sales").orderBy("sales_key").collect()
     assert [(r["sales_key"], r["row_id"]) for r in keys] == [(1, 11), (2, 12), (3, 13)]
     again = {r["table_name"]: r for r in warehouse.load_warehouse(star, database, location).collect()}
     assert {r["status"] for r in again.values()} == {"refused"}
     assert again["fact_sales"]["violations"] >= 3 and again["fact_sales"]["rows_written"] == 0
+    assert warehouse.read_warehouse(spark, database, "fact_sales").count() == 3
+
+
+def test_a_stopped_load_leaves_nothing_and_can_be_repeated(spark, monkeypatch):
+    star = build_star_from_raw(raw_lines_from_csv(spark, CLEAN)).star
+    database, location = f"retail_{uuid.uuid4().hex[:8]}", scratch_path(spark, "stopped-load")
+    audit_rows = warehouse.audit_rows
+    monkeypatch.setattr(warehouse, "audit_rows", lambda facts: audit_rows(facts).withColumn("details", F.raise_error(F.lit("stop"))))
+    with pytest.raises(Exception, match="stop"):
+        warehouse.load_warehouse(star, database, location)
     assert spark.table(f"{database}.fact_sales").count() == 3
+    assert all(warehouse.read_warehouse(spark, database, name).count() == 0 for name in warehouse.WAREHOUSE_TABLES)
+    monkeypatch.undo()
+    assert {r["status"] for r in warehouse.load_warehouse(star, database, location).collect()} == {"loaded"}
+    assert warehouse.read_warehouse(spark, database, "fact_sales").count() == 3
+
+
+def test_audit_log_and_orphans(spark):
+    star = build_star_from_raw(raw_lines_from_csv(spark, CLEAN)).star
+    log = warehouse.append_audit_log(star, scratch_path(spark, "audit-test")).orderBy("audit_id").collect()
+    assert [(r["audit_id"], r["row_id"], r["event_type"]) for r in log] == [(1, 11, "FACT_INSERT"), (2, 12, "FACT_INSERT"), (3, 13, "FACT_INSERT")]
+    tables = star.tables() | {"dim_customer": star.dim_customer.filter("customer_id <> 'C-1'")}
+    counts = [sum(v for v in r if isinstance(v, int)) for r in quality.orphan_keys(tables).collect()]
+    assert sorted(counts)[-2:] == [0, 2]
+
+
+def test_extracts_keep_line_breaks(spark):
+    star = build_star_from_raw(raw_lines_from_csv(spark, CLEAN.replace("Desk, oak", "Desk\noak"))).star
+    rows = {r["extract"]: (r["rows"], float(r["total_sales"])) for r in warehouse.write_bi_extracts(star, scratch_path(spark, "extracts")).collect()}
+    assert rows["bi_product_performance"] == (2, 37.75)
 
 
 def test_null_attributes_refuse_the_load(spark):
