@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salestar.functions.calendar import key_to_date
 from salestar.operators import quality, reports
 from salestar.operators.keys import assign_dense_keys
 from salestar.operators.modeling import STAR_SQL, Star
 from salestar.plans.order_reports import quality_report_of
-from salestar.plans.star import StarBuild, load_star
+from salestar.plans.star import StarBuild, build_star_from_raw, load_star
 from salestar.session import materialize, output_path, scratch_path
+from salestar.sources.csv_files import read_order_csv
 from salestar.sources.star_io import (
     STAR_SCHEMAS,
     STAR_TABLES,
@@ -62,6 +64,23 @@ def star_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_star_etl(load_star(spark, tables_dir), output_path(spark, "star", tables_dir))
 
 
+def csv_path_etl(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Order-line CSV files below ``path`` to the written star and quality report under ``out_dir``.
+
+    Lines count in order of file name and position. Returns the written fact with
+    its written dimensions, one row per fact. No file, or a missing column, fails
+    the job before anything is written.
+    """
+    raw = read_order_csv(spark, path, multi_line=True).withColumn("ingested_at", F.lit(None).cast("timestamp_ntz"))
+    run_star_etl(build_star_from_raw(raw), out_dir).collect()
+    star = curated_star(spark, out_dir)
+    facts = star.fact_sales.join(star.dim_customer, "customer_key").join(star.dim_product, "product_key").join(star.dim_location, "location_key")
+    dated = facts.withColumns({"order_date": key_to_date(F.col("order_date_key")), "ship_date": key_to_date(F.col("ship_date_key"))})
+    columns = ["row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_key", "customer_id", "customer_name", "segment"]
+    columns += ["product_key", "product_id", "product_name", "category", "sub_category"]
+    return dated.select(*columns, "location_key", "country", "city", "state", "postal_code", "region", "sales")
+
+
 # -- dashboard extracts ---------------------------------------------------------
 
 
