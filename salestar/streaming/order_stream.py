@@ -35,7 +35,7 @@ from salestar.functions.cleaning import round_cents
 from salestar.session import path_exists
 from salestar.operators.cleaning import first_lines, is_clean, missing_required, parse_order_lines
 from salestar.operators.lookup import new_keys_only
-from salestar.sources.tables import ORDER_LINE_FIELDS, ORDER_LINES_RAW_SCHEMA, spread
+from salestar.sources.tables import ORDER_LINE_FIELDS, ORDER_LINES_RAW_SCHEMA
 
 def _path(state_dir: str, name: str, batch_id: int | None = None) -> str:
     base = f"{state_dir.rstrip('/')}/{name}"
@@ -73,7 +73,7 @@ class OrderLineSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         sd = self.state_dir
-        parsed = parse_order_lines(spread(batch)).persist()
+        parsed = parse_order_lines(batch).persist()
         firsts = first_lines(parsed).persist()
         prior = read_sink(spark, sd, "first_lines", SEEN_SCHEMA, before=batch_id).select("row_id")
         new_groups = new_keys_only(firsts, prior, ["row_id"]).persist()
@@ -196,7 +196,7 @@ def current_per_file_quality(spark: SparkSession, state_dir: str) -> DataFrame:
     rows = read_sink(spark, state_dir, "per_file", _PER_FILE_SCHEMA)
     counters = ["lines", "duplicate_lines", "missing_required", "negative_sales", "bad_order_dates", "fact_lines"]
     return rows.groupBy("src_file").agg(
-        F.min("ingested_at").alias("ingested_at"), *[F.sum(c).cast("bigint").alias(c) for c in counters]
+        F.min("ingested_at").cast("timestamp").alias("ingested_at"), *[F.sum(c).cast("bigint").alias(c) for c in counters]
     )
 
 
