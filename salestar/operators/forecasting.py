@@ -54,6 +54,10 @@ GBT_PARAMS = {
 }
 
 
+# Daily totals are noisy: a leaf holds at least this share of the days. Chosen on training days only.
+DAILY_TOTAL_PARAMS = {"minWeightFractionPerNode": 0.12}
+
+
 def holdout_size(n: int) -> int:
     """Number of latest rows held out for testing: min(30, max(7, n // 5))."""
     return min(30, max(7, n // 5))
@@ -168,7 +172,7 @@ def forecast_ahead(fact: DataFrame, days: int = 30, **params) -> DataFrame:
     """
     spark = fact.sparkSession
     features = chronological_split(forecast_features(fact)).drop("is_test").checkpoint(eager=True)
-    model = fit_forecaster(features, "sales", **params)
+    model = fit_forecaster(features, "sales", **{**DAILY_TOTAL_PARAMS, **params})
     last = features.agg(F.max(F.struct("order_date", "trend"))).first()[0]
     recent = daily_sales_series(fact).orderBy(F.desc("order_date")).limit(WARM_UP_DAYS).collect()
     series = [r["sales"] for r in reversed(recent)]

@@ -252,7 +252,7 @@ def run_forecast_backtest(fact: DataFrame, out_dir: str | None = None, **params)
     materialised rows; fewer than 36 series days raise ``ValueError``.
     """
     split = forecasting.chronological_split(forecasting.forecast_features(fact)).checkpoint(eager=True)
-    forecast = forecasting.backtest(split, label="sales", **params).checkpoint(eager=True)
+    forecast = forecasting.backtest(split, label="sales", **{**forecasting.DAILY_TOTAL_PARAMS, **params}).checkpoint(eager=True)
     metrics = forecasting.forecast_metrics(forecast, "sales")
     if out_dir is not None:
         forecast.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/sales_forecast")
