@@ -34,7 +34,7 @@ class TextEncoder:
     holds ``max_words`` words and then starts afresh; that never changes a result.
     """
 
-    def __init__(self, tokenizer_json: str, max_words: int = 1_000_000) -> None:
+    def __init__(self, tokenizer_json: str, max_words: int = 700_000) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.max_words = max_words
         self.openers: dict[str, bytes] = {"": b""}
