@@ -10,6 +10,9 @@ Pairs are met in buckets: vectors of one label that agree in all signs of a
 group of 16 share a bucket, and there are enough groups that a pair at the
 threshold shares at least one in 99 of 100 cases. Large buckets are cut into
 pieces that are compared two at a time, in separate tasks.
+
+Equal vectors are coded and compared once, however many rows hold them; their
+number is carried along and counted in every link.
 """
 
 from __future__ import annotations
@@ -33,8 +36,13 @@ CONFIDENCE = 4.0
 PIECE_ROWS = 512
 SEED = 7
 
-_CODED = "row_key bigint, vec_id bigint, label string, unit array<double>, code binary, factor double, marks array<int>"
-_FOUND = "row_key bigint, vec_id bigint, n_links bigint, reached bigint"
+_CODED = "vector_key bigint, copies bigint, label string, unit array<double>, code binary, factor double, marks array<int>"
+_FOUND = "vector_key bigint, n_links bigint, reached bigint"
+_USABLE = """
+    vec_id is not null and label is not null and size(embedding) > 0
+    and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))
+    and exists(embedding, x -> x <> 0)
+"""
 
 
 def rotations(size: int, count: int, seed: int = SEED) -> np.ndarray:
@@ -64,7 +72,7 @@ def estimates(turned: np.ndarray, code: np.ndarray, factor: np.ndarray) -> tuple
 
 
 def coded_vectors(vectors: DataFrame, groups: int = GROUPS) -> DataFrame:
-    """Unit vectors with their codes, factors and sign groups; vectors that link with nothing are left out."""
+    """``vectors`` (vector_key, copies, label, embedding) as unit vectors with codes, factors and sign groups."""
 
     def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -73,19 +81,13 @@ def coded_vectors(vectors: DataFrame, groups: int = GROUPS) -> DataFrame:
                 raw /= np.abs(raw).max(1, keepdims=True)  # keeps the squares within range
                 units = raw / np.linalg.norm(raw, axis=1, keepdims=True)
                 code, factor, marks = encode(units, groups)
-                yield rows[["row_key", "vec_id", "label"]].assign(
+                yield rows[["vector_key", "copies", "label"]].assign(
                     unit=list(units), code=[c.tobytes() for c in np.packbits(code, axis=1)], factor=factor, marks=list(marks.astype(np.int32))
                 )
 
-    usable = vectors.filter(
-        "vec_id is not null and label is not null and size(embedding) > 0"
-        " and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
-        " and exists(embedding, x -> x <> 0)"
-    )
     # Vectors of different lengths have no cosine, so the length is part of the label.
     label = F.concat_ws(":", F.size("embedding"), F.col("label").cast("string")).alias("label")
-    columns = ["row_key", F.col("vec_id").cast("bigint"), label, F.col("embedding").cast("array<double>")]
-    return usable.select(*columns).dropDuplicates(["row_key"]).mapInPandas(coded, _CODED)
+    return vectors.select("vector_key", "copies", label, F.col("embedding").cast("array<double>")).mapInPandas(coded, _CODED)
 
 
 def buckets(vectors: DataFrame) -> DataFrame:
@@ -95,13 +97,13 @@ def buckets(vectors: DataFrame) -> DataFrame:
     every two pieces make a bucket of their own, so none gets large.
     """
     key = ["label", "group", "mark"]
-    places = vectors.select("row_key", "label", F.posexplode("marks").alias("group", "mark"))
+    places = vectors.select("vector_key", "label", F.posexplode("marks").alias("group", "mark"))
     shared = materialize(places.groupBy(key).agg(F.count("*").alias("n")).filter("n > 1"), "shared-buckets")
     pieces = F.ceil(F.col("n") / PIECE_ROWS)
-    dealt = places.join(shared, key).withColumns({"piece": F.pmod("row_key", pieces), "other": F.explode(F.sequence(F.lit(0), pieces - 1))})
+    dealt = places.join(shared, key).withColumns({"piece": F.pmod("vector_key", pieces), "other": F.explode(F.sequence(F.lit(0), pieces - 1))})
     low, high = F.least("piece", "other"), F.greatest("piece", "other")
-    return dealt.select("row_key", "group", "piece", (low != high).alias("crossed"), F.xxhash64(*key, low, high).alias("bucket")).join(
-        vectors, "row_key"
+    return dealt.select("vector_key", "group", "piece", (low != high).alias("crossed"), F.xxhash64(*key, low, high).alias("bucket")).join(
+        vectors, "vector_key"
     )
 
 
@@ -115,9 +117,9 @@ class _Bucket:
         def lists(name: str) -> np.ndarray:
             return np.stack(rows[name].to_numpy())
 
-        self.row_key, self.vec_id, self.piece, self.factor = map(numbers, ["row_key", "vec_id", "piece", "factor"])
+        self.key, self.copies, self.piece, self.factor = map(numbers, ["vector_key", "copies", "piece", "factor"])
         self.label, self.unit, self.marks = numbers("label"), lists("unit"), lists("marks")
-        packed = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint8).reshape(len(self.vec_id), -1)
+        packed = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint8).reshape(len(self.key), -1)
         self.code = np.unpackbits(packed, axis=1)[:, : self.unit.shape[1]]
         self.group, self.crossed = rows["group"][0].as_py(), rows["crossed"][0].as_py()
 
@@ -125,7 +127,7 @@ class _Bucket:
         """Pairs (i, j) with a cosine of at least ``threshold`` that share no earlier group."""
         about, error = estimates(self.unit @ turn, self.code, self.factor)
         i, j = np.nonzero(np.triu(about + CONFIDENCE * error >= threshold, 1))
-        wanted = (self.vec_id[i] != self.vec_id[j]) & (self.label[i] == self.label[j])
+        wanted = self.label[i] == self.label[j]
         if self.crossed:  # pairs of one piece have met in the piece's own bucket
             wanted &= self.piece[i] != self.piece[j]
         i, j = i[wanted], j[wanted]
@@ -135,8 +137,8 @@ class _Bucket:
         return i[exact >= threshold], j[exact >= threshold]
 
     def reached(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        """The smallest vec_id that each vector reaches by the links (i, j)."""
-        low = self.vec_id.copy()
+        """The smallest key that each vector reaches by the links (i, j)."""
+        low = self.key.copy()
         while True:
             before = low.copy()
             both = np.minimum(low[i], low[j])
@@ -166,12 +168,14 @@ def _linked(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.
                 if size not in turns:
                     turns[size] = rotations(size, 1)[0]
                 i, j = bucket.links(threshold, turns[size])
-                counts = np.bincount(np.r_[i, j], minlength=end - start)
+                counts = np.zeros(end - start, np.int64)
+                np.add.at(counts, i, bucket.copies[j])
+                np.add.at(counts, j, bucket.copies[i])
                 some = counts > 0
-                out.append((bucket.row_key[some], bucket.vec_id[some], counts[some], bucket.reached(i, j)[some]))
+                out.append((bucket.key[some], counts[some], bucket.reached(i, j)[some]))
         if out:
             columns = [pa.array(np.concatenate(c), pa.int64()) for c in zip(*out)]
-            yield pa.RecordBatch.from_arrays(columns, ["row_key", "vec_id", "n_links", "reached"])
+            yield pa.RecordBatch.from_arrays(columns, ["vector_key", "n_links", "reached"])
 
     rest = None
     for batch in batches:
@@ -195,26 +199,34 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, gro
     smallest vec_id reachable by links, itself included, and ``kept`` marks the
     vector that has it. Vectors that are NULL, empty, zero or hold a NULL or
     non-finite number, and those without label or vec_id, link with nothing.
-    Rows of one vec_id are one vector in links, and repeated rows come back as
-    often as they occur. Other columns are ignored.
+    Repeated rows count as one vector and come back as often as they occur; a
+    vec_id with several vectors stands for each of them apart. Other columns are ignored.
     """
-    rows = vectors.select("vec_id", "embedding", "label").withColumn("row_key", F.xxhash64("vec_id", "label", "embedding"))
-    coded = materialize(coded_vectors(rows, groups), "coded-vectors")
+    key = F.when(F.expr(_USABLE), F.xxhash64("label", "embedding")).alias("vector_key")
+    rows = vectors.select("vec_id", "embedding", "label", key)
+    usable = rows.filter("vector_key is not null")
+    owners = usable.select("vector_key", "vec_id").distinct().groupBy("vector_key")
+    owners = materialize(owners.agg(F.min("vec_id").cast("bigint").alias("first_id"), F.count("*").alias("copies")), "vector-owners")
+    different = usable.select("vector_key", "label", "embedding").dropDuplicates(["vector_key"]).join(owners, "vector_key")
+    coded = materialize(coded_vectors(different, groups), "coded-vectors")
     met = buckets(coded).repartition("bucket").sortWithinPartitions("bucket")
     links = materialize(met.mapInArrow(lambda batches: _linked(batches, threshold), _FOUND), "vector-links")
-    counts = links.groupBy("row_key").agg(F.sum("n_links").alias("n_links"))
-    groups_of = connected_components(links.select(F.col("vec_id").alias("a"), F.col("reached").alias("b")))
-    own = F.coalesce("component", "vec_id")
-    return (
-        rows.select("vec_id", "row_key")
-        .join(counts, "row_key", "left")
-        .join(groups_of, F.col("vec_id") == F.col("node"), "left")
-        .select(
-            "vec_id",
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
-            own.alias("component_id"),
-            F.col("vec_id").eqNullSafe(own).alias("kept"),
-        )
+    counts = links.groupBy("vector_key").agg(F.sum("n_links").alias("n_links"))
+    components = connected_components(links.select(F.col("vector_key").alias("a"), F.col("reached").alias("b")))
+    linked = materialize(components.withColumnRenamed("node", "vector_key").join(owners, "vector_key"), "linked-vectors")
+    smallest = linked.groupBy("component").agg(F.min("first_id").alias("smallest_id"))
+    groups_of = linked.join(smallest, "component").select("vector_key", "smallest_id")
+    found = owners.join(counts, "vector_key", "left").join(groups_of, "vector_key", "left").select(
+        "vector_key",
+        (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"),
+        F.coalesce("smallest_id", "first_id").alias("component_id"),
+    )
+    own = F.coalesce("component_id", "vec_id")
+    return rows.select("vec_id", "vector_key").join(found, "vector_key", "left").select(
+        "vec_id",
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        own.alias("component_id"),
+        F.col("vec_id").eqNullSafe(own).alias("kept"),
     )
 
 

@@ -128,3 +128,11 @@ def test_odd_vectors_link_with_nothing(spark):
     got = sorted((r.vec_id if r.vec_id is not None else -1, r.n_links, r.component_id, r.kept) for r in found.collect())
     alone = [(i, 0, i, True) for i in [*range(len(odd)), 20]]
     assert got == sorted([*alone, (-1, 0, None, True), (30, 1, 30, True), (31, 1, 30, False), (31, 1, 30, False)])
+
+
+def test_copies_of_a_vector_link_with_each_other_and_with_what_it_links(spark):
+    rows = [(i, [1.0, 0.0], 1) for i in range(10, 3010)] + [(5, [1.0, 0.1], 1), (6, [0.0, 1.0], 1), (7, [1.0, 0.0], 2), (8, [0.0, 1.0], 1)]
+    rows += [(8, [1.0, 0.1], 1), (8, [1.0, 0.1], 1)]  # an id with two vectors, one of them repeated
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int"))
+    counts = {tuple(r)[:3]: r["count"] for r in found.groupBy("n_links", "component_id", "kept").count().collect()}
+    assert counts == {(3001, 5, False): 3002, (3001, 5, True): 1, (1, 6, True): 1, (1, 6, False): 1, (0, 7, True): 1}
