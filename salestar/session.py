@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+#: Folders that ``materialize`` made in this process and ``close_session`` deletes.
+_INTERMEDIATE: list[str] = []
+
 
 def build_session(
     master: str = "local[*]",
@@ -105,5 +108,19 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    _INTERMEDIATE.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def close_session(spark: SparkSession) -> None:
+    """Delete the intermediate tables that ``materialize`` wrote since the session began, and stop the session.
+
+    Results that jobs returned as DataFrames may rest on these tables, so write
+    or collect them first. Written outputs stay.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    while _INTERMEDIATE:
+        path = jvm.org.apache.hadoop.fs.Path(_INTERMEDIATE.pop())
+        path.getFileSystem(conf).delete(path, True)
+    spark.stop()
