@@ -86,6 +86,11 @@ def parse_sales(cleaned: Column) -> Column:
     return F.when(cleaned.rlike(PLAIN_DECIMAL), F.when(below_zero, negative).when(fits, value))
 
 
+def parse_amount(cleaned: Column, kind: str) -> Column:
+    """A plain decimal number, of either sign, as the decimal type ``kind``; anything else is NULL."""
+    return F.when(cleaned.rlike(PLAIN_DECIMAL), cleaned.try_cast(kind))
+
+
 def parse_date(cleaned: Column) -> Column:
     """``yyyy-MM-dd``, ``M/d/yyyy`` or ``yyyy-MM-dd HH:mm:ss`` as a date; impossible dates are NULL."""
     return (

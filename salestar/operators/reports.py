@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salestar.functions.calendar import key_to_date
+from salestar.functions.cleaning import clean_text, parse_amount
 from salestar.operators.modeling import STAR_SQL, Star
 
 
@@ -301,6 +302,48 @@ def ship_mode_sales(star: Star) -> DataFrame:
 
 
 
+def shipping_times(clean: DataFrame) -> DataFrame:
+    """Clean lines per ship mode and days from order to shipping, with the share shipped within that time.
+
+    Lines without a ship date have NULL days and no share.
+    """
+    days = F.datediff("ship_date", "order_date").alias("days_to_ship")
+    counts = clean.groupBy("ship_mode", days).agg(F.count("*").alias("lines"))
+    mode = Window.partitionBy("ship_mode", F.col("days_to_ship").isNull())
+    so_far = F.sum("lines").over(mode.orderBy("days_to_ship"))
+    share = F.when(F.col("days_to_ship").isNotNull(), ratio(so_far, F.sum("lines").over(mode)))
+    return counts.withColumn("shipped_share", share).orderBy("ship_mode", "days_to_ship")
+
+
+def discount_profitability(clean: DataFrame, raw: DataFrame) -> DataFrame:
+    """Sales, profit, margin and loss-making lines per category and discount.
+
+    Discount and profit are no part of the star, so they are taken from the raw
+    line that each clean line was made of. The margin is over the sales of
+    lines with a known profit; a missing or malformed discount is NULL.
+    """
+    line = ["src_file", "src_line"]
+    extra = raw.select(
+        *line,
+        parse_amount(clean_text(F.col("discount")), "decimal(9,4)").alias("discount"),
+        parse_amount(clean_text(F.col("profit")), "decimal(18,4)").alias("profit"),
+    ).dropDuplicates(line)
+    known_sales = F.sum(F.when(F.col("profit").isNotNull(), F.col("sales")))
+    return (
+        clean.select(*line, "category", "sales")
+        .join(extra, line)
+        .groupBy("category", "discount")
+        .agg(
+            F.count("*").alias("lines"),
+            _total_sales(),
+            F.sum("profit").cast("decimal(28,4)").alias("total_profit"),
+            ratio(F.sum("profit"), known_sales).alias("profit_margin"),
+            F.count_if(F.col("profit") < 0).alias("loss_lines"),
+        )
+        .orderBy("category", "discount")
+    )
+
+
 def _month_number(ym: Column) -> Column:
     """A yyyyMM number as a count of months, so consecutive months differ by 1."""
     return (ym / 100).cast("int") * 12 + ym % 100
@@ -505,6 +548,25 @@ CUSTOMER_RFM_SCORES_SQL = (
     + " FROM r"
 )
 
+SHIPPING_TIMES_SQL = (
+    _W
+    + ", n AS (SELECT ship_mode, CAST(ship_date - order_date AS INTEGER) AS days_to_ship, count(*) AS lines FROM clean GROUP BY 1, 2) "
+    "SELECT n.*, CASE WHEN days_to_ship IS NOT NULL THEN CAST((SELECT sum(m.lines) FROM n m WHERE m.ship_mode = n.ship_mode AND "
+    "m.days_to_ship <= n.days_to_ship) AS DOUBLE) / (SELECT count(*) FROM clean c WHERE c.ship_mode = n.ship_mode AND c.ship_date IS NOT NULL) "
+    "END AS shipped_share FROM n"
+)
+
+DISCOUNT_PROFITABILITY_SQL = (
+    _W
+    + ", extra AS (SELECT DISTINCT src_file, src_line, TRY_CAST(trim(discount) AS DECIMAL(9,4)) AS discount, "
+    "TRY_CAST(trim(profit) AS DECIMAL(18,4)) AS profit FROM order_lines_raw) "
+    "SELECT category, discount, count(*) AS lines, "
+    + _TS
+    + " AS total_sales, sum(profit) AS total_profit, CASE WHEN sum(sales) FILTER (WHERE profit IS NOT NULL) <> 0 THEN "
+    "CAST(sum(profit) AS DOUBLE) / CAST(sum(sales) FILTER (WHERE profit IS NOT NULL) AS DOUBLE) END AS profit_margin, "
+    "count(*) FILTER (WHERE profit < 0) AS loss_lines FROM clean JOIN extra USING (src_file, src_line) GROUP BY 1, 2"
+)
+
 PRODUCT_AFFINITY_SQL = (
     _W
     + ", items AS (SELECT DISTINCT order_id, product_id FROM fact JOIN prod USING (product_key)), "

@@ -290,6 +290,17 @@ def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.customer_rfm_scores(load_star(spark, tables_dir).star)
 
 
+def shipping_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days orders wait for shipping, per ship mode."""
+    return reports.shipping_times(load_star(spark, tables_dir).clean)
+
+
+def discount_profitability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What discounts cost: sales, profit and losses per category and discount."""
+    build = load_star(spark, tables_dir)
+    return reports.discount_profitability(build.clean, build.raw)
+
+
 def product_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products bought together in the same orders."""
     return reports.product_affinity(load_star(spark, tables_dir).star)
