@@ -4,6 +4,8 @@ Iterative proportional fitting scales the token weight of every combination of
 source, language and topic until all three sets of shares are met at once. A
 document is then kept with a probability in proportion to its combination's
 scale, so the sample has these shares on average and needs no second pass.
+Combinations too scarce to matter for the shares are kept whole and do not
+thin out the others.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ UNKNOWN = "unknown"
 EVENNESS = 0.85
 TOLERANCE = 1e-4
 MAX_SWEEPS = 20
+#: Part of the mixture that may be missing because scarce combinations have no more documents.
+SHORTFALL = 0.01
 SEED = 17
 
 #: What makes a document's topic; the first pattern that occurs in the text decides.
@@ -76,15 +80,38 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
     return fitted
 
 
+def whole_rate(fitted: DataFrame, shortfall: float = SHORTFALL) -> float:
+    """The weight per token from which on a combination of ``fitted`` (tokens, weight) is kept whole.
+
+    Combinations above this rate have fewer tokens than the mixture asks for;
+    the rate is the lowest at which no more than ``shortfall`` of the mixture is
+    missing for that. It is infinite where no combination has a weight.
+    """
+    total = fitted.agg(F.sum("weight")).first()[0]
+    if not total:
+        return float("inf")
+    rate = 0.0
+    while True:  # what is missing is convex in the rate, so the steps rise to the solution and end there
+        scarce = fitted.filter(F.col("weight") > F.col("tokens") * F.lit(rate))
+        weight, tokens = scarce.agg(F.sum("weight"), F.sum("tokens")).first()
+        higher = (weight - shortfall * total) / tokens if tokens else rate
+        if higher <= rate * (1 + 1e-9):
+            return rate
+        rate = higher
+
+
 def mix_documents(
-    documents: DataFrame, evenness: float = EVENNESS, targets: dict[str, DataFrame] | None = None, seed: int = SEED
+    documents: DataFrame, evenness: float = EVENNESS, targets: dict[str, DataFrame] | None = None, seed: int = SEED,
+    shortfall: float = SHORTFALL,
 ) -> DataFrame:
     """A sample of ``documents`` (doc_id, text, source, lang) with balanced sources, languages and topics.
 
     ``targets`` may give shares of ``source``, ``lang`` or ``topic`` as tables
     (value, share); the others follow from ``evenness`` (see ``target_shares``).
-    Documents of the combination that is scarcest against its target are all
-    kept, others with ``probability`` below one. The choice hangs on a hash of
+    Documents of combinations that are scarce against their targets are all
+    kept, others with ``probability`` below one. As many are kept as the shares
+    allow when up to ``shortfall`` of the sample may be missing from scarce
+    combinations (see ``whole_rate``). The choice hangs on a hash of
     doc_id and text, so it is the same in every run, and repeated rows stay or
     go together. NULL sources and languages count as the value ``unknown``. Adds topic,
     tokens and probability, in place of columns of these names; an empty table
@@ -98,10 +125,11 @@ def mix_documents(
     keys = [F.coalesce(d, F.lit(UNKNOWN)).alias(d) for d in DIMENSIONS]
     cells = materialize(rows.groupBy(*keys).agg(F.sum("tokens").alias("tokens")), "cells")
     shares = {d: materialize((targets or {}).get(d) or target_shares(cells, d, evenness), f"{d}-shares") for d in DIMENSIONS}
-    rates = rake(cells, shares).select(*[F.col(d).alias(f"_{d}") for d in DIMENSIONS], (F.col("weight") / F.col("tokens")).alias("_rate"))
-    top = rates.agg(F.max("_rate").alias("_top"))
+    fitted = rake(cells, shares)
+    probability = F.least(F.col("weight") / F.col("tokens") / F.lit(whole_rate(fitted, shortfall)), F.lit(1.0))
+    rates = fitted.select(*[F.col(d).alias(f"_{d}") for d in DIMENSIONS], probability.alias("probability"))
     same = [F.coalesce(rows[d], F.lit(UNKNOWN)) == F.col(f"_{d}") for d in DIMENSIONS]
-    chosen = rows.join(rates.crossJoin(F.broadcast(top)), same).withColumn("probability", F.col("_rate") / F.col("_top"))
+    chosen = rows.join(rates, same)
     return chosen.filter("_drawn < probability").select(*columns, "probability")
 
 

@@ -123,6 +123,16 @@ def test_mixture_reaches_given_shares(spark):
     assert mix_documents(documents.limit(0)).count() == 0
 
 
+def test_one_document_of_a_rare_source_leaves_the_others(spark):
+    rows = [(i, "text " * 20, "a" if i % 10 < 7 else "b", "en") for i in range(20_000)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string")
+    usual = mix_documents(documents).count()
+    rare = spark.createDataFrame([(-1, "text " * 20, "rare", None)], documents.schema)
+    kept = mix_documents(documents.union(rare))
+    assert kept.filter("doc_id = -1").first().probability == 1
+    assert kept.count() == pytest.approx(usual, rel=0.02)
+
+
 RULES = [("net", "/", "block"), ("Example.net", "/en/", "allow"), ("example.net", "/en/ad", "block"), ("org", "/x", "allow"), ("org", "/x", "block"), (None, "/", "block")]
 
 
