@@ -7,6 +7,8 @@ sentence numbers, and a licence is found where its own numbers occur in order.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,12 +67,19 @@ def _words(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
 
+def _parts(name: str, sentence: str) -> dict[str, str]:
+    """The pieces into which texts with ``sentence`` are cut, by name: ``name`` itself, or name/1, name/2 and so on."""
+    pieces = re.split(_SENTENCE_END, sentence.strip(), flags=re.ASCII)
+    return {name: sentence} if len(pieces) == 1 else {f"{name}/{i}": piece for i, piece in enumerate(pieces, 1)}
+
+
 def find_licenses(
     documents: DataFrame, sentences: dict[str, str] = SENTENCES, rules: list[tuple[str, list[str]]] = RULES
 ) -> DataFrame:
     """(doc_id, licenses, sentences) of every row of ``documents`` (doc_id, text) with a known sentence.
 
-    ``sentences`` lists the names of the known sentences in order of appearance,
+    ``sentences`` lists the names of the known sentences in order of appearance
+    (one with a semicolon or colon inside comes in parts, as name/1 and name/2),
     ``licenses`` the licences whose rules they fulfil, in alphabetical order; it
     is empty where only parts of a licence occur. A sentence may be wrapped
     over lines or stand on a line of its own between unfinished ones. NULL and
@@ -84,14 +93,16 @@ def find_licenses(
     units = documents.select(
         "doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.flatten(with_lines)).alias("place", "sentence")
     )
-    names = F.array(*[F.struct(F.lit(name).alias("name"), _words(F.lit(text)).alias("words")) for name, text in sentences.items()])
+    parts = {name: _parts(name, text) for name, text in sentences.items()}
+    names = F.array(*[F.struct(F.lit(n).alias("name"), _words(F.lit(t)).alias("words")) for pieces in parts.values() for n, t in pieces.items()])
     known = documents.sparkSession.range(1).select(F.inline(names))
     found = units.select("doc_id", "text_hash", "place", _words(F.col("sentence")).alias("words")).join(F.broadcast(known), "words")
     places = F.sort_array(F.collect_set(F.struct("place", "name")))
     sequences = found.groupBy("doc_id", "text_hash").agg(places.getField("name").alias("sentences"))
     # Each name stands between two spaces of its own, so LIKE finds names in order with others between them.
     line = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" "))
-    matches = [F.when(line.like("%" + "%".join(f" {name} " for name in needed) + "%"), F.lit(licence)) for licence, needed in rules]
+    orders = [(licence, [part for name in needed for part in parts[name]]) for licence, needed in rules]
+    matches = [F.when(line.like("%" + "%".join(f" {part} " for part in order) + "%"), F.lit(licence)) for licence, order in orders]
     licences = F.array_sort(F.array_distinct(F.array_compact(F.array(*matches))))
     return sequences.select("doc_id", licences.alias("licenses"), "sentences")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from salestar.llm.chat import complete_conversations, render
 from salestar.llm.language import ProfileMatcher, document_languages, identify_languages, learn_profiles
+from salestar.llm.licenses import RULES as LICENCE_RULES
 from salestar.llm.licenses import SENTENCES, find_licenses
 from salestar.llm.mixing import mix_documents, rake
 from salestar.llm.url_filter import bloom_filter, judge_urls
@@ -78,6 +79,14 @@ def test_licences_need_their_sentences_in_order(spark):
     assert len(found) == 5
 
 
+def test_every_licence_is_found_by_its_full_notice(spark):
+    texts = [" ".join(SENTENCES[name] for name in needed) for _, needed in LICENCE_RULES]
+    found = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    licences = {r.doc_id: r.licenses for r in found}
+    extra = {"BSD-3-Clause": ["BSD-2-Clause"]}  # its notice holds the shorter one
+    assert licences == {i: [*extra.get(licence, []), licence] for i, (licence, _) in enumerate(LICENCE_RULES)}
+
+
 def test_likeness_estimates_the_overlap_of_weighted_words(spark):
     rng = random.Random(8)
     base = [f"w{rng.randrange(60)}" for _ in range(300)]
