@@ -8,7 +8,7 @@ bound. Only pairs whose upper bound reaches the threshold are computed exactly.
 
 Pairs are met in buckets: vectors of one label that agree in all signs of a
 group of 16 share a bucket, and there are enough groups that a pair at the
-threshold shares at least one in 99 of 100 cases. Large buckets are cut into
+threshold shares at least one in all but about one of 700 cases. Large buckets are cut into
 pieces that are compared two at a time, in separate tasks.
 
 Equal vectors are coded and compared once, however many rows hold them; their
@@ -30,7 +30,7 @@ from salestar.session import materialize
 
 THRESHOLD = 0.93
 GROUP_BITS = 16
-GROUPS = 36
+GROUPS = 50
 #: Standard errors between an estimate and its bound.
 CONFIDENCE = 4.0
 PIECE_ROWS = 512
@@ -194,7 +194,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, gro
 
     Vectors with equal labels are linked when their cosine, in double
     precision, is at least ``threshold``. No link is below it; a pair right at
-    it is missed in about one case of a hundred, closer pairs less often.
+    it is missed in about one case of 700, closer pairs less often.
     ``n_links`` counts other vectors linked directly, ``component_id`` is the
     smallest vec_id reachable by links, itself included, and ``kept`` marks the
     vector that has it. Vectors that are NULL, empty, zero or hold a NULL or

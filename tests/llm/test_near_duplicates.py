@@ -101,6 +101,16 @@ def test_estimates_are_unbiased_and_bounded():
     assert marks.min() >= 0 and marks.max() < 1 << 16
 
 
+def test_pairs_at_the_threshold_share_a_sign_group():
+    rng = np.random.default_rng(4)
+    first, other = rng.standard_normal((2, 20_000, 64))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    other -= (other * first).sum(1, keepdims=True) * first
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    second = 0.93 * first + np.sqrt(1 - 0.93**2) * other
+    assert (encode(first)[2] == encode(second)[2]).any(1).mean() > 0.998
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((30, 32))
