@@ -113,6 +113,18 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_by_key(df: DataFrame, name: str, key: str) -> DataFrame:
+    """Like ``materialize``, but dealt out by ``key``, so that joins on it never shuffle this table again."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    _INTERMEDIATE.append(path)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = path.rsplit("/", 1)[-1].replace("-", "_")
+    rows = df.repartition(buckets, key)
+    rows.write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table)
+    return spark.table(table)
+
+
 def close_session(spark: SparkSession) -> None:
     """Delete the intermediate tables that ``materialize`` wrote since the session began, and stop the session.
 
