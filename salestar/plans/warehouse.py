@@ -131,6 +131,9 @@ WAREHOUSE_SCHEMAS["fact_sales"] = T.StructType(
 )
 
 
+LOADS = "load_id string, batch string, last_sales_key bigint"
+
+
 def _ddl(name: str, schemas: dict = STAR_SCHEMAS) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas[name].fields)
 
@@ -139,11 +142,12 @@ def create_warehouse(spark: SparkSession, database: str, location: str) -> None:
     """Create the warehouse database, its six Parquet tables and the list of finished loads if absent.
 
     Rows carry the id of their load. They count only once the load is listed,
-    which is the last thing that a load writes.
+    which is the last thing that a load writes. The list also has the last
+    sales_key given so far, and the name of a batch that must not be loaded twice.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     columns = {name: f"{_ddl(name, WAREHOUSE_SCHEMAS)}, load_id string" for name in WAREHOUSE_TABLES}
-    for name, ddl in {**columns, "loads": "load_id string"}.items():
+    for name, ddl in {**columns, "loads": LOADS}.items():
         spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING parquet LOCATION '{location.rstrip('/')}/{name}'")
 
 
@@ -152,6 +156,11 @@ def read_warehouse(spark: SparkSession, database: str, name: str) -> DataFrame:
     return spark.table(f"{database}.{name}").join(spark.table(f"{database}.loads"), "load_id", "left_semi").drop("load_id")
 
 
+def last_sales_key(spark: SparkSession, database: str) -> int:
+    """The largest sales_key that finished loads have given, 0 before the first."""
+    return spark.table(f"{database}.loads").agg(F.max("last_sales_key")).first()[0] or 0
+
+
 def audit_rows(facts_with_keys: DataFrame) -> DataFrame:
     """One FACT_INSERT event per inserted fact; audit_id is the fact's sales_key.
 
@@ -168,7 +177,7 @@ def audit_rows(facts_with_keys: DataFrame) -> DataFrame:
 
 
 def load_warehouse(star: Star, database: str, location: str) -> DataFrame:
-    """Validate existing plus new rows, then append dimensions, facts (new sales_key) and audit rows.
+    """Validate new rows, alone and against the existing ones, then append dimensions, facts (new sales_key) and audit rows.
 
     Any violation -- including a row_id already loaded -- refuses the whole
     load before anything is written. A load that stops half-way leaves nothing
@@ -179,10 +188,8 @@ def load_warehouse(star: Star, database: str, location: str) -> DataFrame:
     create_warehouse(spark, database, location)
     existing = {n: read_warehouse(spark, database, n) for n in WAREHOUSE_TABLES}
     new = star.tables()
-    combined = {
-        n: conform(existing[n], STAR_SCHEMAS[n]).unionByName(conform(new[n], STAR_SCHEMAS[n])) for n in STAR_TABLES
-    }
-    found = {r["table_name"]: int(r["violations"]) for r in quality.violations_by_table(combined).collect()}
+    checked = {n: conform(new[n], STAR_SCHEMAS[n]) for n in STAR_TABLES}
+    found = {r["table_name"]: int(r["violations"]) for r in quality.new_row_violations(existing, checked).collect()}
     violations = {n: found.get(n, 0) for n in STAR_TABLES}
     violations["etl_audit"] = 0
     if any(violations.values()):
@@ -190,7 +197,7 @@ def load_warehouse(star: Star, database: str, location: str) -> DataFrame:
         return spark.createDataFrame(rows, "table_name string, status string, rows_written bigint, violations bigint")
 
     load_id = F.lit(uuid.uuid4().hex).alias("load_id")
-    max_key = existing["fact_sales"].agg(F.max("sales_key")).first()[0] or 0
+    max_key = last_sales_key(spark, database)
     ordered = star.fact_with_order if star.fact_with_order is not None else star.fact_sales
     keyed = materialize(assign_dense_keys(ordered, SOURCE_ORDER, "sales_key", start=max_key + 1), "keyed-facts")
     frames = {n: conform(new[n], STAR_SCHEMAS[n]) for n in ["dim_date", "dim_customer", "dim_product", "dim_location"]}
@@ -199,7 +206,8 @@ def load_warehouse(star: Star, database: str, location: str) -> DataFrame:
     written = {name: frame.count() for name, frame in frames.items()}
     for name, frame in frames.items():
         frame.select("*", load_id).write.insertInto(f"{database}.{name}")
-    spark.range(1).select(load_id).write.insertInto(f"{database}.loads")
+    finished = spark.range(1).select(load_id, F.lit(None).cast("string"), F.lit(max_key + written["fact_sales"]))
+    finished.write.insertInto(f"{database}.loads")
     rows = [(n, "loaded", written[n], 0) for n in WAREHOUSE_TABLES]
     return spark.createDataFrame(rows, "table_name string, status string, rows_written bigint, violations bigint")
 
