@@ -577,3 +577,53 @@ PRODUCT_AFFINITY_SQL = (
     "k / sa.n AS confidence_a_b, k / sb.n AS confidence_b_a, CAST(k * total.n AS DOUBLE) / (sa.n * sb.n) AS lift "
     "FROM pairs JOIN sizes sa ON product_a = sa.product_id JOIN sizes sb ON product_b = sb.product_id CROSS JOIN total"
 )
+
+
+def sales_anomalies(star: Star, days: int = 28, spreads: int = 3) -> DataFrame:
+    """Daily sales per region and category against the ``days`` days before.
+
+    A day is unusual if it differs from their mean by more than ``spreads``
+    standard deviations. That is decided in whole cents, so no rounding can tip
+    it. Days without facts count as zero; the first ``days`` days have no row.
+    """
+    places, products = star.dim_location.select("location_key", "region"), star.dim_product.select("product_key", "category")
+    facts = star.fact_sales.join(places, "location_key").join(products, "product_key")
+    daily = facts.groupBy("region", "category", "order_date_key").agg(F.sum("sales").alias("sales"))
+    edges = star.fact_sales.agg(key_to_date(F.min("order_date_key")).alias("first"), key_to_date(F.max("order_date_key")).alias("last"))
+    pairs = daily.select("region", "category").distinct()
+    calendar = pairs.crossJoin(F.broadcast(edges)).withColumn("order_date", F.explode(F.sequence("first", "last")))  # one row of edges
+    known = daily.select(F.col("region").alias("r"), F.col("category").alias("c"), key_to_date(F.col("order_date_key")).alias("d"), "sales")
+    same = F.col("region").eqNullSafe(F.col("r")) & F.col("category").eqNullSafe(F.col("c")) & (F.col("order_date") == F.col("d"))
+    series = calendar.join(known, same, "left").withColumn("cents", (F.coalesce("sales", F.lit(0)) * 100).cast("decimal(18,0)"))
+    before = Window.partitionBy("region", "category").orderBy("order_date").rowsBetween(-days, -1)
+    series = series.withColumns(
+        {"total": F.sum("cents").over(before), "squares": F.sum(F.col("cents") * F.col("cents")).over(before).cast("decimal(38,0)")}
+    ).where(F.datediff("order_date", "first") >= days)
+    n = F.lit(days).cast("decimal(4,0)")
+    # days * (days - 1) times the variance, and days times the difference from the mean.
+    scatter = (n * F.col("squares") - F.col("total") * F.col("total")).cast("decimal(38,0)")
+    gap = (n * F.col("cents") - F.col("total")).cast("decimal(19,0)")
+    return series.select(
+        "order_date",
+        "region",
+        "category",
+        (F.col("cents") / 100).cast("decimal(24,2)").alias("sales"),
+        (F.col("total").cast("double") / (100 * days)).alias("expected_sales"),
+        (F.sqrt(scatter.cast("double") / (days * (days - 1))) / 100).alias("spread"),
+        (gap * gap * F.lit(days - 1) > scatter * F.lit(spreads * spreads * days)).alias("is_unusual"),
+    )
+
+
+SALES_ANOMALIES_SQL = (
+    "WITH "
+    + STAR_SQL
+    + ", placed AS (SELECT lo.region, pr.category, strptime(CAST(order_date_key AS VARCHAR), '%Y%m%d')::DATE AS d, sales "
+    "FROM fact JOIN loc lo USING (location_key) JOIN prod pr USING (product_key)), "
+    "days AS (SELECT unnest(generate_series(min(d), max(d), INTERVAL 1 DAY))::DATE AS d, min(d) AS first FROM placed), "
+    "s AS (SELECT days.d, first, p.region, p.category, coalesce(sum(f.sales), 0) AS sales FROM days "
+    "CROSS JOIN (SELECT DISTINCT region, category FROM placed) p LEFT JOIN placed f ON f.d = days.d AND f.region = p.region AND f.category = p.category GROUP BY ALL), "
+    "w AS (SELECT *, avg(sales) OVER b AS mean, stddev_samp(sales) OVER b AS sd FROM s "
+    "WINDOW b AS (PARTITION BY region, category ORDER BY d ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)) "
+    "SELECT d AS order_date, region, category, CAST(sales AS DECIMAL(24,2)) AS sales, mean AS expected_sales, sd AS spread, "
+    "abs(sales - mean) > 3 * sd + 1e-9 AS is_unusual FROM w WHERE d >= first + 28"
+)

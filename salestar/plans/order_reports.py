@@ -48,6 +48,11 @@ def arrival_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+def sales_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which sales of a category in a region depart from the four weeks before."""
+    return reports.sales_anomalies(load_star(spark, tables_dir).star)
+
+
 def late_line_impact(spark: SparkSession, tables_dir: str, late_days: int = 30) -> DataFrame:
     """Per order month: clean sales, and the part that arrived more than ``late_days`` after the order date.
 
