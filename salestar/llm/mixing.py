@@ -113,13 +113,13 @@ def mix_documents(
     allow when up to ``shortfall`` of the sample may be missing from scarce
     combinations (see ``whole_rate``). The choice hangs on a hash of
     doc_id and text, so it is the same in every run, and repeated rows stay or
-    go together. NULL sources and languages count as the value ``unknown``. Adds topic,
-    tokens and probability, in place of columns of these names; an empty table
-    gives an empty sample.
+    go together. NULL sources, languages and topics count as the value
+    ``unknown``. Documents without a column ``topic`` get one from patterns in
+    their text. Adds tokens and probability, in place of columns of these names;
+    an empty table gives an empty sample.
     """
-    rows = documents.drop("topic", "tokens", "probability").withColumns(
-        {"topic": topic_of(F.coalesce("text", F.lit(""))), "tokens": token_estimate(F.col("text"))}
-    )
+    topic = F.col("topic").cast("string") if "topic" in documents.columns else topic_of(F.coalesce("text", F.lit("")))
+    rows = documents.drop("tokens", "probability").withColumns({"topic": topic, "tokens": token_estimate(F.col("text"))})
     columns = rows.columns
     rows = rows.withColumn("_drawn", F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) / F.lit(float(1 << 53)))
     keys = [F.coalesce(d, F.lit(UNKNOWN)).alias(d) for d in DIMENSIONS]

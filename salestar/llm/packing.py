@@ -107,14 +107,18 @@ def with_extra_places(places: np.ndarray, longest: int = LONGEST_STRETCH) -> np.
     return np.union1d(places, np.concatenate(extra)) if extra else places
 
 
-def pack_documents(documents: DataFrame, tokenizer_json: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(
+    documents: DataFrame, tokenizer_json: str, capacity: int = SEQUENCE_TOKENS, checksums: bool = False
+) -> DataFrame:
     """Pieces of all ``documents`` (doc_id, text), each in one sequence of at most ``capacity`` ids.
 
     A document is the ids of its whole text and the end id; a NULL or empty
     text is the end id alone. Every id lies in exactly one piece. Returns
     doc_id, start (ids of the document before the piece), length, ids,
     doc_tokens (ids of the whole document), sequence_id and offset (the
-    piece's place in its sequence). Repeated rows are packed as often as they
+    piece's place in its sequence). With ``checksums``, ids_crc32 stands in
+    place of the ids: the CRC-32 of the ids as little-endian unsigned 32-bit
+    integers. Repeated rows are packed as often as they
     occur. Other columns are ignored; an empty table gives no pieces.
 
     Each task packs the documents that it reads, in their order, so nothing is
@@ -135,12 +139,14 @@ def pack_documents(documents: DataFrame, tokenizer_json: str, capacity: int = SE
                 size += len(ids)
                 if size >= _BLOCK_TOKENS:
                     pieces, used = _pack_block(block, sentences, capacity, first)
-                    yield pieces
+                    yield shown(pieces)
                     first, block, size = first + used, [], 0
         if block:
-            yield _pack_block(block, sentences, capacity, first)[0]
+            yield shown(_pack_block(block, sentences, capacity, first)[0])
 
-    schema = "doc_id bigint, start bigint, length bigint, ids array<int>, doc_tokens bigint, sequence_id bigint, offset bigint"
+    shown = _summed if checksums else lambda pieces: pieces
+    ids = "ids_crc32 bigint" if checksums else "ids array<int>"
+    schema = f"doc_id bigint, start bigint, length bigint, {ids}, doc_tokens bigint, sequence_id bigint, offset bigint"
     return documents.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(packed, schema)
 
 
@@ -172,22 +178,26 @@ def _pack_block(
     return pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], schema=PIECES), len(cuts)
 
 
+def _summed(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The batch with ids_crc32, the CRC-32 of the ids as little-endian unsigned 32-bit integers, in place of ids."""
+    lists, place = batch["ids"], batch.schema.names.index("ids")
+    offsets, flat = lists.offsets.to_numpy(), memoryview(lists.values.to_numpy().astype("<i4", copy=False))
+    sums = [zlib.crc32(flat[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
+    return batch.set_column(place, "ids_crc32", pa.array(sums, pa.int64()))
+
+
 def with_checksum(rows: DataFrame) -> DataFrame:
-    """Replaces the list column ``ids`` with ids_crc32, the CRC-32 of the ids as little-endian unsigned 32-bit integers."""
-    kept = [c for c in rows.columns if c != "ids"]
+    """``rows`` with the list column ``ids`` last, and its checksum ids_crc32 (see ``pack_documents``) in its place."""
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch["ids"]
-            offsets, flat = lists.offsets.to_numpy(), memoryview(lists.values.to_numpy().astype("<i4", copy=False))
-            sums = [zlib.crc32(flat[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(sums, pa.int64())], [*kept, "ids_crc32"])
+        return map(_summed, batches)
 
-    schema = ", ".join(f"{name} {kind}" for name, kind in rows.select(kept).dtypes)
-    return rows.select(*kept, "ids").mapInArrow(summed, f"{schema}, ids_crc32 bigint")
+    ordered = rows.select(*[c for c in rows.columns if c != "ids"], "ids")
+    schema = ", ".join(f"{name} {kind}" for name, kind in ordered.dtypes[:-1])
+    return ordered.mapInArrow(summed, f"{schema}, ids_crc32 bigint")
 
 
 def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every piece of the packed ``documents`` table, with a checksum instead of its ids."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return with_checksum(pack_documents(documents, read_tokenizer()))
+    return pack_documents(documents, read_tokenizer(), checksums=True)
