@@ -1,10 +1,10 @@
 """Incremental star load: merge arriving drop files into the star in arrival order.
 
-State lives in path-based Parquet tables under ``state_dir``, each split into
-``run=<n>`` folders:
+State lives in path-based Parquet tables under ``state_dir``, each but ``seen``
+split into ``run=<n>`` folders:
 
 * ``applied``  -- files applied by the run (src_file, ingested_at);
-* ``seen``     -- every row_id met in the run's lines, valid or not;
+* ``seen``     -- every row_id met so far, valid or not (``salestar.operators.key_history``);
 * ``dim_*``    -- new dimension rows (existing rows keep their keys and first-seen attributes);
 * ``fact``     -- new facts;
 * ``_runs``    -- one marker per finished run, written last.
@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from salestar.functions.calendar import calendar_columns
 from salestar.operators.cleaning import clean_lines_with_order, first_lines, parse_order_lines
+from salestar.operators.key_history import add_keys, read_keys
 from salestar.operators.keys import assign_dense_keys
 from salestar.operators.lookup import new_keys_only
 from salestar.operators.modeling import FACT_COLS, FACT_SALES_SQL, LOCATION_COLS, first_seen, fact_sales, observed_dates
@@ -43,9 +44,10 @@ _ORDER_FIELDS = [
     T.StructField("src_line", T.LongType()),
 ]
 
+SEEN_SCHEMA = T.StructType([T.StructField("row_id", T.LongType())])
+
 STATE_SCHEMAS = {
     "applied": T.StructType([T.StructField("src_file", T.StringType()), T.StructField("ingested_at", T.TimestampNTZType())]),
-    "seen": T.StructType([T.StructField("row_id", T.LongType())]),
     "dim_customer": T.StructType(STAR_SCHEMAS["dim_customer"].fields + _ORDER_FIELDS),
     "dim_product": T.StructType(STAR_SCHEMAS["dim_product"].fields + _ORDER_FIELDS),
     "dim_location": T.StructType(STAR_SCHEMAS["dim_location"].fields + _ORDER_FIELDS),
@@ -112,7 +114,7 @@ def apply_next_files(raw: DataFrame, state_dir: str, max_files: int | None = Non
     run_files = batch_files.select("src_file")
     lines = window.join(run_files, "src_file", "left_semi")
     firsts = materialize(first_lines(parse_order_lines(lines)), "incremental-first-lines")
-    seen = read_state(spark, state_dir, "seen", runs)
+    seen = read_keys(spark, _run_path(state_dir, "seen"), run, SEEN_SCHEMA)
     new_groups = materialize(
         new_keys_only(firsts.where(F.col("row_id").isNotNull()), seen, ["row_id"]), "incremental-new-groups"
     )
@@ -147,7 +149,7 @@ def apply_next_files(raw: DataFrame, state_dir: str, max_files: int | None = Non
     facts = fact_sales(clean, customers, products, locations).select(*FACT_COLS)
     facts.write.mode("overwrite").parquet(_run_path(state_dir, "fact", run))
     # Row ids of the run that were seen before are already in the history; the new groups add the rest.
-    new_groups.select("row_id").write.mode("overwrite").parquet(_run_path(state_dir, "seen", run))
+    add_keys(new_groups.select("row_id"), _run_path(state_dir, "seen"), run)
     batch_files.write.mode("overwrite").parquet(_run_path(state_dir, "applied", run))
     spark.createDataFrame([(1,)], "marker int").write.mode("overwrite").parquet(_run_path(state_dir, "_runs", run))
     return n

@@ -5,11 +5,12 @@ schema; files are taken in arrival order (``maxFilesPerTrigger``). One
 ``foreachBatch`` sink keeps every output current:
 
 * ``first_lines`` -- the first line of each row_id group, valid or not, written
-                     in the batch where the group first appears; its row_ids are
-                     also the set of row_ids met so far (NULL included);
+                     in the batch where the group first appears;
 * ``per_file``    -- quality counters of the files in the batch;
 * ``daily``       -- per order day: sales and line deltas and the number of
-                     (day, order_id) pairs not met before; ``day_orders`` keeps those pairs.
+                     (day, order_id) pairs not met before;
+* ``seen``, ``day_orders`` -- the row_ids (NULL included) and those pairs met so far,
+                     in few folders (``salestar.operators.key_history``).
 
 Within a batch the first line of a group is the minimum in source order; a
 group already in ``first_lines`` (from an earlier batch) contributes only
@@ -34,6 +35,7 @@ from pyspark.sql import types as T
 from salestar.functions.cleaning import round_cents
 from salestar.session import path_exists
 from salestar.operators.cleaning import first_lines, is_clean, missing_required, parse_order_lines
+from salestar.operators.key_history import add_keys, read_keys
 from salestar.operators.lookup import new_keys_only
 from salestar.sources.tables import ORDER_LINE_FIELDS, ORDER_LINES_RAW_SCHEMA
 
@@ -75,10 +77,11 @@ class OrderLineSink:
         sd = self.state_dir
         parsed = parse_order_lines(batch).persist()
         firsts = first_lines(parsed).persist()
-        prior = read_sink(spark, sd, "first_lines", SEEN_SCHEMA, before=batch_id).select("row_id")
+        prior = read_keys(spark, _path(sd, "seen"), batch_id, SEEN_SCHEMA)
         new_groups = new_keys_only(firsts, prior, ["row_id"]).persist()
 
         new_groups.drop("group_rows").write.mode("overwrite").parquet(_path(sd, "first_lines", batch_id))
+        add_keys(new_groups.select("row_id"), _path(sd, "seen"), batch_id)
 
         lines = parsed.groupBy("src_file").agg(
             F.min("ingested_at").alias("ingested_at"), F.count(F.lit(1)).alias("lines")
@@ -104,8 +107,8 @@ class OrderLineSink:
 
         clean = new_groups.where(is_clean()).select("order_date", "order_id", round_cents(F.col("sales")).alias("sales"))
         pairs = clean.select("order_date", "order_id").distinct()
-        prior_pairs = read_sink(spark, sd, "day_orders", PAIRS_SCHEMA, before=batch_id).select("order_date", "order_id")
-        new_pairs = new_keys_only(pairs, prior_pairs, ["order_date", "order_id"])
+        prior_pairs = read_keys(spark, _path(sd, "day_orders"), batch_id, PAIRS_SCHEMA)
+        new_pairs = new_keys_only(pairs, prior_pairs, ["order_date", "order_id"]).persist()
         per_day = clean.groupBy("order_date").agg(
             F.sum("sales").alias("sales"), F.count(F.lit(1)).alias("lines")
         )
@@ -113,9 +116,10 @@ class OrderLineSink:
         per_day.join(new_orders, "order_date", "left").select(
             "order_date", "sales", "lines", F.coalesce("new_orders", F.lit(0)).alias("new_orders")
         ).write.mode("overwrite").parquet(_path(sd, "daily", batch_id))
-        pairs.write.mode("overwrite").parquet(_path(sd, "day_orders", batch_id))
+        add_keys(new_pairs, _path(sd, "day_orders"), batch_id)
 
         spark.createDataFrame([(1,)], "marker int").write.mode("overwrite").parquet(_path(sd, "_batches", batch_id))
+        new_pairs.unpersist()
         new_groups.unpersist()
         firsts.unpersist()
         parsed.unpersist()
