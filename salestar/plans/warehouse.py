@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +22,7 @@ from salestar.operators.modeling import STAR_SQL, Star
 from salestar.plans.order_reports import quality_report_of
 from salestar.plans.star import StarBuild, build_star_from_raw, load_star
 from salestar.session import materialize, output_path, scratch_path
-from salestar.sources.csv_files import read_order_csv
+from salestar.sources.csv_files import read_quoted_order_csv
 from salestar.sources.star_io import (
     STAR_SCHEMAS,
     STAR_TABLES,
@@ -71,7 +72,7 @@ def csv_path_etl(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     its written dimensions, one row per fact. No file, or a missing column, fails
     the job before anything is written.
     """
-    raw = read_order_csv(spark, path, multi_line=True).withColumn("ingested_at", F.lit(None).cast("timestamp_ntz"))
+    raw = read_quoted_order_csv(spark, path).withColumn("ingested_at", F.lit(None).cast("timestamp_ntz"))
     run_star_etl(build_star_from_raw(raw), out_dir).collect()
     star = curated_star(spark, out_dir)
     facts = star.fact_sales.join(star.dim_customer, "customer_key").join(star.dim_product, "product_key").join(star.dim_location, "location_key")
@@ -254,9 +255,17 @@ def domain_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- clustered layout -----------------------------------------------------------------
 
 
+#: Columns that filters look up by value, whatever the sort order.
+LOOKUP_COLUMNS = ["customer_key", "product_key", "location_key", "order_id"]
+_ROW_GROUP_BYTES = 16 << 20
+
+
 def write_clustered_fact(fact: DataFrame, path: str) -> None:
     """Write the fact partitioned by order month, sorted within files by date, customer and product.
 
+    Small row groups with a Bloom filter for each of ``LOOKUP_COLUMNS`` let a
+    reader skip those without the customer, product, place or order it wants.
+
     Rows are range-partitioned in that order first, so a busy month, day or
     customer is spread over several tasks, and each task writes its months'
     files in sorted order.
@@ -266,6 +275,7 @@ def write_clustered_fact(fact: DataFrame, path: str) -> None:
         (F.col("order_date_key") / 10000).cast("int"),
         (F.col("order_date_key") / 100).cast("int") % 100,
     )
+    options = {f"parquet.bloom.filter.enabled#{c}": "true" for c in LOOKUP_COLUMNS} | {"parquet.block.size": str(_ROW_GROUP_BYTES)}
     n_parts = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         fact.withColumn("order_month", month)
@@ -273,6 +283,7 @@ def write_clustered_fact(fact: DataFrame, path: str) -> None:
         .sortWithinPartitions("order_month", "order_date_key", "customer_key", "product_key")
         .write.mode("overwrite")
         .partitionBy("order_month")
+        .options(**options)
         .parquet(path)
     )
 
@@ -333,23 +344,30 @@ def export_jdbc(
     batch_size: int = 10000,
     num_partitions: int = 8,
 ) -> DataFrame:
-    """Append the five star tables to ``schema`` of a JDBC database, dimensions before the fact.
+    """Add the rows of the five star tables that ``schema`` of a JDBC database lacks, dimensions before the fact.
 
-    Missing connection settings fail before any write. Returns (table_name,
-    rows) read back from the database.
+    Rows go to staging tables first. When all are there, one transaction adds
+    those whose key is new to the target tables. So a task or a whole export that
+    is stopped and repeated leaves every row once, and no other reader sees half
+    of it. Missing connection settings fail before any write. Returns
+    (table_name, rows) read back from the database.
     """
     if not url:
         raise ValueError("JDBC export needs a connection URL")
     spark = star.fact_sales.sparkSession
     props = dict(properties or {})
-    for name in STAR_TABLES:
-        frame = conform(star.tables()[name], STAR_SCHEMAS[name])
-        (
-            frame.write.mode("append")
-            .option("batchsize", batch_size)
-            .option("numPartitions", num_partitions)
-            .jdbc(url, f"{schema}.{name}", properties=props)
-        )
+    run = uuid.uuid4().hex[:8]
+    staged = {name: f"{schema}.{name}_{run}" for name in STAR_TABLES}
+    merges = []
+    try:
+        for name, stage in staged.items():
+            frame = conform(star.tables()[name], STAR_SCHEMAS[name])
+            frame.limit(0).write.mode("append").jdbc(url, f"{schema}.{name}", properties=props)  # creates an absent table
+            stage_rows(frame, url, stage, props, batch_size, num_partitions)
+            merges.append(_merge_sql(spark, url, f"{schema}.{name}", stage, frame.columns))
+        _run_sql(spark, url, props, merges)
+    finally:
+        _run_sql(spark, url, props, [f"DROP TABLE {stage}" for stage in staged.values()], missing_ok=True)
     counts = [
         spark.read.jdbc(url, f"{schema}.{name}", properties=props)
         .agg(F.count(F.lit(1)).alias("rows"))
@@ -359,6 +377,46 @@ def export_jdbc(
     return reduce(DataFrame.unionByName, counts)
 
 
+def stage_rows(frame: DataFrame, url: str, table: str, props: dict[str, str], batch_size: int, num_partitions: int) -> None:
+    """Write ``frame`` to a new table; fails if a repeated task has left rows twice."""
+    writer = frame.write.mode("overwrite").option("batchsize", batch_size).option("numPartitions", num_partitions)
+    writer.jdbc(url, table, properties=props)
+    written, wanted = frame.sparkSession.read.jdbc(url, table, properties=props).count(), frame.count()
+    if written != wanted:
+        raise RuntimeError(f"{table} has {written} rows instead of {wanted}; repeat the export")
+
+
+def _merge_sql(spark: SparkSession, url: str, table: str, stage: str, columns: list[str]) -> str:
+    """Adds the staged rows whose key, the first column, is new."""
+    names = [spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(c) for c in columns]
+    listed, key = ", ".join(names), names[0]
+    return f"INSERT INTO {table} ({listed}) SELECT {listed} FROM {stage} s WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE t.{key} = s.{key})"
+
+
+def _run_sql(spark: SparkSession, url: str, props: dict[str, str], statements: list[str], missing_ok: bool = False) -> None:
+    """Run statements on one connection: all or none, or, with ``missing_ok``, each on its own as far as possible."""
+    jvm = spark._jvm
+    settings = jvm.java.util.Properties()
+    for key, value in props.items():
+        settings.setProperty(key, value)
+    if "driver" in props:
+        jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(props["driver"])
+    connection = jvm.java.sql.DriverManager.getConnection(url, settings)
+    try:
+        connection.setAutoCommit(missing_ok)
+        for sql in statements:
+            try:
+                connection.createStatement().execute(sql)
+            except Py4JJavaError:
+                if not missing_ok:
+                    connection.rollback()
+                    raise
+        if not missing_ok:
+            connection.commit()
+    finally:
+        connection.close()
+
+
 def jdbc_export(
     spark: SparkSession,
     tables_dir: str,

@@ -44,8 +44,8 @@ def _path(state_dir: str, name: str, batch_id: int | None = None) -> str:
     return base if batch_id is None else f"{base}/batch_id={batch_id}"
 
 
-def read_sink(spark: SparkSession, state_dir: str, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """Rows of a sink table from committed batches (and batch ids below ``before``)."""
+def read_sink(spark: SparkSession, state_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """Rows of a sink table from committed batches."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     path = _path(state_dir, name)
     if not path_exists(spark, path):
@@ -57,8 +57,6 @@ def read_sink(spark: SparkSession, state_dir: str, name: str, schema: T.StructTy
         rows = rows.join(done.select("batch_id"), "batch_id", "left_semi")
     else:
         rows = rows.where(F.lit(False))
-    if before is not None:
-        rows = rows.where(F.col("batch_id") < before)
     return rows
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salestar.operators.key_history import add_keys, read_keys
 from salestar.operators.lookup import new_keys_only
 from salestar.sources.tables import STORE_TXNS_SCHEMA
 from salestar.streaming.order_stream import _path, read_sink
@@ -42,7 +43,7 @@ class StoreRevenueSink:
         spark = batch.sparkSession
         sd = self.state_dir
         unique = batch.dropDuplicates(["transaction_id"])
-        prior = read_sink(spark, sd, "seen", _SEEN, before=batch_id).select("transaction_id")
+        prior = read_keys(spark, _path(sd, "seen"), batch_id, _SEEN)
         new = new_keys_only(unique, prior, ["transaction_id"]).persist()
         q = F.col("quantity")
         new.groupBy("order_date", "store_id").agg(
@@ -51,7 +52,7 @@ class StoreRevenueSink:
             F.sum(q).cast("bigint").alias("units"),
             F.count(F.lit(1)).alias("transactions"),
         ).write.mode("overwrite").parquet(_path(sd, "store_daily", batch_id))
-        new.select("transaction_id").write.mode("overwrite").parquet(_path(sd, "seen", batch_id))
+        add_keys(new.select("transaction_id"), _path(sd, "seen"), batch_id)
         spark.createDataFrame([(1,)], "marker int").write.mode("overwrite").parquet(_path(sd, "_batches", batch_id))
         new.unpersist()
 

@@ -106,3 +106,39 @@ def test_jdbc_round_trip(spark):
         assert rows_of(warehouse.read_jdbc_table(spark, url, name, props)) == rows_of(table), name
     with pytest.raises(ValueError):
         warehouse.export_jdbc(star, None)
+
+
+def test_a_stopped_export_can_be_repeated(spark, monkeypatch):
+    star = build_star_from_raw(raw_lines_from_csv(spark, CLEAN)).star
+    url = f"jdbc:derby:memory:salestar_test_{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    merge = warehouse._merge_sql
+    monkeypatch.setattr(warehouse, "_merge_sql", lambda s, u, t, *a: "no SQL" if t.endswith("fact_sales") else merge(s, u, t, *a))
+    with pytest.raises(Exception):
+        warehouse.export_jdbc(star, url, props)
+    assert all(warehouse.read_jdbc_table(spark, url, name, props).count() == 0 for name in star.tables())
+    monkeypatch.undo()
+    for _ in range(2):
+        warehouse.export_jdbc(star, url, props)
+        for name, table in star.tables().items():
+            assert rows_of(warehouse.read_jdbc_table(spark, url, name, props)) == rows_of(table), name
+    names = spark.read.jdbc(url, "SYS.SYSTABLES", properties=props).where("TABLETYPE = 'T'").count()
+    assert names == len(star.tables())  # no staging table is left
+
+
+def test_clustered_fact_skips_row_groups_without_the_customer(spark):
+    rows = spark.range(200_000).selectExpr(
+        "id row_id", "concat('O-', id) order_id", "20200100 + cast(1 + id % 28 as int) order_date_key", "cast(null as int) ship_date_key",
+        "2 * (hash(id) & 65535) customer_key", "id % 50 product_key", "1L location_key", "'Ground' ship_mode", "cast(1 as decimal(14,2)) sales",
+    )
+    path = scratch_path(spark, "clustered-test")
+    warehouse.write_clustered_fact(rows, path)
+
+    def rows_scanned(customer):
+        found = warehouse.read_clustered_fact(spark, path).where(F.col("customer_key") == customer)
+        plan = found._jdf.queryExecution().executedPlan()
+        plan.executeCollect()
+        return plan.collectLeaves().head().metrics().get("numOutputRows").get().value()
+
+    known = rows.first()["customer_key"]
+    assert rows_scanned(known | 1) == 0 < rows_scanned(known)
