@@ -23,6 +23,7 @@ PROFILE_SIZE = 400
 DOCUMENTS_PER_LANGUAGE = 1500
 _BOUNDARY = " "
 _BLOCK_CHARS = 1 << 20
+_BLOCK_CELLS = 1 << 21
 
 
 def _letters_only(text: str) -> str:
@@ -77,7 +78,8 @@ class ProfileMatcher:
     """Scores whole texts against profiles, many texts at a time.
 
     N-grams are found by walking a table of the profiles' n-grams letter by
-    letter for all positions of a block of texts at once. N-grams in no
+    letter for all positions of a block of texts at once. Distances are added up
+    over the n-grams that a text holds, however many the profiles have. N-grams in no
     profile say nothing about which language is nearer and are left out of the
     document's ranking.
     """
@@ -114,10 +116,11 @@ class ProfileMatcher:
             self.ranks[i] = [places.get(g, -1) for g in self.ngrams]
         self.missing = max(map(len, profiles.values()), default=0)
 
-    def _counts(self, texts: list[str]) -> np.ndarray:
+    def _known_ngrams(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The profiles' n-grams that occur in ``texts``: number of the text, number of the n-gram, occurrences."""
         joined = _BOUNDARY + _BOUNDARY.join(texts) + _BOUNDARY
         lengths = np.array([len(t) + 1 for t in texts])
-        owner = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
+        owner = np.repeat(np.arange(len(texts), dtype=np.int64), lengths)
         points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
         codes = self.char[points]
         if (unknown := codes == 0).any():
@@ -131,32 +134,36 @@ class ProfileMatcher:
             hit = np.flatnonzero((column >= 0) & (node > 0))
             counts += np.bincount(owner[hit] * len(self.ngrams) + column[hit], minlength=len(counts))
             node = self.next[node[:-1] * self.width + codes[n : len(node) - 1 + n]]
-        return counts.reshape(len(texts), -1)
+        cells = np.flatnonzero(counts)
+        return cells // len(self.ngrams), cells % len(self.ngrams), counts[cells]
 
     def _match(self, texts: list[str]) -> Iterator[tuple[str, float]]:
-        counts = self._counts(texts)
-        order = np.argsort(-counts, axis=1, kind="stable")
-        places = np.empty_like(order)
-        np.put_along_axis(places, order, np.arange(order.shape[1])[None, :], axis=1)
-        present = (counts > 0) & (places < self.missing)
-        distance = np.stack(
-            [np.where(present, np.where(r < 0, self.missing, np.abs(places - r)), 0).sum(1) for r in self.ranks], axis=1
-        )
-        worst = np.maximum(present.sum(1) * self.missing, 1)
-        nearest = distance.argmin(1)
+        owner, ngram, count = self._known_ngrams(texts)
+        order = np.lexsort((ngram, -count, owner))
+        owner, ngram = owner[order], ngram[order]
+        place = np.arange(len(owner)) - np.searchsorted(owner, owner)
+        ranked = place < self.missing
+        owner, ngram, place = owner[ranked], ngram[ranked], place[ranked]
+        distance = np.empty((len(self.langs), len(texts)))
+        for k, ranks in enumerate(self.ranks):
+            rank = ranks[ngram]
+            distance[k] = np.bincount(owner, np.where(rank < 0, self.missing, np.abs(place - rank)), minlength=len(texts))
+        known = np.bincount(owner, minlength=len(texts))
+        nearest = distance.argmin(0)
         for i, k in enumerate(nearest):
-            yield self.langs[k], float(np.clip(1 - distance[i, k] / worst[i], 0, 1)) if present[i].any() else 0.0
+            yield self.langs[k], float(np.clip(1 - distance[k, i] / (known[i] * self.missing), 0, 1)) if known[i] else 0.0
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """(language, score) of each text; ``und`` and 0 where it has no letter or nothing was learnt."""
         out: list[tuple[str, float]] = [(UNDETERMINED, 0.0)] * len(texts)
         block: list[int] = []
         size = 0
+        most = max(1, min(1000, _BLOCK_CELLS // max(len(self.ngrams), 1)))  # bounds the table of counts
         for i, text in enumerate(texts):
             if self.langs and text and any(map(str.isalpha, text)):
                 block.append(i)
                 size += len(text)
-            if block and (size >= _BLOCK_CHARS or i == len(texts) - 1 or len(block) == 1000):
+            if block and (size >= _BLOCK_CHARS or i == len(texts) - 1 or len(block) == most):
                 for k, found in zip(block, self._match([texts[k].lower() for k in block])):
                     out[k] = found
                 block, size = [], 0
