@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from salestar.llm.chat import complete_conversations, render
 from salestar.llm.language import ProfileMatcher, document_languages, identify_languages, learn_profiles
 from salestar.llm.licenses import RULES as LICENCE_RULES
-from salestar.llm.licenses import SENTENCES, find_licenses
+from salestar.llm.licenses import MENTIONS, NOTICES, SENTENCES, find_licenses
 from salestar.llm.mixing import mix_documents, rake
 from salestar.llm.url_filter import bloom_filter, judge_urls
 from salestar.llm.weighted_fingerprints import fingerprint, likeness, signatures
@@ -59,6 +59,24 @@ def test_language_of_odd_texts(spark):
     assert learn_profiles(table.limit(0)) == {}
 
 
+def test_predicted_language_is_the_nearest_by_plain_counting():
+    # Made-up profiles of many languages that share n-grams, and texts of their letters.
+    rng = random.Random(4)
+    grams = ["".join(rng.choices("abcde", k=rng.randint(1, 4))) for _ in range(300)]
+    profiles = {f"l{i:02}": list(dict.fromkeys(rng.choices(grams, k=60)))[:40] for i in range(50)}
+    texts = [" ".join("".join(rng.choices("abcdef", k=rng.randint(1, 9))) for _ in range(rng.randint(1, 60))) for _ in range(200)]
+    missing = max(map(len, profiles.values()))
+    best = {g: min(p.index(g) for p in profiles.values() if g in p) for p in profiles.values() for g in p}
+    for text, (lang, score) in zip(texts, ProfileMatcher(profiles).predict(texts)):
+        counts = {g: n for g in best if (n := sum(text.startswith(g, i) for i in range(len(text))))}
+        ranked = sorted(counts, key=lambda g: (-counts[g], best[g], g))[:missing]
+        distances = {
+            k: sum(abs(i - p.index(g)) if g in p else missing for i, g in enumerate(ranked)) for k, p in profiles.items()
+        }
+        assert lang == min(distances, key=lambda k: (distances[k], k))
+        assert score == pytest.approx(max(0, 1 - distances[lang] / (missing * len(ranked))))
+
+
 def test_licences_need_their_sentences_in_order(spark):
     bsd = [SENTENCES[f"bsd-{part}"] for part in ("redistribute", "source", "binary", "names")]
     texts = {
@@ -87,6 +105,37 @@ def test_every_licence_is_found_by_its_full_notice(spark):
     assert licences == {i: [*extra.get(licence, []), licence] for i, (licence, _) in enumerate(LICENCE_RULES)}
 
 
+def test_short_notices_tags_and_continued_sentences(spark):
+    notices = [(f"{notice} {mention}, as shown.", [licence]) for mention, licence in MENTIONS.items() for notice in NOTICES]
+    lgpl = "This library is free software; " + SENTENCES["lgpl21-redistribute"].replace(" the ", "\n * the ")
+    others = [
+        ("This project is licensed under the MIT License - see the LICENSE file for details.", ["MIT"]),
+        ("ISC License\n\nCopyright (c) 2020 Someone\n\n" + SENTENCES["isc-permission"].replace(" for ", "\nfor "), ["ISC"]),
+        ("/*\n * " + lgpl, ["LGPL-2.1-or-later"]),
+        (SENTENCES["mpl2-form"] + " 2.0. If a copy was not distributed, get one.", ["MPL-2.0"]),
+        ("// SPDX-License-Identifier: Apache-2.0\nint x;", ["Apache-2.0"]),
+        ("int x;\n# SPDX-License-Identifier: GPL-2.0+\n", ["GPL-2.0-or-later"]),
+        ("SPDX-License-Identifier: GPL-3.0", ["GPL-3.0-only"]),
+        ("Licences such as the MIT License and the Apache License, Version 2.0, are short. They grant rights.", None),
+        ("The MIT License is released under debate. MIT is a university.", None),
+    ]
+    cases = notices + others
+    found = find_licenses(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id bigint, text string"))
+    licences = {r.doc_id: r.licenses for r in found.collect()}
+    assert [licences.get(i) for i in range(len(cases))] == [want for _, want in cases]
+
+
+def test_licences_of_own_tables(spark):
+    # Made-up licences: one needs two sentences, another one that no table holds.
+    sentences = spark.createDataFrame([("a", "Use it: well."), ("b", "Share it with all."), ("b", "Share with everyone.")], "name string, sentence string")
+    rules = spark.createDataFrame([("both", ["a", "b"]), ("lost", ["b", "c"]), ("twice", ["b", "b"])], "license string, names array<string>")
+    texts = ["Use it: well. Or not. Share with everyone.", "Share it with all. Use it: well.", "Share it with all. Share with everyone."]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: (r.licenses, r.sentences) for r in find_licenses(table, sentences, rules).collect()}
+    assert found == {0: (["both"], ["a/1", "a/2", "b"]), 1: ([], ["b", "a/1", "a/2"]), 2: (["twice"], ["b", "b"])}
+    assert find_licenses(table.limit(0), sentences, rules).count() == 0
+
+
 def test_likeness_estimates_the_overlap_of_weighted_words(spark):
     rng = random.Random(8)
     base = [f"w{rng.randrange(60)}" for _ in range(300)]
