@@ -13,7 +13,9 @@ split, so a test row sees the actuals of earlier test days.
 from __future__ import annotations
 
 from datetime import timedelta
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors
@@ -54,8 +56,11 @@ GBT_PARAMS = {
 }
 
 
-# Daily totals are noisy: a leaf holds at least this share of the days. Chosen on training days only.
-DAILY_TOTAL_PARAMS = {"minWeightFractionPerNode": 0.12}
+# Least shares of the training days that a leaf may hold; the more noise, the larger the best one.
+LEAF_SHARES = (0.0, 0.03, 0.1, 0.3)
+# While leaf sizes are compared, fewer and larger steps replace the 400 small ones.
+COMPARISON_PARAMS = {"maxIter": 40, "stepSize": 0.2}
+COMPARISON_ORIGINS = 2
 
 
 def holdout_size(n: int) -> int:
@@ -141,6 +146,33 @@ def fit_forecaster(train: DataFrame, label: str, **params):
     return Pipeline(stages=[assembler, gbt]).fit(train)
 
 
+def choose_leaf_share(train: DataFrame, label: str = "sales", shares: tuple[float, ...] = LEAF_SHARES) -> float:
+    """The least leaf size whose forecasts are best on later days of ``train`` itself.
+
+    From each of several origins, every candidate learns from the days before
+    and forecasts the block of days after it; the smallest mean absolute error
+    wins, and the larger leaf if two are equal. Fewer than 12 days have no
+    room for this and get the largest leaf.
+    """
+    bounds = train.agg(F.count("*").alias("n"), F.max("order_date").alias("last")).first()
+    block = bounds["n"] // (3 * COMPARISON_ORIGINS)
+    if block < 2:
+        return max(shares)
+
+    def error(trial: tuple[float, int]) -> float:
+        share, back = trial
+        origin = bounds["last"] - timedelta(days=block * back)
+        model = fit_forecaster(train.where(F.col("order_date") <= F.lit(origin)), label, minWeightFractionPerNode=share, **COMPARISON_PARAMS)
+        after = train.where((F.col("order_date") > F.lit(origin)) & (F.col("order_date") <= F.lit(origin + timedelta(days=block))))
+        return model.transform(after).agg(F.avg(F.abs(F.col(label) - F.col("prediction")))).first()[0]
+
+    trials = [(share, back) for share in shares for back in range(1, COMPARISON_ORIGINS + 1)]
+    with ThreadPool(len(trials)) as pool:  # small Spark jobs, which leave most of a cluster idle one by one
+        errors = pool.map(inheritable_thread_target(train.sparkSession)(error), trials)
+    totals = {share: sum(e for (s, _), e in zip(trials, errors) if s == share) for share in shares}
+    return min(shares, key=lambda share: (totals[share], -share))
+
+
 def backtest(split: DataFrame, label: str = "sales", keys: tuple[str, ...] = (), **params) -> DataFrame:
     """Train on rows with is_test false, predict the test rows; absolute error per row."""
     train = split.where(~F.col("is_test")).cache()
@@ -172,7 +204,7 @@ def forecast_ahead(fact: DataFrame, days: int = 30, **params) -> DataFrame:
     """
     spark = fact.sparkSession
     features = chronological_split(forecast_features(fact)).drop("is_test").checkpoint(eager=True)
-    model = fit_forecaster(features, "sales", **{**DAILY_TOTAL_PARAMS, **params})
+    model = fit_forecaster(features, "sales", **{"minWeightFractionPerNode": choose_leaf_share(features), **params})
     last = features.agg(F.max(F.struct("order_date", "trend"))).first()[0]
     recent = daily_sales_series(fact).orderBy(F.desc("order_date")).limit(WARM_UP_DAYS).collect()
     series = [r["sales"] for r in reversed(recent)]

@@ -253,11 +253,13 @@ def run_forecast_backtest(fact: DataFrame, out_dir: str | None = None, **params)
     """Backtest the boosted-tree forecaster of total daily sales.
 
     Writes ``sales_forecast`` and ``forecast_metrics`` under ``out_dir`` when
-    given. The split rows are checkpointed so the 400 training rounds read
-    materialised rows; fewer than 36 series days raise ``ValueError``.
+    given. The least leaf size is chosen on the training days. The split rows
+    are checkpointed so the 400 training rounds read materialised rows; fewer
+    than 36 series days raise ``ValueError``.
     """
     split = forecasting.chronological_split(forecasting.forecast_features(fact)).checkpoint(eager=True)
-    forecast = forecasting.backtest(split, label="sales", **{**forecasting.DAILY_TOTAL_PARAMS, **params}).checkpoint(eager=True)
+    leaf = forecasting.choose_leaf_share(split.where("not is_test"))
+    forecast = forecasting.backtest(split, label="sales", **{"minWeightFractionPerNode": leaf, **params}).checkpoint(eager=True)
     metrics = forecasting.forecast_metrics(forecast, "sales")
     if out_dir is not None:
         forecast.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/sales_forecast")

@@ -117,3 +117,14 @@ def test_model_beats_training_mean_on_weekly_pattern(spark):
     mean_mae = sum(abs(r["sales"] - train_mean) for r in result) / len(result)
     assert len(result) == forecasting.holdout_size(160 - 28)
     assert model_mae < mean_mae
+
+
+def test_leaf_size_follows_the_noise_of_the_series(spark):
+    # Made-up series: one is a weekly pattern alone, the other noise alone.
+    rng, start = random.Random(3), dt.date(2020, 1, 6)
+    weekly = {i: _weekly(start + dt.timedelta(days=i)) for i in range(200)}
+    noise = {i: rng.expovariate(1 / 1000.0) for i in range(200)}
+    features = [forecasting.forecast_features(_fact(spark, values, start)).checkpoint() for values in (weekly, noise)]
+    regular, random_days = map(forecasting.choose_leaf_share, features)
+    assert regular < random_days
+    assert forecasting.choose_leaf_share(features[0].orderBy("order_date").limit(8)) == max(forecasting.LEAF_SHARES)
