@@ -7,9 +7,10 @@ any other unit vector can be estimated without bias, and the error has a known
 bound. Only pairs whose upper bound reaches the threshold are computed exactly.
 
 Pairs are met in buckets: vectors of one label that agree in all signs of a
-group of 16 share a bucket, and there are enough groups that a pair at the
-threshold shares at least one in all but about one of 700 cases. Large buckets are cut into
-pieces that are compared two at a time, in separate tasks.
+group share a bucket. The more vectors a label has, the more signs make a group,
+so that chance meetings stay few, and there are enough groups that a pair at the
+threshold misses all of them in about one of 700 cases. Large buckets are cut
+into pieces that are compared two at a time, in separate tasks.
 
 Equal vectors are coded and compared once, however many rows hold them; their
 number is carried along and counted in every link.
@@ -17,6 +18,7 @@ number is carried along and counted in every link.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,19 +26,22 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from salestar.llm.components import connected_components
 from salestar.session import materialize
 
 THRESHOLD = 0.93
-GROUP_BITS = 16
-GROUPS = 50
+#: Part of the pairs at the threshold that may share no sign group, if signs were independent.
+MISSED = 0.001
 #: Standard errors between an estimate and its bound.
 CONFIDENCE = 4.0
 PIECE_ROWS = 512
+#: Vectors that are turned at once, which bounds the memory of many sign groups.
+TURNED_ROWS = 1024
 SEED = 7
 
-_CODED = "vector_key bigint, copies bigint, label string, unit array<double>, code binary, factor double, marks array<int>"
+BUCKET_ORDER = ["bucket", "label", "group"]
 _FOUND = "vector_key bigint, n_links bigint, reached bigint"
 _USABLE = """
     vec_id is not null and label is not null and size(embedding) > 0
@@ -52,15 +57,42 @@ def rotations(size: int, count: int, seed: int = SEED) -> np.ndarray:
     return q * np.sign(np.diagonal(r, axis1=1, axis2=2))[:, None, :]
 
 
-def encode(units: np.ndarray, groups: int = GROUPS, seed: int = SEED) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Binary codes (n, size), correction factors (n) and the ``groups`` sign groups (n, groups) of unit vectors."""
+def sign_groups(vectors: int, threshold: float = THRESHOLD) -> tuple[int, int]:
+    """How many signs make a group, and how many groups there are, for a label with so many ``vectors``.
+
+    Two vectors at the threshold agree in a sign with probability p, so with b
+    signs a group their number grows as p^-b, while every vector meets about
+    vectors / 2^b others by chance in each. The product of groups and rows to
+    handle in them is least at the b taken here.
+    """
+    agree = min(1 - math.acos(threshold) / math.pi, 0.99)
+    loss = -math.log(agree)
+    bits = max(1, round(math.log2(max(vectors, 1) * (math.log(2) - loss) / loss)))
+    return bits, math.ceil(math.log(MISSED) / math.log1p(-(agree**bits)))
+
+
+def encode(units: np.ndarray, turns: np.ndarray, bits: int, groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Binary codes (n, size), correction factors (n) and sign groups (n, groups, bits) of unit vectors.
+
+    The first of the rotations ``turns`` makes the code, the others the groups.
+    """
     size = units.shape[1]
-    turned = np.einsum("nd,rde->nre", units, rotations(size, 1 + -(-groups * GROUP_BITS // size), seed))
+    turned = units @ turns.transpose(1, 0, 2).reshape(size, -1)
     signs = turned > 0
-    code = signs[:, 0]
-    factor = np.abs(turned[:, 0]).sum(1) / np.sqrt(size)
-    bits = signs[:, 1:].reshape(len(units), -1)[:, : groups * GROUP_BITS].reshape(len(units), groups, GROUP_BITS)
-    return code, factor, bits @ (1 << np.arange(GROUP_BITS))
+    factor = np.abs(turned[:, :size]).sum(1) / np.sqrt(size)
+    return signs[:, :size], factor, signs[:, size : size + groups * bits].reshape(-1, groups, bits)
+
+
+def marks_of(signs: np.ndarray) -> np.ndarray:
+    """One number for each sign group (n, groups, bits)."""
+    return signs @ (1 << np.arange(signs.shape[2], dtype=np.int64))
+
+
+def unit_vectors(vectors: pd.Series | np.ndarray) -> np.ndarray:
+    """Vectors of one size, in double precision and of unit length."""
+    raw = np.stack(vectors).astype(np.float64)
+    raw /= np.abs(raw).max(1, keepdims=True)  # keeps the squares within range
+    return raw / np.linalg.norm(raw, axis=1, keepdims=True)
 
 
 def estimates(turned: np.ndarray, code: np.ndarray, factor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,23 +103,35 @@ def estimates(turned: np.ndarray, code: np.ndarray, factor: np.ndarray) -> tuple
     return turned @ coarse.T / factor, error
 
 
-def coded_vectors(vectors: DataFrame, groups: int = GROUPS) -> DataFrame:
-    """``vectors`` (vector_key, copies, label, embedding) as unit vectors with codes, factors and sign groups."""
+def coded_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``vectors`` (vector_key, copies, label, embedding) with codes, factors and sign groups.
+
+    ``marks`` has a number for each sign group, ``signs`` the same in packed form.
+    """
 
     def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        turns: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
-            for _, rows in batch.groupby(batch["embedding"].map(len)):
-                raw = np.stack(rows["embedding"].to_numpy()).astype(np.float64)
-                raw /= np.abs(raw).max(1, keepdims=True)  # keeps the squares within range
-                units = raw / np.linalg.norm(raw, axis=1, keepdims=True)
-                code, factor, marks = encode(units, groups)
-                yield rows[["vector_key", "copies", "label"]].assign(
-                    unit=list(units), code=[c.tobytes() for c in np.packbits(code, axis=1)], factor=factor, marks=list(marks.astype(np.int32))
-                )
+            shapes = batch["label_vectors"].map({n: sign_groups(n, threshold) for n in batch["label_vectors"].unique()})
+            for (size, (bits, groups)), alike in batch.groupby([batch["embedding"].map(len), shapes]):
+                count = 1 + -(-groups * bits // size)
+                if (size, count) not in turns:
+                    turns[size, count] = rotations(size, count)
+                for start in range(0, len(alike), TURNED_ROWS):
+                    rows = alike.iloc[start : start + TURNED_ROWS]
+                    code, factor, signs = encode(unit_vectors(rows["embedding"]), turns[size, count], bits, groups)
+                    yield rows.drop(columns="label_vectors").assign(
+                        code=[c.tobytes() for c in np.packbits(code, axis=1)], factor=factor, sign_bits=bits,
+                        signs=[c.tobytes() for c in np.packbits(signs.reshape(len(rows), -1), axis=1)], marks=list(marks_of(signs)),
+                    )
 
     # Vectors of different lengths have no cosine, so the length is part of the label.
-    label = F.concat_ws(":", F.size("embedding"), F.col("label").cast("string")).alias("label")
-    return vectors.select("vector_key", "copies", label, F.col("embedding").cast("array<double>")).mapInPandas(coded, _CODED)
+    rows = vectors.withColumn("label", F.concat_ws(":", F.size("embedding"), F.col("label").cast("string")))
+    rows = rows.select("vector_key", "copies", "label", "embedding")
+    sizes = rows.groupBy("label").agg(F.count("*").alias("label_vectors"))
+    made = StructType([*rows.schema]).add("code", "binary").add("factor", "double").add("sign_bits", "integer")
+    made = made.add("signs", "binary").add("marks", ArrayType(LongType()))
+    return rows.join(sizes, "label").select(*rows.columns, "label_vectors").mapInPandas(coded, made)
 
 
 def buckets(vectors: DataFrame) -> DataFrame:
@@ -103,7 +147,7 @@ def buckets(vectors: DataFrame) -> DataFrame:
     dealt = places.join(shared, key).withColumns({"piece": F.pmod("vector_key", pieces), "other": F.explode(F.sequence(F.lit(0), pieces - 1))})
     low, high = F.least("piece", "other"), F.greatest("piece", "other")
     return dealt.select("vector_key", "group", "piece", (low != high).alias("crossed"), F.xxhash64(*key, low, high).alias("bucket")).join(
-        vectors, "vector_key"
+        vectors.drop("marks"), "vector_key"
     )
 
 
@@ -114,24 +158,25 @@ class _Bucket:
         def numbers(name: str) -> np.ndarray:
             return rows[name].to_numpy()
 
-        def lists(name: str) -> np.ndarray:
-            return np.stack(rows[name].to_numpy())
+        def signs(name: str) -> np.ndarray:
+            packed = np.frombuffer(b"".join(rows[name].to_pylist()), np.uint8)
+            return np.unpackbits(packed.reshape(len(rows), -1), axis=1)
 
         self.key, self.copies, self.piece, self.factor = map(numbers, ["vector_key", "copies", "piece", "factor"])
-        self.label, self.unit, self.marks = numbers("label"), lists("unit"), lists("marks")
-        packed = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint8).reshape(len(self.key), -1)
-        self.code = np.unpackbits(packed, axis=1)[:, : self.unit.shape[1]]
-        self.group, self.crossed = rows["group"][0].as_py(), rows["crossed"][0].as_py()
+        self.unit = unit_vectors(numbers("embedding"))
+        self.code = signs("code")[:, : self.unit.shape[1]]
+        self.group, self.crossed, bits = (rows[name][0].as_py() for name in ["group", "crossed", "sign_bits"])
+        #: The sign groups before the bucket's own.
+        self.marks = marks_of(signs("signs")[:, : self.group * bits].reshape(len(self.key), self.group, bits))
 
     def links(self, threshold: float, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (i, j) with a cosine of at least ``threshold`` that share no earlier group."""
         about, error = estimates(self.unit @ turn, self.code, self.factor)
         i, j = np.nonzero(np.triu(about + CONFIDENCE * error >= threshold, 1))
-        wanted = self.label[i] == self.label[j]
         if self.crossed:  # pairs of one piece have met in the piece's own bucket
-            wanted &= self.piece[i] != self.piece[j]
-        i, j = i[wanted], j[wanted]
-        wanted = ~(self.marks[i, : self.group] == self.marks[j, : self.group]).any(1)
+            wanted = self.piece[i] != self.piece[j]
+            i, j = i[wanted], j[wanted]
+        wanted = ~(self.marks[i] == self.marks[j]).any(1)
         i, j = i[wanted], j[wanted]
         exact = np.concatenate([np.einsum("nd,nd->n", self.unit[a], self.unit[b]) for a, b in _chunks(i, j)] or [np.zeros(0)])
         return i[exact >= threshold], j[exact >= threshold]
@@ -158,8 +203,9 @@ def _linked(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.
     turns: dict[int, np.ndarray] = {}
 
     def found(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        keys = rows["bucket"].to_numpy()
-        edges = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True])
+        # Two buckets may have the same hash, so label and group tell them apart as well.
+        keys = [rows[name].to_numpy() for name in BUCKET_ORDER]
+        edges = np.flatnonzero(np.r_[True, np.any([k[1:] != k[:-1] for k in keys], axis=0), True])
         out = []
         for start, end in zip(edges[:-1], edges[1:]):
             if end - start > 1:
@@ -189,11 +235,11 @@ def _linked(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.
         yield from found(rest)
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, groups: int = GROUPS) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding, label).
 
     Vectors with equal labels are linked when their cosine, in double
-    precision, is at least ``threshold``. No link is below it; a pair right at
+    precision, is at least ``threshold`` (above 0, at most 1). No link is below it; a pair right at
     it is missed in about one case of 700, closer pairs less often.
     ``n_links`` counts other vectors linked directly, ``component_id`` is the
     smallest vec_id reachable by links, itself included, and ``kept`` marks the
@@ -202,14 +248,16 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, gro
     Repeated rows count as one vector and come back as often as they occur; a
     vec_id with several vectors stands for each of them apart. Other columns are ignored.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
     key = F.when(F.expr(_USABLE), F.xxhash64("label", "embedding")).alias("vector_key")
     rows = vectors.select("vec_id", "embedding", "label", key)
     usable = rows.filter("vector_key is not null")
     owners = usable.select("vector_key", "vec_id").distinct().groupBy("vector_key")
     owners = materialize(owners.agg(F.min("vec_id").cast("bigint").alias("first_id"), F.count("*").alias("copies")), "vector-owners")
     different = usable.select("vector_key", "label", "embedding").dropDuplicates(["vector_key"]).join(owners, "vector_key")
-    coded = materialize(coded_vectors(different, groups), "coded-vectors")
-    met = buckets(coded).repartition("bucket").sortWithinPartitions("bucket")
+    coded = materialize(coded_vectors(different, threshold), "coded-vectors")
+    met = buckets(coded).repartition("bucket").sortWithinPartitions(*BUCKET_ORDER)
     links = materialize(met.mapInArrow(lambda batches: _linked(batches, threshold), _FOUND), "vector-links")
     counts = links.groupBy("vector_key").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(links.select(F.col("vector_key").alias("a"), F.col("reached").alias("b")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salestar.llm.components import connected_components
 from salestar.llm.simhash import close_links, near_duplicates, one_of_each, text_fingerprint
-from salestar.llm.vectors import encode, estimates, near_duplicate_vectors, rotations
+from salestar.llm.vectors import encode, estimates, marks_of, near_duplicate_vectors, rotations, sign_groups
 
 DOCUMENTS = "doc_id bigint, text string, n int"
 
@@ -93,7 +93,8 @@ def test_estimates_are_unbiased_and_bounded():
     rng = np.random.default_rng(2)
     units = rng.standard_normal((400, 64))
     units /= np.linalg.norm(units, axis=1, keepdims=True)
-    code, factor, marks = encode(units)
+    code, factor, signs = encode(units, rotations(64, 14), 16, 50)
+    marks = marks_of(signs)
     about, error = estimates(units @ rotations(64, 1)[0], code, factor)
     off = (about - units @ units.T)[~np.eye(400, dtype=bool)]
     assert abs(off.mean()) < 0.002
@@ -101,14 +102,26 @@ def test_estimates_are_unbiased_and_bounded():
     assert marks.min() >= 0 and marks.max() < 1 << 16
 
 
-def test_pairs_at_the_threshold_share_a_sign_group():
+@pytest.mark.parametrize("label_vectors", [100, 10_000, 1_000_000])
+def test_pairs_at_the_threshold_share_a_sign_group(label_vectors):
     rng = np.random.default_rng(4)
     first, other = rng.standard_normal((2, 20_000, 64))
     first /= np.linalg.norm(first, axis=1, keepdims=True)
     other -= (other * first).sum(1, keepdims=True) * first
     other /= np.linalg.norm(other, axis=1, keepdims=True)
     second = 0.93 * first + np.sqrt(1 - 0.93**2) * other
-    assert (encode(first)[2] == encode(second)[2]).any(1).mean() > 0.998
+    bits, groups = sign_groups(label_vectors)
+    turns = rotations(64, 1 + -(-groups * bits // 64))
+    marks = [np.concatenate([marks_of(encode(part, turns, bits, groups)[2]) for part in np.array_split(v, 20)]) for v in (first, second)]
+    assert marks[0].shape == (20_000, groups)
+    assert (marks[0] == marks[1]).any(1).mean() > 0.998
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.93, 1.0])
+def test_chance_meetings_stay_few_as_labels_grow(threshold):
+    shapes = {n: sign_groups(n, threshold) for n in [1, 1000, 10**6, 10**9]}
+    assert all(bits >= 1 and groups >= 1 for bits, groups in shapes.values())
+    assert all(n / 2**bits <= 2.1 for n, (bits, _) in shapes.items())
 
 
 def test_vector_links_match_brute_force(spark):
@@ -130,6 +143,14 @@ def test_vector_links_match_brute_force(spark):
     assert np.mean([found[i].component_id == c for i, c in components.items()]) > 0.98
 
 
+def test_no_vectors_and_columns_with_clashing_names(spark):
+    schema = "vec_id bigint, embedding array<float>, label int, vector_key string, code int, marks int, component_id string"
+    assert near_duplicate_vectors(spark.createDataFrame([], schema)).collect() == []
+    rows = [(i, v, 1, "own", 0, 0, "own") for i, v in [(3, [1.0, 0.0]), (4, [1.0, 0.01]), (5, [0.0, 1.0])]]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, schema))
+    assert sorted(map(tuple, found.collect())) == [(3, 1, 3, True), (4, 1, 3, False), (5, 0, 5, True)]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     odd = [None, [], [0.0, 0.0], [1.0, None], [nan, 1.0], [inf, 1.0], [1.0, 0.0, 0.0]]
