@@ -24,6 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
@@ -37,6 +38,8 @@ MISSED = 0.001
 #: Standard errors between an estimate and its bound.
 CONFIDENCE = 4.0
 PIECE_ROWS = 512
+#: Buckets of up to so many rows are compared many at a time.
+SMALL_BUCKET = 32
 #: Vectors that are turned at once, which bounds the memory of many sign groups.
 TURNED_ROWS = 1024
 SEED = 7
@@ -88,19 +91,29 @@ def marks_of(signs: np.ndarray) -> np.ndarray:
     return signs @ (1 << np.arange(signs.shape[2], dtype=np.int64))
 
 
-def unit_vectors(vectors: pd.Series | np.ndarray) -> np.ndarray:
-    """Vectors of one size, in double precision and of unit length."""
-    raw = np.stack(vectors).astype(np.float64)
+def unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    """The rows of ``vectors`` in double precision and of unit length."""
+    raw = vectors.astype(np.float64)
     raw /= np.abs(raw).max(1, keepdims=True)  # keeps the squares within range
     return raw / np.linalg.norm(raw, axis=1, keepdims=True)
 
 
 def estimates(turned: np.ndarray, code: np.ndarray, factor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Estimated inner products of rotated unit vectors (rows) with coded ones (columns), and the standard errors."""
-    size = code.shape[1]
-    coarse = (2.0 * code - 1) / np.sqrt(size)
-    error = np.sqrt(np.maximum(1 - factor**2, 0) / (factor**2 * max(size - 1, 1)))
-    return turned @ coarse.T / factor, error
+    return turned @ _coarse(code).T / factor, _standard_error(factor, code.shape[1])
+
+
+def pair_estimates(turned: np.ndarray, code: np.ndarray, factor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``estimates``, but of each rotated vector with the coded one in the same row only."""
+    return np.einsum("nd,nd->n", turned, _coarse(code)) / factor, _standard_error(factor, code.shape[1])
+
+
+def _coarse(code: np.ndarray) -> np.ndarray:
+    return (2.0 * code - 1) / np.sqrt(code.shape[1])
+
+
+def _standard_error(factor: np.ndarray, size: int) -> np.ndarray:
+    return np.sqrt(np.maximum(1 - factor**2, 0) / (factor**2 * max(size - 1, 1)))
 
 
 def coded_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -119,7 +132,7 @@ def coded_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame
                     turns[size, count] = rotations(size, count)
                 for start in range(0, len(alike), TURNED_ROWS):
                     rows = alike.iloc[start : start + TURNED_ROWS]
-                    code, factor, signs = encode(unit_vectors(rows["embedding"]), turns[size, count], bits, groups)
+                    code, factor, signs = encode(unit_vectors(np.stack(rows["embedding"])), turns[size, count], bits, groups)
                     yield rows.drop(columns="label_vectors").assign(
                         code=[c.tobytes() for c in np.packbits(code, axis=1)], factor=factor, sign_bits=bits,
                         signs=[c.tobytes() for c in np.packbits(signs.reshape(len(rows), -1), axis=1)], marks=list(marks_of(signs)),
@@ -151,35 +164,62 @@ def buckets(vectors: DataFrame) -> DataFrame:
     )
 
 
-class _Bucket:
-    """The vectors of one bucket as arrays."""
-
-    def __init__(self, rows: pa.RecordBatch | pa.Table) -> None:
-        def numbers(name: str) -> np.ndarray:
-            return rows[name].to_numpy()
-
-        def signs(name: str) -> np.ndarray:
-            packed = np.frombuffer(b"".join(rows[name].to_pylist()), np.uint8)
-            return np.unpackbits(packed.reshape(len(rows), -1), axis=1)
-
-        self.key, self.copies, self.piece, self.factor = map(numbers, ["vector_key", "copies", "piece", "factor"])
-        self.unit = unit_vectors(numbers("embedding"))
-        self.code = signs("code")[:, : self.unit.shape[1]]
-        self.group, self.crossed, bits = (rows[name][0].as_py() for name in ["group", "crossed", "sign_bits"])
-        #: The sign groups before the bucket's own.
-        self.marks = marks_of(signs("signs")[:, : self.group * bits].reshape(len(self.key), self.group, bits))
-
-    def links(self, threshold: float, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (i, j) with a cosine of at least ``threshold`` that share no earlier group."""
-        about, error = estimates(self.unit @ turn, self.code, self.factor)
-        i, j = np.nonzero(np.triu(about + CONFIDENCE * error >= threshold, 1))
-        if self.crossed:  # pairs of one piece have met in the piece's own bucket
-            wanted = self.piece[i] != self.piece[j]
-            i, j = i[wanted], j[wanted]
-        wanted = ~(self.marks[i] == self.marks[j]).any(1)
-        i, j = i[wanted], j[wanted]
-        exact = np.concatenate([np.einsum("nd,nd->n", self.unit[a], self.unit[b]) for a, b in _chunks(i, j)] or [np.zeros(0)])
-        return i[exact >= threshold], j[exact >= threshold]
+class _Buckets:
+    """Rows of whole buckets, one bucket after the other, as arrays; all vectors have one size and one width of sign groups."""
+
+    def __init__(self, rows: pa.Table, turns: dict[int, np.ndarray]) -> None:
+        self.key, self.copies, self.piece, self.crossed, self.group, self.factor = (
+            rows[name].to_numpy() for name in ["vector_key", "copies", "piece", "crossed", "group", "factor"]
+        )
+        self.unit = unit_vectors(rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1))
+        size = self.unit.shape[1]
+        if size not in turns:
+            turns[size] = rotations(size, 1)[0]
+        self.turned = self.unit @ turns[size]
+        self.code = _unpacked(rows["code"])[:, :size]
+        self.sign_bits, self.signs = rows["sign_bits"][0].as_py(), rows["signs"]
+        # Two buckets may have the same hash, so label and group tell them apart as well.
+        keys = [rows[name].to_numpy() for name in BUCKET_ORDER]
+        self.edges = np.flatnonzero(np.r_[True, np.any([k[1:] != k[:-1] for k in keys], axis=0), True])
+
+    def possible(self, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs (i, j) of one bucket whose estimated cosine may reach ``threshold``."""
+        sizes = np.diff(self.edges)
+        large = sizes > SMALL_BUCKET
+        for start, end in zip(self.edges[:-1][large], self.edges[1:][large]):
+            about, error = estimates(self.turned[start:end], self.code[start:end], self.factor[start:end])
+            i, j = np.nonzero(np.triu(about + CONFIDENCE * error >= threshold, 1))
+            yield i + start, j + start
+        # The pairs of all small buckets at once: every row with those after it in its bucket.
+        row = np.arange(len(self.key))
+        after = np.where(np.repeat(large, sizes), 0, np.repeat(self.edges[1:], sizes) - row - 1)
+        i = np.repeat(row, after)
+        j = i + 1 + np.arange(len(i)) - np.repeat(np.cumsum(after) - after, after)
+        for a, b in self._chunks(i, j):
+            about, error = pair_estimates(self.turned[a], self.code[b], self.factor[b])
+            near = about + CONFIDENCE * error >= threshold
+            yield a[near], b[near]
+
+    def links(self, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (i, j) of one bucket with a cosine of at least ``threshold`` that share no earlier sign group."""
+        found = [np.zeros((2, 0), np.int64)]
+        for i, j in self.possible(threshold):
+            wanted = ~self.crossed[i] | (self.piece[i] != self.piece[j])  # pairs of one piece have met in the piece's own bucket
+            for a, b in self._chunks(i[wanted], j[wanted]):
+                near = np.einsum("nd,nd->n", self.unit[a], self.unit[b]) >= threshold
+                found.append(np.stack([a[near], b[near]]))
+        i, j = np.concatenate(found, axis=1)
+        if not len(i):
+            return i, j
+        linked, places = np.unique(np.r_[i, j], return_inverse=True)
+        signs = _unpacked(self.signs.take(linked))
+        groups = signs.shape[1] // self.sign_bits
+        marks = marks_of(signs[:, : groups * self.sign_bits].reshape(len(linked), groups, -1))
+        first, second = places[: len(i)], places[len(i) :]
+        met = np.zeros(len(i), bool)
+        for group in range(int(self.group[i].max())):
+            met |= (marks[first, group] == marks[second, group]) & (group < self.group[i])
+        return i[~met], j[~met]
 
     def reached(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         """The smallest key that each vector reaches by the links (i, j)."""
@@ -192,10 +232,16 @@ class _Bucket:
             if (low == before).all():
                 return low
 
+    def _chunks(self, i: np.ndarray, j: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(i, j) in parts whose vectors fit into some 32 MB."""
+        rows = max(1, (1 << 22) // self.unit.shape[1])
+        for start in range(0, len(i), rows):
+            yield i[start : start + rows], j[start : start + rows]
+
 
-def _chunks(i: np.ndarray, j: np.ndarray, size: int = 1 << 16) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for start in range(0, len(i), size):
-        yield i[start : start + size], j[start : start + size]
+def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    packed = np.frombuffer(b"".join(column.to_pylist()), np.uint8)
+    return np.unpackbits(packed.reshape(len(column), -1), axis=1)
 
 
 def _linked(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
@@ -203,25 +249,16 @@ def _linked(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.
     turns: dict[int, np.ndarray] = {}
 
     def found(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        # Two buckets may have the same hash, so label and group tell them apart as well.
-        keys = [rows[name].to_numpy() for name in BUCKET_ORDER]
-        edges = np.flatnonzero(np.r_[True, np.any([k[1:] != k[:-1] for k in keys], axis=0), True])
-        out = []
-        for start, end in zip(edges[:-1], edges[1:]):
-            if end - start > 1:
-                bucket = _Bucket(rows.slice(start, end - start))
-                size = bucket.unit.shape[1]
-                if size not in turns:
-                    turns[size] = rotations(size, 1)[0]
-                i, j = bucket.links(threshold, turns[size])
-                counts = np.zeros(end - start, np.int64)
-                np.add.at(counts, i, bucket.copies[j])
-                np.add.at(counts, j, bucket.copies[i])
-                some = counts > 0
-                out.append((bucket.key[some], counts[some], bucket.reached(i, j)[some]))
-        if out:
-            columns = [pa.array(np.concatenate(c), pa.int64()) for c in zip(*out)]
-            yield pa.RecordBatch.from_arrays(columns, ["vector_key", "n_links", "reached"])
+        shapes = np.stack([pc.list_value_length(rows["embedding"]).to_numpy(), rows["sign_bits"].to_numpy()], axis=1)
+        for shape in np.unique(shapes, axis=0):
+            buckets_of = _Buckets(rows.filter(pa.array((shapes == shape).all(1))), turns)
+            i, j = buckets_of.links(threshold)
+            counts = np.zeros(len(buckets_of.key), np.int64)
+            np.add.at(counts, i, buckets_of.copies[j])
+            np.add.at(counts, j, buckets_of.copies[i])
+            some = counts > 0
+            columns = [buckets_of.key[some], counts[some], buckets_of.reached(i, j)[some]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["vector_key", "n_links", "reached"])
 
     rest = None
     for batch in batches:
