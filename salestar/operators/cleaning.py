@@ -198,16 +198,18 @@ def quality_counters(firsts: DataFrame) -> DataFrame:
     )
 
 
-def conflicting_resends(parsed: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
+def conflicting_resends(raw: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """Later lines of a row_id whose cleaned fields differ from the group's first line.
 
-    ``firsts`` is the first line per row_id group (``first_lines(parsed)``),
-    computed here when not given.
+    ``firsts`` is the first line per row_id group (``first_lines`` of the parsed
+    lines), computed here when not given. Of all lines only the row_id is
+    parsed; the other fields are parsed where a row_id was sent again.
     """
-    lines = parsed.where(F.col("row_id").isNotNull())
-    heads = (firsts if firsts is not None else first_lines(parsed)).where(
+    heads = (firsts if firsts is not None else first_lines(parse_order_lines(raw))).where(
         F.col("row_id").isNotNull() & (F.col("group_rows") > 1)
     )
+    sent_again = heads.select(F.col("row_id").alias("again"))
+    lines = parse_order_lines(raw.join(sent_again, parse_row_id(null_tokens(strip_ws(raw["row_id"]))) == F.col("again"), "left_semi"))
     h = heads.select(
         F.col("row_id").alias("h_row_id"),
         F.col("src_file").alias("kept_file"),

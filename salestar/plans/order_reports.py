@@ -33,7 +33,7 @@ def quarantine_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conflicting_resends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-sent lines whose content differs from the kept line of their row_id."""
     build = load_star(spark, tables_dir)
-    return cleaning.conflicting_resends(build.parsed, build.firsts)
+    return cleaning.conflicting_resends(build.raw, build.firsts)
 
 
 def arrival_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
