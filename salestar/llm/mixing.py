@@ -10,6 +10,8 @@ thin out the others.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,7 +61,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
     ``targets`` names, with its ``tokens``; a target is a table (value, share).
     Values without a target get weight 0. Fitting stops when no share is off by
     more than ``tolerance``, or after ``max_sweeps`` where the targets
-    contradict the combinations that exist.
+    contradict the combinations that exist; a warning then says how far off
+    the worst share is.
     """
     fitted = cells.withColumn("weight", F.col("tokens").cast("double"))
     for _ in range(max_sweeps):
@@ -76,7 +79,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
         worst = fitted.agg(F.max(F.greatest(*gaps, F.lit(0.0)))).first()[0]
         fitted = fitted.drop(*gaps)
         if worst is None or worst <= tolerance:
-            break
+            return fitted
+    warnings.warn(f"after {max_sweeps} sweeps a share is still off its target by {worst:.4f}", stacklevel=2)
     return fitted
 
 
