@@ -1,7 +1,8 @@
 """Allow and block rules for URLs, behind a blocked Bloom filter.
 
 A rule names a host and the beginning of a path. Every URL could match one key
-for each of its parent domains and each length that a rule's path has. A Bloom
+for each of its parent domains, as far as rules' hosts have so many labels, and
+each length that a rule's path has. A Bloom
 filter whose keys set a few bits of one 64-bit word drops nearly all of these
 keys where the URL is read; an exact join on the rest removes false hits.
 """
@@ -14,7 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FILTER_WORDS = 1 << 16
+#: The filter has a word for every four rules, within these bounds, so that few false hits get through.
+FILTER_WORDS = (1 << 10, 1 << 20)
 _BITS_PER_KEY = 6
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -34,7 +36,7 @@ def _mask(key: Column) -> Column:
     return reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("bigint"), p) for p in places])
 
 
-def bloom_filter(keys: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
+def bloom_filter(keys: DataFrame, words: int) -> DataFrame:
     """One row with ``filter``, an array of ``words`` 64-bit words, over the column ``key``.
 
     Its size does not depend on the number of keys; more keys only let more
@@ -46,7 +48,7 @@ def bloom_filter(keys: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
     return full.agg(F.sort_array(F.collect_list("w")).getField("bits").alias("filter"))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, filter_words: int = FILTER_WORDS) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, filter_words: int | None = None) -> DataFrame:
     """``pages`` with host, path, rule and verdict for its column ``url``.
 
     ``rules`` has host, path and action (``allow`` or ``block``). A rule fits
@@ -55,7 +57,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, filter_words: int = FILTER_WO
     two equal rules. ``rule`` is its host and path, NULL where none fits; such
     URLs are allowed. The host is what follows the first ``://``, A-Z in lower
     case, the path what follows up to ``?`` or ``#``; both are empty for NULL
-    and for text without ``://``. Rules with a NULL are ignored. Existing
+    and for text without ``://``. The Bloom filter has ``filter_words`` words of
+    64 bits, by default as many as suit the number of rules; its size has no
+    influence on the result. Rules with a NULL are ignored. Existing
     columns of the four names are replaced; rows and other columns stay.
     """
     known = (
@@ -65,14 +69,18 @@ def judge_urls(pages: DataFrame, rules: DataFrame, filter_words: int = FILTER_WO
     )
     # "block" sorts after "allow".
     known = known.groupBy("key").agg(F.max(F.struct(F.length("host").alias("host_length"), "action")).alias("best"))
+    if filter_words is None:
+        filter_words = min(max(known.count() // 4, FILTER_WORDS[0]), FILTER_WORDS[1])
+    labels = rules.agg(F.coalesce(F.max(F.size(F.split("host", "[.]"))), F.lit(1))).scalar()
     lengths = rules.agg(F.sort_array(F.collect_set(F.length("path"))).alias("lengths"))
     url = F.coalesce("url", F.lit(""))
     parsed = pages.drop("host", "path", "rule", "verdict").withColumns(
         {"host": ascii_lower(F.regexp_extract(url, _URL, 1)), "path": F.regexp_extract(url, _URL, 2)}
     )
-    domains = F.expr("transform(sequence(1, size(split(host, '[.]'))), i -> substring_index(host, '.', -i))")
+    depths = F.sequence(F.lit(1), F.least(F.size(F.split("host", "[.]")), labels))
     keys = (
-        parsed.select("host", "path", F.explode(domains).alias("domain"))
+        parsed.select("host", "path", F.explode(depths).alias("depth"))
+        .select("host", "path", F.expr("substring_index(host, '.', -depth)").alias("domain"))
         .select("host", "path", "domain", F.explode(lengths.scalar()).alias("n"))
         .filter(F.col("n") <= F.length("path"))
         .select("host", "path", F.concat("domain", F.expr("substring(path, 1, n)")).alias("key"))

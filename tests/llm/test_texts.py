@@ -169,6 +169,16 @@ def test_raking_meets_all_shares(spark):
         assert sum(r.weight for r in fitted if r[column] == value) == pytest.approx(share, abs=1e-4)
 
 
+def test_contradicting_shares_are_reported(spark):
+    cells = spark.createDataFrame([("a", "x", 10), ("b", "y", 10)], "source string, lang string, tokens bigint")
+    targets = {
+        "source": spark.createDataFrame([("a", 0.5), ("b", 0.5)], "value string, share double"),
+        "lang": spark.createDataFrame([("x", 0.2), ("y", 0.8)], "value string, share double"),
+    }
+    with pytest.warns(UserWarning, match="off its target by 0.3000"):
+        rake(cells, targets, max_sweeps=2)
+
+
 def test_mixture_reaches_given_shares(spark):
     rows = [(i, "text " * 20, "a" if i % 10 else "b", None) for i in range(20_000)]
     documents = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string").withColumn("tokens", F.lit("clash"))
@@ -207,6 +217,15 @@ def test_longest_url_rule_wins(spark):
     assert all((r.verdict == "allow") == (r.rule in (None, "example.net/en/")) for r in found)
     assert (found[0].host, found[0].path, found[6].host, found[7].path) == ("a.net", "/q", "", "")
     assert {r.verdict for r in judge_urls(pages, rules.limit(0)).collect()} == {"allow"}
+    assert judge_urls(pages.limit(0), rules).collect() == []
+    assert [r.rule for r in judge_urls(pages, rules, filter_words=1).orderBy("page_id").collect()] == [*urls.values(), None]
+
+
+def test_hosts_of_very_many_labels(spark):
+    hosts = ["a." * 60_000 + "example.net", "a." * 60_000 + "org"]
+    pages = spark.createDataFrame([(i, f"http://{host}/x") for i, host in enumerate(hosts)], "page_id int, url string")
+    found = judge_urls(pages, spark.createDataFrame(RULES, "host string, path string, action string"))
+    assert [r.rule for r in found.orderBy("page_id").collect()] == ["net/", "org/x"]
 
 
 def test_bloom_filter_is_sparse_and_of_fixed_size(spark):
