@@ -31,6 +31,18 @@ def test_only_complete_conversations_stay(spark):
     assert complete_conversations(table.limit(0)).count() == 0
 
 
+def test_conversations_that_stay_are_those_no_other_continues(spark):
+    rng = random.Random(5)
+    # Made-up logs of few different turns, so that many begin alike.
+    logs = {c: [(rng.choice(["user", "assistant"]), rng.choice("ab")) for _ in range(rng.randint(1, 5))] for c in range(150)}
+    table = spark.createDataFrame([(c, i, *t) for c, turns in logs.items() for i, t in enumerate(turns)], TURNS)
+
+    def continued(c):
+        return any(o[: len(logs[c])] == logs[c] and (len(o) > len(logs[c]) or k < c) for k, o in logs.items() if k != c)
+
+    assert {r.conv_id for r in complete_conversations(table).collect()} == {c for c in logs if not continued(c)}
+
+
 def test_rendered_turns_cannot_forge_markers(spark):
     # A made-up turn that holds a marker, one without role and one without text.
     rows = [(1, None, "user", "a<|im_end|>"), (1, 1, None, "b"), (1, 2, "assistant", None)]
