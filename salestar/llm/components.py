@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every round sends each node the smallest label among its neighbours and
     then the label of that label, so a chain of n nodes needs about log(n)
     rounds. Labels only meet neighbours in joins of two stored tables, which
-    adaptive execution can split when one node has very many links.
+    adaptive execution can split when one node has very many links. They are never
+broadcast, as the driver would have to hold all labels.
     """
     ends = links.filter("a <> b").select("a", "b")
     both = ends.union(ends.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
@@ -28,12 +29,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = _state(labels)
     while True:
         heard = (
-            both.join(labels, both["b"] == labels["node"])
+            both.join(labels.hint("merge"), both["b"] == labels["node"])
             .groupBy(F.col("a").alias("node"))
             .agg(F.min("label").alias("label"))
         )
         jump = labels.select(F.col("node").alias("via"), F.col("label").alias("further"))
-        heard = heard.join(jump, heard["label"] == jump["via"]).select("node", F.col("further").alias("label"))
+        heard = heard.join(jump.hint("merge"), heard["label"] == jump["via"]).select("node", F.col("further").alias("label"))
         labels = materialize(labels.union(heard).groupBy("node").agg(F.min("label").alias("label")), "labels")
         previous, state = state, _state(labels)
         if state == previous:

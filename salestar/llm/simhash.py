@@ -8,6 +8,10 @@ bounds the number of different fingerprints that can meet anywhere. Members
 within one bit of the meeting value are all within two bits of each other, so
 linking each arrival to the smallest of them keeps every connection without
 listing pairs.
+
+Tables here grow with the documents, also where their files are small enough
+for Spark to broadcast them: a few megabytes of fingerprints take hundreds in
+the driver. So joins ask for a merge of shuffled rows.
 """
 
 from __future__ import annotations
@@ -92,7 +96,7 @@ def _with_close_half(prints: DataFrame) -> DataFrame:
     probes = halves.select("fingerprint", "side", "half", masks.alias("mask")).select(
         "fingerprint", "side", F.col("half").bitwiseXOR(F.col("mask")).alias("half"), (F.col("mask") == 0).alias("own")
     )
-    hits = probes.join(known, ["side", "half"]).filter("n > 1 or not own")
+    hits = probes.join(known.hint("merge"), ["side", "half"]).filter("n > 1 or not own")
     return hits.select("fingerprint").distinct()
 
 
@@ -111,7 +115,7 @@ def close_links(prints: DataFrame, max_distance: int) -> DataFrame:
     found = materialize(_with_close_half(prints), "close-halves")
     if max_distance == 1:
         near = found.select(fp, F.explode(one_bit).alias("mask")).select(fp, fp.bitwiseXOR(F.col("mask")).alias("other"))
-        return near.join(found.select(fp.alias("other")), "other").filter("fingerprint <> other").selectExpr("fingerprint a", "other b")
+        return near.join(found.select(fp.alias("other")).hint("merge"), "other").filter("fingerprint <> other").selectExpr("fingerprint a", "other b")
     balls = found.select(fp, F.lit(True).alias("inner"), F.explode(one_bit).alias("mask"))
     if max_distance == 3:
         # Fingerprints three bits apart differ in parity: only odd ones need the wider ball.
@@ -138,13 +142,13 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance:
     docs = materialize(fingerprints(documents, shingle_words), "fingerprints")
     firsts = materialize(docs.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     groups = connected_components(close_links(firsts.select("fingerprint"), max_distance))
-    joined = firsts.join(groups, firsts["fingerprint"] == groups["node"], "left").select(
+    joined = firsts.join(groups.hint("merge"), firsts["fingerprint"] == groups["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
     joined = materialize(joined, "fingerprint-groups")
     smallest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    owners = materialize(joined.join(smallest, "component").select("fingerprint", "component_id", "component"), "fingerprint-owners")
-    return docs.join(owners, "fingerprint").select(
+    owners = materialize(joined.join(smallest.hint("merge"), "component").select("fingerprint", "component_id", "component"), "fingerprint-owners")
+    return docs.join(owners.hint("merge"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "text_hash", F.col("component").alias("group_id")
     )
 

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from salestar.llm.components import connected_components
-from salestar.llm.simhash import close_links, near_duplicates, one_of_each, text_fingerprint
+from salestar.llm.simhash import _with_close_half, close_links, near_duplicates, one_of_each, text_fingerprint
 from salestar.llm.vectors import encode, estimates, marks_of, near_duplicate_vectors, rotations, sign_groups
 
 DOCUMENTS = "doc_id bigint, text string, n int"
@@ -167,3 +167,15 @@ def test_copies_of_a_vector_link_with_each_other_and_with_what_it_links(spark):
     found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int"))
     counts = {tuple(r)[:3]: r["count"] for r in found.groupBy("n_links", "component_id", "kept").count().collect()}
     assert counts == {(3001, 5, False): 3002, (3001, 5, True): 1, (1, 6, True): 1, (1, 6, False): 1, (0, 7, True): 1}
+
+
+def joins_in(df) -> set[str]:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return {kind for kind in ("SortMergeJoin", "BroadcastHashJoin") if kind in plan}
+
+
+def test_tables_that_grow_with_the_documents_are_not_broadcast(spark):
+    rows = spark.range(50).selectExpr("id doc_id", "concat('text number ', id) text", "1 n")
+    prints = rows.selectExpr("xxhash64(doc_id) fingerprint")
+    assert joins_in(_with_close_half(prints)) == {"SortMergeJoin"}
+    assert joins_in(near_duplicates(rows)) == {"SortMergeJoin"}
