@@ -165,7 +165,7 @@ def one_of_each(documents: DataFrame, shingle_words: int = 3, max_distance: int
     chosen = materialize(texts.groupBy("group_id", "doc_id").agg(F.min(F.struct("text_hash", "n")).alias("first")), "chosen-documents")
     chosen = chosen.select(F.col("doc_id").alias("chosen_id"), "first.*")
     rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_hash"))
-    kept = rows.join(chosen, F.col("own_id").eqNullSafe(F.col("chosen_id")) & (F.col("own_hash") == F.col("text_hash")))
+    kept = rows.join(chosen.hint("merge"), F.col("own_id").eqNullSafe(F.col("chosen_id")) & (F.col("own_hash") == F.col("text_hash")))
     repeated = kept.filter("n > 1").dropDuplicates(["own_id", "own_hash"])
     return kept.filter("n = 1").union(repeated).select("row.*")
 

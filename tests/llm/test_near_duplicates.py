@@ -179,3 +179,4 @@ def test_tables_that_grow_with_the_documents_are_not_broadcast(spark):
     prints = rows.selectExpr("xxhash64(doc_id) fingerprint")
     assert joins_in(_with_close_half(prints)) == {"SortMergeJoin"}
     assert joins_in(near_duplicates(rows)) == {"SortMergeJoin"}
+    assert joins_in(one_of_each(rows)) == {"SortMergeJoin"}
