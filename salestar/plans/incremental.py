@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salestar.functions.calendar import calendar_columns
-from salestar.operators.cleaning import clean_lines_with_order, first_lines, parse_order_lines
+from salestar.operators.cleaning import clean_lines_with_order, first_parsed_lines
 from salestar.operators.key_history import add_keys, read_keys
 from salestar.operators.keys import assign_dense_keys
 from salestar.operators.lookup import new_keys_only
@@ -113,7 +113,7 @@ def apply_next_files(raw: DataFrame, state_dir: str, max_files: int | None = Non
     window = raw.where(F.col("ingested_at").between(F.lit(lo), F.lit(hi)))
     run_files = batch_files.select("src_file")
     lines = window.join(run_files, "src_file", "left_semi")
-    firsts = materialize(first_lines(parse_order_lines(lines)), "incremental-first-lines")
+    firsts = materialize(first_parsed_lines(lines), "incremental-first-lines")
     seen = read_keys(spark, _run_path(state_dir, "seen"), run, SEEN_SCHEMA)
     new_groups = materialize(
         new_keys_only(firsts.where(F.col("row_id").isNotNull()), seen, ["row_id"]), "incremental-new-groups"

@@ -7,10 +7,12 @@ import os
 
 import pytest
 
+from helpers import raw_lines_from_csv
 from salestar.operators import measures, reports
 from salestar.plans import order_reports, store_reports, warehouse
 from salestar.plans.star import load_star
 from salestar.session import scratch_path
+from salestar.sources.tables import ORDER_LINE_FIELDS
 
 
 def plan_of(df) -> str:
@@ -41,6 +43,15 @@ def test_no_python_in_report_plans(spark, data_dir, job):
         assert marker not in plan
 
 
+def test_jobs_over_clean_lines_build_no_star(spark, tmp_path):
+    header = ",".join(ORDER_LINE_FIELDS)
+    line = "1,O-1,2017-05-30,2017-06-02,Ground,C-1,Ann,Retail,Land,Town,State,01234,East,P-1,Paper,Pads,Pad,9.50"
+    raw_lines_from_csv(spark, f"{header}\n{line}").write.parquet(f"{tmp_path}/order_lines_raw.parquet")
+    found = order_reports.arrival_lag_profile(spark, str(tmp_path)).collect()
+    assert [(r["lag_days"], r["lines"], float(r["sales"])) for r in found] == [(2, 1, 9.5)]
+    assert "star" not in vars(load_star(spark, str(tmp_path)))
+
+
 def test_slicer_filters_reach_the_scan(star):
     sliced = measures.slice_star(star, measures.Slicers(start_date=dt.date(2019, 1, 1), end_date=dt.date(2019, 3, 31)))
     plan = plan_of(sliced)
