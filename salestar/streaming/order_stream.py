@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from salestar.functions.cleaning import round_cents
 from salestar.session import path_exists
-from salestar.operators.cleaning import first_lines, is_clean, missing_required, parse_order_lines
+from salestar.operators.cleaning import first_parsed_lines, is_clean, missing_required
 from salestar.operators.key_history import add_keys, read_keys
 from salestar.operators.lookup import new_keys_only
 from salestar.sources.tables import ORDER_LINE_FIELDS, ORDER_LINES_RAW_SCHEMA
@@ -73,15 +73,14 @@ class OrderLineSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         sd = self.state_dir
-        parsed = parse_order_lines(batch).persist()
-        firsts = first_lines(parsed).persist()
+        firsts = first_parsed_lines(batch).persist()
         prior = read_keys(spark, _path(sd, "seen"), batch_id, SEEN_SCHEMA)
         new_groups = new_keys_only(firsts, prior, ["row_id"]).persist()
 
         new_groups.drop("group_rows").write.mode("overwrite").parquet(_path(sd, "first_lines", batch_id))
         add_keys(new_groups.select("row_id"), _path(sd, "seen"), batch_id)
 
-        lines = parsed.groupBy("src_file").agg(
+        lines = batch.groupBy("src_file").agg(
             F.min("ingested_at").alias("ingested_at"), F.count(F.lit(1)).alias("lines")
         )
         heads = new_groups.groupBy("src_file").agg(
@@ -120,7 +119,6 @@ class OrderLineSink:
         new_pairs.unpersist()
         new_groups.unpersist()
         firsts.unpersist()
-        parsed.unpersist()
 
 
 def run_order_stream(
