@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salestar.functions.cleaning import round_cents
-from salestar.session import path_exists
+from salestar.session import path_exists, store
 from salestar.operators.cleaning import first_parsed_lines, is_clean, missing_required
 from salestar.operators.key_history import add_keys, read_keys
 from salestar.operators.lookup import new_keys_only
@@ -73,11 +73,11 @@ class OrderLineSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         sd = self.state_dir
-        firsts = first_parsed_lines(batch).persist()
-        prior = read_keys(spark, _path(sd, "seen"), batch_id, SEEN_SCHEMA)
-        new_groups = new_keys_only(firsts, prior, ["row_id"]).persist()
-
-        new_groups.drop("group_rows").write.mode("overwrite").parquet(_path(sd, "first_lines", batch_id))
+        new_groups = first_parsed_lines(batch).drop("group_rows")
+        if batch_id > 0:
+            new_groups = new_keys_only(new_groups, read_keys(spark, _path(sd, "seen"), batch_id, SEEN_SCHEMA), ["row_id"])
+        # The written lines are read back, a few columns at a time, instead of being held in memory.
+        new_groups = store(new_groups, _path(sd, "first_lines", batch_id))
         add_keys(new_groups.select("row_id"), _path(sd, "seen"), batch_id)
 
         lines = batch.groupBy("src_file").agg(
@@ -104,8 +104,9 @@ class OrderLineSink:
 
         clean = new_groups.where(is_clean()).select("order_date", "order_id", round_cents(F.col("sales")).alias("sales"))
         pairs = clean.select("order_date", "order_id").distinct()
-        prior_pairs = read_keys(spark, _path(sd, "day_orders"), batch_id, PAIRS_SCHEMA)
-        new_pairs = new_keys_only(pairs, prior_pairs, ["order_date", "order_id"]).persist()
+        if batch_id > 0:
+            pairs = new_keys_only(pairs, read_keys(spark, _path(sd, "day_orders"), batch_id, PAIRS_SCHEMA), PAIRS_SCHEMA.names)
+        new_pairs = pairs.persist()
         per_day = clean.groupBy("order_date").agg(
             F.sum("sales").alias("sales"), F.count(F.lit(1)).alias("lines")
         )
@@ -115,10 +116,8 @@ class OrderLineSink:
         ).write.mode("overwrite").parquet(_path(sd, "daily", batch_id))
         add_keys(new_pairs, _path(sd, "day_orders"), batch_id)
 
-        spark.createDataFrame([(1,)], "marker int").write.mode("overwrite").parquet(_path(sd, "_batches", batch_id))
+        spark.range(1).select(F.lit(1).alias("marker")).write.mode("overwrite").parquet(_path(sd, "_batches", batch_id))
         new_pairs.unpersist()
-        new_groups.unpersist()
-        firsts.unpersist()
 
 
 def run_order_stream(

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import raw_lines_from_csv
-from salestar.functions.cleaning import parse_row_id
+from salestar.functions.cleaning import parse_date, parse_row_id
 from salestar.operators import cleaning, measures, reports
 from salestar.plans.order_reports import quality_report_of
 from salestar.plans.star import build_star_from_raw
@@ -194,3 +194,14 @@ def test_pages_of_an_empty_slice(build):
     assert [tuple(r) for r in measures.executive_overview(build.star, nothing).collect()] == [("all", None, None, 0, 0, None)]
     empty = dataclasses.replace(build.star, fact_sales=build.star.fact_sales.limit(0))
     assert tuple(measures.executive_summary(empty).first()) == (None, 0, 0, None, None, None)
+
+
+def test_unusual_dates(spark):
+    # Dates made up for this test.
+    cases = {
+        "2020-02-29": "2020-02-29", "2021-02-29": None, "0000-01-01": "0000-01-01", "2020-13-01": None,
+        "2/29/2020": "2020-02-29", "02/09/2020": "2020-02-09", "2/30/2020": None, "13/1/2020": None, "0/1/2020": None,
+        "2020-02-29 23:59:59": "2020-02-29", "2020-02-29 24:00:00": None, "2021-02-29 10:00:00": None, "2020-2-9": None,
+    }
+    parsed = spark.createDataFrame([(text,) for text in cases], "text string").select("text", parse_date(F.col("text")).cast("string"))
+    assert dict(map(tuple, parsed.collect())) == cases

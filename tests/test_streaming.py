@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql import functions as F
 
 from helpers import rows_of
@@ -121,3 +122,12 @@ def test_store_stream_equals_batch(spark, data_dir):
         F.count_distinct("transaction_id").alias("transactions"),
     )
     assert rows_of(store_stream.current_store_revenue(spark, state)) == rows_of(batch)
+
+
+def test_order_stream_holds_no_whole_lines_in_memory(spark, data_dir, monkeypatch):
+    held = []
+    persist = DataFrame.persist
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *level: held.append(df.columns) or persist(df, *level))
+    raw = read_order_lines_raw(spark, os.path.join(data_dir, "sf0.001"))
+    order_stream.OrderLineSink(scratch_path(spark, "one-batch"))(raw, 0)
+    assert held == [["order_date", "order_id"]]
