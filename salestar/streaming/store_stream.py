@@ -33,6 +33,15 @@ _DELTA = T.StructType(
 )
 
 
+def unique_transactions(batch: DataFrame) -> DataFrame:
+    """One row per transaction_id.
+
+    Ids rarely repeat, so the rows are dealt out by id first: dropping copies in each
+    input file would hold nearly all its rows in memory and remove few.
+    """
+    return batch.repartition("transaction_id").dropDuplicates(["transaction_id"])
+
+
 class StoreRevenueSink:
     """``foreachBatch`` handler keeping seen transaction ids and per-day, per-store deltas."""
 
@@ -42,9 +51,10 @@ class StoreRevenueSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         sd = self.state_dir
-        unique = batch.dropDuplicates(["transaction_id"])
-        prior = read_keys(spark, _path(sd, "seen"), batch_id, _SEEN)
-        new = new_keys_only(unique, prior, ["transaction_id"]).persist()
+        new = unique_transactions(batch)
+        if batch_id > 0:
+            new = new_keys_only(new, read_keys(spark, _path(sd, "seen"), batch_id, _SEEN), ["transaction_id"])
+        new = new.persist()
         q = F.col("quantity")
         new.groupBy("order_date", "store_id").agg(
             F.sum((q * F.col("unit_price")).cast("decimal(25,2)")).cast("decimal(35,2)").alias("revenue"),
@@ -53,7 +63,7 @@ class StoreRevenueSink:
             F.count(F.lit(1)).alias("transactions"),
         ).write.mode("overwrite").parquet(_path(sd, "store_daily", batch_id))
         add_keys(new.select("transaction_id"), _path(sd, "seen"), batch_id)
-        spark.createDataFrame([(1,)], "marker int").write.mode("overwrite").parquet(_path(sd, "_batches", batch_id))
+        spark.range(1).select(F.lit(1).alias("marker")).write.mode("overwrite").parquet(_path(sd, "_batches", batch_id))
         new.unpersist()
 
 

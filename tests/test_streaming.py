@@ -131,3 +131,11 @@ def test_order_stream_holds_no_whole_lines_in_memory(spark, data_dir, monkeypatc
     raw = read_order_lines_raw(spark, os.path.join(data_dir, "sf0.001"))
     order_stream.OrderLineSink(scratch_path(spark, "one-batch"))(raw, 0)
     assert held == [["order_date", "order_id"]]
+
+
+def test_transactions_are_dealt_out_before_copies_are_dropped(spark, data_dir):
+    txns = read_table(spark, os.path.join(data_dir, "sf0.001"), "store_txns")
+    unique = store_stream.unique_transactions(txns.unionAll(txns))
+    assert rows_of(unique) == rows_of(txns.distinct())
+    plan = unique._jdf.queryExecution().sparkPlan().toString()
+    assert "Exchange" in plan[plan.rindex("Aggregate"):]
