@@ -205,3 +205,15 @@ def test_unusual_dates(spark):
     }
     parsed = spark.createDataFrame([(text,) for text in cases], "text string").select("text", parse_date(F.col("text")).cast("string"))
     assert dict(map(tuple, parsed.collect())) == cases
+
+
+def test_first_lines_of_large_groups(spark):
+    parsed = cleaning.parse_order_lines(raw_lines_from_csv(spark, DIRTY))
+    found = [sorted(map(str, cleaning.first_lines(parsed, crowd).collect())) for crowd in (cleaning.CROWD, 1, 0)]
+    assert len(found[0]) == 11 and found[0] == found[1] == found[2]
+
+
+def test_whole_lines_are_dealt_out_before_they_are_sorted(spark):
+    parsed = cleaning.parse_order_lines(raw_lines_from_csv(spark, DIRTY))
+    plan = cleaning.first_lines(parsed)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("partial_min")]
